@@ -15,13 +15,11 @@ from tracetick.schema import JOB_EVENT_NAMES, MACHINE_REMOVE, SUBMIT, TERMINAL_E
 
 
 def event_name(code: Column) -> Column:
-    """The name of a job event code (SUBMIT ... LOST), NULL for an unknown code."""
-    return F.element_at(F.array(*[F.lit(n) for n in JOB_EVENT_NAMES]), code + 1)
-
-
-def _latest(order_cols: list[Column], payload: list[Column]) -> Column:
-    """The payload of the row with the largest ordering, as a struct (max of struct)."""
-    return F.max(F.struct(*order_cols, *payload))
+    """The name of a job event code (SUBMIT ... LOST), NULL for NULL or an unknown code."""
+    out = None
+    for i, name in enumerate(JOB_EVENT_NAMES):
+        out = F.when(code == i, F.lit(name)) if out is None else out.when(code == i, F.lit(name))
+    return out
 
 
 def job_states(events: DataFrame) -> DataFrame:

@@ -87,10 +87,14 @@ def job_day_counts(usage: DataFrame) -> DataFrame:
 
 
 def catalog_from_day_counts(day_counts: DataFrame) -> DataFrame:
-    """``job_id, n_records, n_running_days`` from (job, day, count) rows."""
+    """``job_id, n_records, n_running_days`` from (job, day, count) rows.
+
+    The rows may be finer than (job, day), e.g. one per file as well, so
+    days are counted distinct.
+    """
     return day_counts.groupBy("job_id").agg(
         F.sum("n_records").cast("long").alias("n_records"),
-        F.count("trace_day").alias("n_running_days"),
+        F.countDistinct("trace_day").alias("n_running_days"),
     )
 
 

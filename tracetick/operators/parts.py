@@ -19,7 +19,9 @@ from tracetick.functions.time import to_seconds
 from tracetick.operators.grid import Grid, explode_ticks, time_grid
 from tracetick.schema import MEASUREMENT_WINDOW_US
 
-INDEX_ORDER = [F.col("start_s").asc_nulls_last(), F.col("part").asc()]
+def index_order() -> list:
+    """Index order: by start, NULLs last, ties by file name."""
+    return [F.col("start_s").asc_nulls_last(), F.col("part").asc()]
 
 
 def part_bounds(usage: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def part_index(usage: DataFrame) -> DataFrame:
 def number_parts(index: DataFrame) -> DataFrame:
     """Add ``part_idx``: position from 0 by ``start_s`` (NULLs last), ties by name."""
     return index.withColumn(
-        "part_idx", (F.row_number().over(Window.orderBy(*INDEX_ORDER)) - 1).cast("long")
+        "part_idx", (F.row_number().over(Window.orderBy(*index_order())) - 1).cast("long")
     )
 
 
@@ -53,7 +55,7 @@ def part_overlaps(index: DataFrame) -> DataFrame:
     Touching counts as overlapping. The last part has no successor, so its
     ``next_start_s`` and ``overlaps_next`` are NULL.
     """
-    nxt = F.lead("start_s").over(Window.orderBy(*INDEX_ORDER))
+    nxt = F.lead("start_s").over(Window.orderBy(*index_order()))
     return index.withColumn("next_start_s", nxt).withColumn(
         "overlaps_next", F.col("next_start_s") <= F.col("end_s")
     ).select("part", "start_s", "end_s", "next_start_s", "overlaps_next")

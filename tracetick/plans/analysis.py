@@ -23,7 +23,7 @@ from tracetick.operators.quality import (
 from tracetick.operators.runs import ewma, flagged_runs, task_runs
 from tracetick.operators.series import activity_series, keyed_series, usage_series
 from tracetick.operators.stats import approx_quantiles, frequent_keys, nearest_rank_percentiles
-from tracetick.schema import HOUR_US, SERIES_METRICS, USAGE_COLUMNS, sum_name
+from tracetick.schema import HOUR_US, METRICS, SERIES_METRICS, USAGE_COLUMNS, sum_name
 from tracetick.session import fresh_dir
 from tracetick.sources.sinks import write_partitioned_by_day
 from tracetick.sources.usage import read_usage
@@ -294,3 +294,145 @@ def usage_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
     good_lines(stored).write.parquet(join(out, "records"))
     bad_lines(stored).write.parquet(join(out, "quarantine"))
     return spark.read.parquet(join(out, "records"))
+
+
+# DuckDB statements of the analysis jobs (default parameters).
+_GRID_600_SQL = """b AS (
+  SELECT min(start_time) - min(start_time) % 1000000 AS lo,
+         max(end_time) - max(end_time) % 1000000 AS hi FROM task_usage
+), g AS (SELECT unnest(range(lo, hi, 600000000)) AS time_stamp FROM b),
+s AS (
+  SELECT g.time_stamp, CAST(sum(u.mean_cpu_usage) AS DOUBLE) AS cpu,
+         CAST(sum(u.canonical_memory_usage) AS DOUBLE) AS mem,
+         CAST(sum(u.mean_disk_io_time) AS DOUBLE) AS disk, count(u.job_id) AS n
+  FROM g LEFT JOIN task_usage u ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time
+  GROUP BY g.time_stamp
+)"""
+
+SERIES_PERCENTILES_SQL = "WITH " + _GRID_600_SQL + """,
+x AS (SELECT 'cpu' AS metric, cpu AS v FROM s WHERE cpu IS NOT NULL
+      UNION ALL SELECT 'memory', mem FROM s WHERE mem IS NOT NULL),
+r AS (SELECT metric, v, row_number() OVER (PARTITION BY metric ORDER BY v) AS rk,
+             count(*) OVER (PARTITION BY metric) AS n FROM x)
+SELECT metric, any_value(n) AS n_ticks,
+       min(v) FILTER (WHERE 100 * rk >= 50 * n) AS p50,
+       min(v) FILTER (WHERE 100 * rk >= 95 * n) AS p95,
+       min(v) FILTER (WHERE 100 * rk >= 99 * n) AS p99,
+       max(v) AS max_value
+FROM r GROUP BY metric
+"""
+
+PEAK_TICKS_TOPK_SQL = "WITH " + _GRID_600_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY cpu DESC, time_stamp) AS INTEGER) AS rank_no,
+       time_stamp, cpu AS sum_mean_cpu_usage, mem AS sum_canonical_memory_usage
+FROM s WHERE cpu IS NOT NULL ORDER BY cpu DESC, time_stamp LIMIT 10
+"""
+
+DAILY_USAGE_SUMMARY_SQL = "WITH " + _GRID_600_SQL + """
+SELECT CAST(floor(time_stamp / 86400000000) AS BIGINT) AS trace_day, count(*) AS n_ticks,
+       count(*) FILTER (WHERE cpu IS NULL) AS n_empty, avg(cpu) AS avg_cpu, max(cpu) AS max_cpu,
+       avg(mem) AS avg_memory, max(mem) AS max_memory
+FROM s GROUP BY 1
+"""
+
+EMPTY_TICK_RUNS_SQL = "WITH " + _GRID_600_SQL + """,
+f AS (SELECT time_stamp, time_stamp - 600000000 * row_number() OVER (ORDER BY time_stamp) AS k
+      FROM s WHERE n = 0)
+SELECT min(time_stamp) AS run_start, max(time_stamp) AS run_end, count(*) AS n_ticks FROM f GROUP BY k
+"""
+
+DISK_METRIC_GAPS_SQL = "WITH " + _GRID_600_SQL + """,
+f AS (SELECT time_stamp, time_stamp - 600000000 * row_number() OVER (ORDER BY time_stamp) AS k
+      FROM s WHERE disk IS NULL AND cpu IS NOT NULL)
+SELECT min(time_stamp) AS run_start, max(time_stamp) AS run_end, count(*) AS n_ticks FROM f GROUP BY k
+"""
+
+HOURLY_CPU_LOAD_SQL = """
+WITH v AS (
+  SELECT * FROM task_usage WHERE start_time < end_time
+), h AS (
+  SELECT v.*, unnest(range(CAST(floor(start_time / 3600000000) AS BIGINT),
+                           CAST(floor((end_time - 1) / 3600000000) AS BIGINT) + 1)) AS hr FROM v
+), o AS (
+  SELECT hr, mean_cpu_usage AS cpu, canonical_memory_usage AS mem,
+         (least(end_time, (hr + 1) * 3600000000) - greatest(start_time, hr * 3600000000)) / 1000000 AS ov
+  FROM h
+)
+SELECT hr * 3600000000 AS hour_start,
+       coalesce(sum(CASE WHEN NOT isnan(cpu) THEN cpu * ov / 3600 END), 0.0) AS avg_cpu,
+       coalesce(sum(CASE WHEN NOT isnan(mem) THEN mem * ov / 3600 END), 0.0) AS avg_memory
+FROM o GROUP BY hr
+"""
+
+TASK_RUNS_SQL = """
+WITH v AS (
+  SELECT job_id, task_index, start_time, end_time FROM task_usage
+  WHERE task_index IS NOT NULL AND start_time < end_time
+), r AS (
+  SELECT *, max(end_time) OVER w AS reach, row_number() OVER w0 AS rn FROM v
+  WINDOW w0 AS (PARTITION BY job_id, task_index ORDER BY start_time, end_time),
+         w AS (w0 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), k AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR start_time > reach THEN 1 ELSE 0 END)
+            OVER (PARTITION BY job_id, task_index ORDER BY rn
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM r
+)
+SELECT job_id, task_index, min(start_time) AS run_start, max(end_time) AS run_end, count(*) AS n_records
+FROM k GROUP BY job_id, task_index, run
+"""
+
+JOB_CPU_PERCENTILES_SQL = """
+WITH x AS (
+  SELECT job_id, CAST(mean_cpu_usage AS DOUBLE) AS v FROM task_usage
+  WHERE mean_cpu_usage IS NOT NULL AND NOT isnan(mean_cpu_usage)
+), r AS (
+  SELECT job_id, v, row_number() OVER (PARTITION BY job_id ORDER BY v) AS rk,
+         count(*) OVER (PARTITION BY job_id) AS n FROM x
+), st AS (
+  SELECT job_id, any_value(n) AS n_values, min(v) FILTER (WHERE 100 * rk >= 50 * n) AS p50,
+         min(v) FILTER (WHERE 100 * rk >= 95 * n) AS p95, max(v) AS max_cpu FROM r GROUP BY job_id
+)
+SELECT j.job_id, coalesce(st.n_values, 0) AS n_values, st.p50, st.p95, st.max_cpu
+FROM (SELECT DISTINCT job_id FROM task_usage) j LEFT JOIN st USING (job_id)
+"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT start_time, end_time, job_id, task_index, machine_id, mean_cpu_usage, canonical_memory_usage,
+       assignment_memory, unmapped_cache_usage, page_cache_usage, max_mem_usage, mean_disk_io_time,
+       mean_local_disk_space, max_cpu_usage, max_disk_io_time, cpi, mai, sampling_portion, agg_type,
+       sampled_cpu_usage, count(*) AS n_copies, count(DISTINCT part) AS n_parts
+FROM task_usage GROUP BY ALL HAVING count(*) > 1
+"""
+
+USAGE_DEDUP_SQL = """
+SELECT start_time, end_time, job_id, task_index, machine_id, mean_cpu_usage, canonical_memory_usage,
+       assignment_memory, unmapped_cache_usage, page_cache_usage, max_mem_usage, mean_disk_io_time,
+       mean_local_disk_space, max_cpu_usage, max_disk_io_time, cpi, mai, sampling_portion, agg_type,
+       sampled_cpu_usage, min(part) AS part
+FROM task_usage GROUP BY ALL
+"""
+
+NULL_METRIC_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS metric, count(*) AS n_rows, count(*) FILTER (WHERE {m} IS NULL) AS n_null,"
+    f" count(*) FILTER (WHERE isnan({m})) AS n_nan FROM task_usage"
+    for m in METRICS
+)
+
+DURATION_HISTOGRAM_SQL = """
+WITH k AS (SELECT unnest(['null', 'inverted', 'zero', 'under_1m', '1m_5m', '5m_1h', 'over_1h']) AS bucket),
+b AS (
+  SELECT CASE WHEN start_time IS NULL OR end_time IS NULL THEN 'null'
+              WHEN end_time - start_time < 0 THEN 'inverted'
+              WHEN end_time - start_time = 0 THEN 'zero'
+              WHEN end_time - start_time < 60000000 THEN 'under_1m'
+              WHEN end_time - start_time <= 300000000 THEN '1m_5m'
+              WHEN end_time - start_time <= 3600000000 THEN '5m_1h'
+              ELSE 'over_1h' END AS bucket
+  FROM task_usage
+)
+SELECT k.bucket, count(b.bucket) AS n_records FROM k LEFT JOIN b USING (bucket) GROUP BY k.bucket
+"""
+
+USAGE_DAY_PARTITIONED_WRITE_SQL = (
+    "SELECT *, CAST(floor(start_time / 86400000000) AS BIGINT) AS trace_day FROM task_usage"
+)

@@ -222,3 +222,105 @@ def job_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["event_name", "job_outcomes"]
+
+
+# DuckDB statements of the event jobs.
+LOGICAL_JOB_RECURRENCE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM job_events),
+j AS (
+  SELECT logical_job_name, job_id,
+         min(event_time) FILTER (WHERE event_type = 0) AS fs,
+         max(event_time) FILTER (WHERE event_type = 0) AS ls,
+         max(CASE WHEN event_type = 3 THEN 1 ELSE 0 END) AS failed,
+         max(CASE WHEN event_type = 4 THEN 1 ELSE 0 END) AS finished
+  FROM e GROUP BY logical_job_name, job_id
+)
+SELECT logical_job_name, count(*) AS n_jobs, min(fs) AS first_submit, max(ls) AS last_submit,
+       CAST(sum(failed) AS BIGINT) AS n_failed, CAST(sum(finished) AS BIGINT) AS n_finished
+FROM j GROUP BY logical_job_name
+"""
+
+_EVENT_NAMES_SQL = "['SUBMIT', 'SCHEDULE', 'EVICT', 'FAIL', 'FINISH', 'KILL', 'LOST']"
+
+JOB_STATE_LATEST_SQL = """
+WITH e AS (SELECT DISTINCT * FROM job_events)
+SELECT job_id,
+       """ + _EVENT_NAMES_SQL + """[arg_max(event_type, (event_time, event_type)) + 1] AS state,
+       max(event_time) AS state_time,
+       arg_min(user_name, (-event_time, user_name)) FILTER (WHERE user_name IS NOT NULL) AS user_name,
+       arg_min(scheduling_class, (-event_time, scheduling_class))
+           FILTER (WHERE scheduling_class IS NOT NULL) AS scheduling_class,
+       count(*) FILTER (WHERE event_type = 0) AS n_submits
+FROM e GROUP BY job_id
+"""
+
+JOB_OUTCOME_USAGE_SQL = """
+WITH t AS (
+  SELECT job_id, """ + _EVENT_NAMES_SQL + """[arg_max(event_type, (event_time, event_type)) + 1] AS outcome
+  FROM job_events WHERE event_type IN (3, 4, 5, 6) GROUP BY job_id
+), u AS (
+  SELECT job_id, count(*) AS n_records,
+         avg(CASE WHEN NOT isnan(mean_cpu_usage) THEN mean_cpu_usage END) AS avg_cpu,
+         avg(canonical_memory_usage) AS avg_memory,
+         (max(end_time) - min(start_time)) / 1000000 AS duration_s
+  FROM task_usage GROUP BY job_id
+)
+SELECT u.job_id, coalesce(t.outcome, 'RUNNING') AS outcome, n_records, avg_cpu, avg_memory, duration_s
+FROM u LEFT JOIN t USING (job_id)
+"""
+
+_JOB_FIRST_SQL = """
+SELECT job_id, arg_min({col}, (event_time, {col})) FILTER (WHERE {col} IS NOT NULL) AS {col}
+FROM job_events GROUP BY job_id
+"""
+
+SCHEDULING_CLASS_SERIES_SQL = """
+WITH b AS (
+  SELECT min(start_time) - min(start_time) % 1000000 AS lo,
+         max(end_time) - max(end_time) % 1000000 AS hi FROM task_usage
+), g AS (SELECT unnest(range(lo, hi, 600000000)) AS time_stamp FROM b),
+c AS (""" + _JOB_FIRST_SQL.format(col="scheduling_class") + """)
+SELECT g.time_stamp, c.scheduling_class, CAST(sum(u.mean_cpu_usage) AS DOUBLE) AS sum_mean_cpu_usage,
+       CAST(sum(u.canonical_memory_usage) AS DOUBLE) AS sum_canonical_memory_usage,
+       count(DISTINCT u.job_id) AS n_jobs
+FROM g JOIN task_usage u ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time
+LEFT JOIN c ON c.job_id = u.job_id
+GROUP BY g.time_stamp, c.scheduling_class
+"""
+
+USER_USAGE_RANKING_SQL = """
+WITH o AS (""" + _JOB_FIRST_SQL.format(col="user_name") + """),
+j AS (
+  SELECT job_id, coalesce(sum(CASE WHEN start_time < end_time AND NOT isnan(mean_cpu_usage)
+         THEN mean_cpu_usage * ((end_time - start_time) / 1000000) END), 0.0) AS cpu_seconds
+  FROM task_usage GROUP BY job_id
+), p AS (
+  SELECT o.user_name, count(*) AS n_jobs, sum(cpu_seconds) AS cpu_seconds
+  FROM j JOIN o USING (job_id) WHERE o.user_name IS NOT NULL GROUP BY o.user_name
+)
+SELECT user_name, n_jobs, cpu_seconds,
+       CAST(dense_rank() OVER (ORDER BY cpu_seconds DESC) AS INTEGER) AS rank_no FROM p
+"""
+
+MACHINE_UTILIZATION_SERIES_SQL = """
+WITH b AS (
+  SELECT min(start_time) - min(start_time) % 1000000 AS lo,
+         max(end_time) - max(end_time) % 1000000 AS hi FROM task_usage
+), g AS (SELECT unnest(range(lo, hi, 600000000)) AS time_stamp FROM b),
+m AS (
+  SELECT g.time_stamp, u.machine_id, CAST(sum(u.mean_cpu_usage) AS DOUBLE) AS cpu_sum
+  FROM g JOIN task_usage u ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time
+  WHERE u.machine_id IS NOT NULL GROUP BY g.time_stamp, u.machine_id
+), e AS (SELECT DISTINCT * FROM machine_events),
+c0 AS (
+  SELECT m.time_stamp, m.machine_id,
+         arg_max({'t': e.event_type, 'c': e.cpus}, (e.event_time, e.event_type, e.cpus)) AS last_event
+  FROM m JOIN e ON e.machine_id = m.machine_id AND e.event_time <= m.time_stamp
+  GROUP BY m.time_stamp, m.machine_id
+), c AS (
+  SELECT time_stamp, machine_id, CASE WHEN last_event.t <> 1 THEN last_event.c END AS cpus FROM c0
+)
+SELECT m.time_stamp, m.machine_id, m.cpu_sum, c.cpus,
+       CASE WHEN c.cpus <> 0 THEN m.cpu_sum / c.cpus END AS utilization
+FROM m LEFT JOIN c USING (time_stamp, machine_id)
+"""

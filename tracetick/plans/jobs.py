@@ -131,16 +131,18 @@ def job_tick_snapshots(
 
     The job's records generate their ticks; the write partitions by tick, so
     each active tick gets its own output (``time_stamp=<µs>``) and inactive
-    ticks get none.
+    ticks get none. The rows are shuffled by tick into one partition per
+    core: a snapshot is small, and an adaptive merge of the shuffle into a
+    single task would otherwise leave one task creating every tick's folder.
     """
     usage = read_usage(spark, data_dir)
     grid = trace_grid(usage, seconds(step_s))
     out = out or fresh_dir(spark, "job_tick_snapshots")
     path = join(out, str(int(job_id)))
     snaps = explode_ticks(for_job(usage, job_id), grid).select(*USAGE_COLUMNS, "time_stamp")
-    snaps.repartition("time_stamp").write.partitionBy("time_stamp").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(*USAGE_COLUMNS, F.col("time_stamp").cast("long"))
+    writers = max(1, spark.sparkContext.defaultParallelism)
+    snaps.repartition(writers, "time_stamp").write.partitionBy("time_stamp").parquet(path)
+    return snaps
 
 
 def job_lifetime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,3 +267,119 @@ __all__ = [
     "list_names",
     "top_jobs_at_peak",
 ]
+
+
+# DuckDB statements of the job jobs (default parameters).
+JOB_PART_COUNTS_SQL = "SELECT part, job_id, count(*) AS n_records FROM task_usage GROUP BY part, job_id"
+
+DISTINCT_JOBS_SQL = "SELECT DISTINCT job_id FROM task_usage"
+
+JOB_CATALOG_SQL = """
+SELECT job_id, count(*) AS n_records,
+       count(DISTINCT CAST(floor(start_time / 86400000000) AS BIGINT)) AS n_running_days
+FROM task_usage GROUP BY job_id
+"""
+
+_ROLLUP_SUMS_SQL = ", ".join(
+    f"CAST(sum({m}) AS DOUBLE) AS sum_{m}" for m in METRICS
+)
+
+JOB_ROLLUP_BY_PART_SQL = (
+    "SELECT job_id, count(task_index) AS n_task_index, count(machine_id) AS n_machine_id, "
+    + _ROLLUP_SUMS_SQL + ", part FROM task_usage GROUP BY part, job_id"
+)
+
+JOB_ROLLUP_TOTAL_SQL = (
+    "SELECT job_id, count(task_index) AS n_task_index, count(machine_id) AS n_machine_id, "
+    + _ROLLUP_SUMS_SQL + " FROM task_usage GROUP BY job_id"
+)
+
+JOB_SNAPSHOT_ROLLUP_SQL = """
+WITH b AS (
+  SELECT min(start_time) - min(start_time) % 1000000 AS lo,
+         max(end_time) - max(end_time) % 1000000 AS hi FROM task_usage
+), g AS (SELECT unnest(range(lo, hi, 300000000)) AS time_stamp FROM b),
+r AS (
+  SELECT u.job_id, count(u.task_index) AS n_task_index, count(u.machine_id) AS n_machine_id, """ + ", ".join(
+    f"sum(u.{m}) AS s_{m}" for m in METRICS
+) + """, g.time_stamp
+  FROM g JOIN task_usage u ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time
+  GROUP BY u.job_id, g.time_stamp
+)
+SELECT job_id, n_task_index, n_machine_id, """ + ", ".join(
+    f"CASE WHEN s_{m} IS NULL OR isnan(s_{m}) THEN 0.0 ELSE CAST(s_{m} AS DOUBLE) END AS sum_{m}"
+    for m in METRICS
+) + """, time_stamp, time_stamp / 1000000 AS time_s FROM r
+"""
+
+JOB_EXTRACT_EXPORT_SQL = (
+    "SELECT start_time / 1000000 AS st, end_time / 1000000 AS et, "
+    + ", ".join(c for c in USAGE_COLUMNS if c not in ("start_time", "end_time"))
+    + " FROM task_usage WHERE job_id = 6251930417"
+)
+
+JOB_TICK_SNAPSHOTS_SQL = """
+WITH b AS (
+  SELECT min(start_time) - min(start_time) % 1000000 AS lo,
+         max(end_time) - max(end_time) % 1000000 AS hi FROM task_usage
+), g AS (SELECT unnest(range(lo, hi, 300000000)) AS time_stamp FROM b)
+SELECT u.*, g.time_stamp FROM g JOIN task_usage u
+  ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time
+WHERE u.job_id = 6251930417
+"""
+
+JOB_LIFETIME_STATS_SQL = """
+SELECT job_id, min(start_time) / 1000000 AS first_start_s, max(end_time) / 1000000 AS last_end_s,
+       count(*) AS n_records, count(DISTINCT task_index) AS n_tasks,
+       count(DISTINCT machine_id) AS n_machines, count(DISTINCT part) AS n_parts
+FROM task_usage GROUP BY job_id
+"""
+
+JOB_CPU_SECONDS_SQL = """
+WITH j AS (
+  SELECT job_id,
+    coalesce(sum(CASE WHEN start_time < end_time AND NOT isnan(mean_cpu_usage)
+        THEN mean_cpu_usage * ((end_time - start_time) / 1000000) END), 0.0) AS cpu_seconds,
+    coalesce(sum(CASE WHEN start_time < end_time AND NOT isnan(canonical_memory_usage)
+        THEN canonical_memory_usage * ((end_time - start_time) / 1000000) END), 0.0) AS memory_seconds
+  FROM task_usage GROUP BY job_id
+)
+SELECT job_id, cpu_seconds, memory_seconds, cpu_seconds / sum(cpu_seconds) OVER () AS share_cpu FROM j
+"""
+
+JOB_PEAK_USAGE_SQL = """
+WITH b AS (
+  SELECT min(start_time) - min(start_time) % 1000000 AS lo,
+         max(end_time) - max(end_time) % 1000000 AS hi FROM task_usage
+), g AS (SELECT unnest(range(lo, hi, 600000000)) AS time_stamp FROM b),
+t AS (
+  SELECT u.job_id, g.time_stamp, sum(u.mean_cpu_usage) AS job_cpu
+  FROM g JOIN task_usage u ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time
+  GROUP BY u.job_id, g.time_stamp
+)
+SELECT job_id, CAST(max(job_cpu) AS DOUBLE) AS peak_cpu,
+       arg_min(time_stamp, (-job_cpu, time_stamp)) FILTER (WHERE job_cpu IS NOT NULL) AS peak_tick,
+       count(*) AS n_active_ticks
+FROM t GROUP BY job_id HAVING count(job_cpu) > 0
+"""
+
+TOP_JOBS_AT_PEAK_SQL = """
+WITH b AS (
+  SELECT min(start_time) - min(start_time) % 1000000 AS lo,
+         max(end_time) - max(end_time) % 1000000 AS hi FROM task_usage
+), g AS (SELECT unnest(range(lo, hi, 600000000)) AS time_stamp FROM b),
+s AS (
+  SELECT g.time_stamp, sum(u.mean_cpu_usage) AS cpu
+  FROM g JOIN task_usage u ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time
+  GROUP BY g.time_stamp
+), p AS (
+  SELECT time_stamp, cpu FROM s WHERE cpu IS NOT NULL ORDER BY cpu DESC, time_stamp LIMIT 1
+), j AS (
+  SELECT u.job_id, p.time_stamp, CAST(sum(u.mean_cpu_usage) AS DOUBLE) AS job_cpu, any_value(p.cpu) AS total
+  FROM p JOIN task_usage u ON u.start_time <= p.time_stamp AND p.time_stamp < u.end_time
+  GROUP BY u.job_id, p.time_stamp HAVING sum(u.mean_cpu_usage) IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY job_cpu DESC, job_id) AS INTEGER) AS rank_no,
+       job_id, time_stamp, job_cpu, job_cpu / total AS share
+FROM j ORDER BY job_cpu DESC, job_id LIMIT 10
+"""

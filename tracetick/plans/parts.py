@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracetick.operators.parts import (
-    INDEX_ORDER,
     coverage_gaps,
+    index_order,
     invalid_intervals,
     job_time_bounds,
     late_records,
@@ -76,7 +76,7 @@ def job_time_bounds_job(
     bounds = job_time_bounds(read_usage(spark, data_dir), job_id)
     out = out or fresh_dir(spark, "job_time_bounds")
     path = join(out, str(int(job_id)))
-    write_csv(bounds.select("part", "start_s", "end_s").orderBy(*INDEX_ORDER), path)
+    write_csv(bounds.select("part", "start_s", "end_s").orderBy(*index_order()), path)
     schema = "part string, start_s double, end_s double"
     return spark.read.schema(schema).csv(path)
 
@@ -164,3 +164,68 @@ def part_index_upsert(
         batch = usage.where(F.col("part").isin(list(names)))
         last = upsert_part_index(spark, table, batch)
     return spark.read.parquet(last)
+
+
+# DuckDB statements of the part-index jobs (default parameters).
+PART_BOUNDS_SQL = """
+SELECT part, min(start_time) / 1000000 AS start_s, max(end_time) / 1000000 AS end_s
+FROM task_usage GROUP BY part
+"""
+
+PART_INDEX_BUILD_SQL = (
+    "SELECT part, start_s, end_s,"
+    " CAST(row_number() OVER (ORDER BY start_s ASC NULLS LAST, part) - 1 AS BIGINT) AS part_idx"
+    " FROM (" + PART_BOUNDS_SQL + ")"
+)
+
+PART_INDEX_RELOAD_SQL = (
+    "SELECT part_idx, start_s, end_s, CAST(trunc(start_s) AS BIGINT) * 1000000 AS start_time,"
+    " CAST(trunc(end_s) AS BIGINT) * 1000000 AS end_time FROM (" + PART_INDEX_BUILD_SQL + ")"
+)
+
+PART_OVERLAPS_SQL = (
+    "SELECT part, start_s, end_s, next_start_s, next_start_s <= end_s AS overlaps_next FROM ("
+    "SELECT *, lead(start_s) OVER (ORDER BY start_s ASC NULLS LAST, part) AS next_start_s"
+    " FROM (" + PART_BOUNDS_SQL + "))"
+)
+
+JOB_TIME_BOUNDS_SQL = """
+SELECT part,
+       min(CASE WHEN job_id = 6251930417 THEN start_time END) / 1000000 AS start_s,
+       max(CASE WHEN job_id = 6251930417 THEN end_time END) / 1000000 AS end_s
+FROM task_usage GROUP BY part
+"""
+
+LATE_RECORD_AUDIT_SQL = """
+WITH f AS (
+  SELECT *, CAST(regexp_extract(part, 'part-(\\d+)-of-(\\d+)', 1) AS BIGINT) AS n,
+            CAST(regexp_extract(part, 'part-(\\d+)-of-(\\d+)', 2) AS BIGINT) AS m
+  FROM task_usage
+), s AS (
+  SELECT *, 900000000 + CAST(floor(n * (2592900000000 - 900000000) / m) AS BIGINT) AS slice_start FROM f
+)
+SELECT part, CAST(any_value(n) AS INTEGER) AS file_no, count(*) AS n_records,
+       count(*) FILTER (WHERE start_time < slice_start) AS n_late,
+       min(start_time) FILTER (WHERE start_time < slice_start) AS first_late_start
+FROM s GROUP BY part
+"""
+
+INVALID_INTERVAL_REPORT_SQL = """
+SELECT part, count(*) AS n_records,
+       count(*) FILTER (WHERE start_time IS NULL OR end_time IS NULL) AS n_null_bound,
+       count(*) FILTER (WHERE start_time = end_time) AS n_zero,
+       count(*) FILTER (WHERE end_time < start_time) AS n_inverted,
+       count(*) FILTER (WHERE end_time - start_time > 300000000) AS n_long
+FROM task_usage GROUP BY part
+"""
+
+PART_COVERAGE_GAPS_SQL = """
+WITH p AS (
+  SELECT * FROM (""" + PART_BOUNDS_SQL + """)
+  WHERE start_s IS NOT NULL AND end_s IS NOT NULL AND end_s > start_s
+), r AS (
+  SELECT start_s, max(end_s) OVER (ORDER BY start_s, end_s, part
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM p
+)
+SELECT reach AS gap_start_s, start_s AS gap_end_s FROM r WHERE reach < start_s
+"""

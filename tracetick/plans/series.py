@@ -343,3 +343,111 @@ def cluster_usage_series_resume(
     """The cluster series as a restartable job; re-running with the same ``work_dir`` resumes."""
     work_dir = work_dir or fresh_dir(spark, "cluster_usage_series_resume")
     return resumable_usage_series(spark, read_usage(spark, data_dir), seconds(step_s), work_dir)
+
+
+# DuckDB statements of the series jobs (default parameters), over views named
+# after the tables. Each states the result with a plain range join on the
+# grid, independent of the tick-generation plan above.
+TRACE_GRID_CTE = """
+b AS (
+  SELECT min(start_time) - min(start_time) % 1000000 AS lo,
+         max(end_time) - max(end_time) % 1000000 AS hi
+  FROM task_usage
+),
+g AS (SELECT unnest(range(lo, hi, {step})) AS time_stamp FROM b)
+"""
+
+FIVE_SUMS_SQL = """
+       CAST(sum(u.mean_cpu_usage) AS DOUBLE) AS sum_mean_cpu_usage,
+       CAST(sum(u.canonical_memory_usage) AS DOUBLE) AS sum_canonical_memory_usage,
+       CAST(sum(u.assignment_memory) AS DOUBLE) AS sum_assignment_memory,
+       CAST(sum(u.mean_disk_io_time) AS DOUBLE) AS sum_mean_disk_io_time,
+       CAST(sum(u.mean_local_disk_space) AS DOUBLE) AS sum_mean_local_disk_space"""
+
+TIME_GRID_SQL = "WITH " + TRACE_GRID_CTE.format(step=600_000_000) + "SELECT time_stamp FROM g"
+
+TICK_SAMPLES_SQL = (
+    "WITH " + TRACE_GRID_CTE.format(step=600_000_000)
+    + "SELECT u.*, g.time_stamp FROM g JOIN task_usage u"
+    " ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time"
+)
+
+USAGE_AT_INSTANT_SQL = (
+    "SELECT" + FIVE_SUMS_SQL + ", CAST(1209600000000 AS BIGINT) AS time_stamp FROM task_usage u"
+    " WHERE u.start_time <= 1209600000000 AND 1209600000000 < u.end_time"
+)
+
+ACTIVE_RECORDS_AT_SQL = (
+    "SELECT * FROM task_usage WHERE start_time <= 1209600000000 AND 1209600000000 < end_time"
+)
+
+JOB_USAGE_SERIES_SQL = (
+    "WITH " + TRACE_GRID_CTE.format(step=600_000_000)
+    + "SELECT" + FIVE_SUMS_SQL + ", g.time_stamp FROM g LEFT JOIN"
+    " (SELECT * FROM task_usage WHERE job_id = 6251930417) u"
+    " ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time GROUP BY g.time_stamp"
+)
+
+PART_LOOKUP_SQL = (
+    "WITH " + TRACE_GRID_CTE.format(step=600_000_000) + """,
+p AS (SELECT part, min(start_time) AS s, max(end_time) AS e FROM task_usage GROUP BY part)
+SELECT g.time_stamp, p.part FROM g LEFT JOIN p ON p.s <= g.time_stamp AND g.time_stamp < p.e"""
+)
+
+USAGE_SERIES_BY_PART_SQL = (
+    "WITH " + TRACE_GRID_CTE.format(step=600_000_000) + """,
+p AS (SELECT part, min(start_time) AS s, max(end_time) AS e FROM task_usage GROUP BY part),
+c AS (SELECT g.time_stamp, p.part FROM g LEFT JOIN p ON p.s <= g.time_stamp AND g.time_stamp < p.e)
+SELECT""" + FIVE_SUMS_SQL + """, c.time_stamp, c.part
+FROM c LEFT JOIN task_usage u
+  ON u.part = c.part AND u.start_time <= c.time_stamp AND c.time_stamp < u.end_time
+GROUP BY c.time_stamp, c.part"""
+)
+
+UNION_SERIES_RUNS_SQL = (
+    "SELECT 'all' AS scope, * FROM (" + CLUSTER_USAGE_SERIES_SQL.format(step=600_000_000) + ")"
+    " UNION ALL SELECT '6251930417' AS scope, * FROM (" + JOB_USAGE_SERIES_SQL + ")"
+)
+
+MULTI_STEP_SERIES_SQL = " UNION ALL ".join(
+    f"SELECT CAST({s} AS BIGINT) AS step_s, * FROM ("
+    + CLUSTER_USAGE_SERIES_SQL.format(step=s * 1_000_000) + ")"
+    for s in (300, 600, 3_600, 36_000)
+)
+
+MACHINE_USAGE_SERIES_SQL = (
+    "WITH " + TRACE_GRID_CTE.format(step=600_000_000)
+    + "SELECT u.machine_id," + FIVE_SUMS_SQL + ", count(*) AS n_records, g.time_stamp"
+    " FROM g JOIN task_usage u ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time"
+    " WHERE u.machine_id IS NOT NULL GROUP BY u.machine_id, g.time_stamp"
+)
+
+JOB_USAGE_SERIES_ALL_JOBS_SQL = (
+    "WITH " + TRACE_GRID_CTE.format(step=600_000_000)
+    + "SELECT u.job_id," + FIVE_SUMS_SQL + ", g.time_stamp"
+    " FROM g JOIN task_usage u ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time"
+    " GROUP BY u.job_id, g.time_stamp"
+)
+
+CONCURRENT_RECORDS_SERIES_SQL = (
+    "WITH " + TRACE_GRID_CTE.format(step=600_000_000)
+    + """SELECT g.time_stamp, count(u.job_id) AS n_records, count(DISTINCT u.job_id) AS n_jobs,
+       count(DISTINCT CASE WHEN u.task_index IS NOT NULL THEN (u.job_id, u.task_index) END) AS n_tasks,
+       count(DISTINCT u.machine_id) AS n_machines
+FROM g LEFT JOIN task_usage u ON u.start_time <= g.time_stamp AND g.time_stamp < u.end_time
+GROUP BY g.time_stamp"""
+)
+
+WINDOW_USAGE_SERIES_SQL = (
+    "SELECT * FROM (" + CLUSTER_USAGE_SERIES_SQL.format(step=600_000_000) + ")"
+    " WHERE time_stamp >= 1000000000000 AND time_stamp < 1086400000000"
+)
+
+CLEAN_SERIES_SQL = (
+    "SELECT " + ", ".join(
+        f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}"
+        for c in [sum_name(m) for m in SERIES_METRICS]
+    )
+    + ", time_stamp, time_stamp / 1000000 AS time_s FROM ("
+    + CLUSTER_USAGE_SERIES_SQL.format(step=600_000_000) + ")"
+)
