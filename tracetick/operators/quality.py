@@ -122,31 +122,43 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
     stripped; fields are comma-separated and trimmed of spaces; an empty field
     is NULL. A field that does not fit its column's form, or an integer that
     does not fit a long, makes the line bad.
+
+    The work is staged (tokens, then typed values and checks, then the
+    reason) so each expression is computed once per line rather than being
+    inlined into every output column.
     """
+    keep = list(lines.columns)
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    staged = lines.withColumn("_text", text).withColumn("_f", F.split(F.col("_text"), ",", -1))
-    tok = {n: F.trim(F.col("_f").getItem(i)) for i, (n, _) in enumerate(USAGE_FIELDS)}
-    typed: dict[str, Column] = {}
-    ok_parts: list[Column] = []
-    for n, dt in USAGE_FIELDS:
+    staged = lines.select(*keep, text.alias("_text")).select(
+        *keep,
+        "_text",
+        F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x)).alias("_tok"),
+    )
+    typed_cols = []
+    ok_cols = []
+    for i, (n, dt) in enumerate(USAGE_FIELDS):
         dtype = "bigint" if dt.typeName() == "long" else "float"
-        raw = tok[n]
+        raw = F.col("_tok").getItem(i)
         value = F.when(raw != "", _typed(raw, n, dtype))
-        typed[n] = value
-        ok_parts.append((raw == "") | (raw.rlike(_pattern(n)) & value.isNotNull()))
-    all_ok = ok_parts[0]
-    for c in ok_parts[1:]:
+        typed_cols.append(value.alias(f"_v_{n}"))
+        ok_cols.append((raw == "") | (raw.rlike(_pattern(n)) & value.isNotNull()))
+    all_ok = ok_cols[0]
+    for c in ok_cols[1:]:
         all_ok = all_ok & c
+    checked = staged.select(
+        *keep, "_text", "_tok", *typed_cols, F.coalesce(all_ok, F.lit(False)).alias("_ok")
+    )
     reason = (
         F.when(F.trim(F.col("_text")) == "", "blank")
-        .when(F.trim(F.col("_f").getItem(0)) == "start_time", "header")
-        .when(F.size("_f") != 20, "field_count")
-        .when(~all_ok, "bad_value")
+        .when(F.col("_tok").getItem(0) == "start_time", "header")
+        .when(F.size("_tok") != 20, "field_count")
+        .when(~F.col("_ok"), "bad_value")
     )
-    return staged.select(
-        *[c for c in lines.columns],
-        reason.alias("reason"),
-        *[F.when(reason.isNull(), typed[n]).alias(n) for n, _ in USAGE_FIELDS],
+    classified = checked.withColumn("reason", reason)
+    return classified.select(
+        *keep,
+        "reason",
+        *[F.when(F.col("reason").isNull(), F.col(f"_v_{n}")).alias(n) for n, _ in USAGE_FIELDS],
     )
 
 

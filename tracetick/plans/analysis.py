@@ -288,11 +288,12 @@ def usage_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
     from tracetick.sources.usage import read_usage_lines
 
     out = out or fresh_dir(spark, "usage_ingest")
-    parsed = parse_usage_lines(read_usage_lines(spark, data_dir))
-    parsed.write.parquet(join(out, "_parsed"))
-    stored = spark.read.parquet(join(out, "_parsed"))
-    good_lines(stored).write.parquet(join(out, "records"))
-    bad_lines(stored).write.parquet(join(out, "quarantine"))
+    # Both outputs come from one parse; the persisted rows are recomputed from
+    # the source lines if an executor holding them is lost.
+    parsed = parse_usage_lines(read_usage_lines(spark, data_dir)).persist()
+    good_lines(parsed).write.parquet(join(out, "records"))
+    bad_lines(parsed).write.parquet(join(out, "quarantine"))
+    parsed.unpersist()
     return spark.read.parquet(join(out, "records"))
 
 
