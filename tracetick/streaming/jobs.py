@@ -67,7 +67,14 @@ class VersionedTable:
         older = [v for v in self._versions(spark) if v < batch_id]
         if older:
             base = spark.read.parquet(join(self.path, f"v={older[-1]}"))
-            merged = base.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+            # Keys may be NULL (a record without a start has no day), so the
+            # match is null-safe.
+            changed = batch.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys])
+            cond = None
+            for k in self.keys:
+                c = base[k].eqNullSafe(changed[f"_k_{k}"])
+                cond = c if cond is None else cond & c
+            merged = base.join(changed, cond, "left_anti").unionByName(batch)
         else:
             merged = batch
         merged.write.mode("overwrite").parquet(join(self.path, f"v={batch_id}"))
