@@ -158,6 +158,42 @@ def explode_ticks(
     return out.drop("_first", "_last", "_chunk")
 
 
+def explode_ticks_multi(
+    df: DataFrame,
+    lo: int,
+    hi: int,
+    steps: Sequence[int],
+    start_col: str = "start_time",
+    end_col: str = "end_time",
+) -> DataFrame:
+    """Like ``explode_ticks`` for several grids sharing ``lo`` and ``hi`` at once.
+
+    Each row is paired with every step (column ``step``) and then with the
+    ticks of that step's grid, so one scan feeds all the grids.
+    """
+    step = F.col("step")
+    a = F.greatest(F.col(start_col), F.lit(int(lo)))
+    b = F.least(F.col(end_col), F.lit(int(hi)))
+    staged = (
+        df.where(F.col(start_col) < F.col(end_col))
+        .withColumn("step", F.explode(F.array(*[F.lit(int(s)) for s in steps])))
+        .withColumn("_first", a + F.pmod(F.lit(int(lo)) - a, step))
+        .withColumn("_last", b - F.lit(1))
+        .where(F.col("_first") <= F.col("_last"))
+    )
+    chunk = step * F.lit(TICKS_PER_CHUNK)
+    chunked = staged.withColumn("_chunk", F.explode(F.sequence(F.col("_first"), F.col("_last"), chunk)))
+    out = chunked.withColumn(
+        "time_stamp",
+        F.explode(
+            F.sequence(
+                F.col("_chunk"), F.least(F.col("_chunk") + chunk - step, F.col("_last")), step
+            )
+        ),
+    )
+    return out.drop("_first", "_last", "_chunk")
+
+
 def sample_at_ticks(usage: DataFrame, grid: Grid) -> DataFrame:
     """Pair every record with each grid tick inside its interval (``time_stamp``)."""
     return explode_ticks(usage, grid)

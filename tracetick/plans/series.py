@@ -19,6 +19,8 @@ from tracetick.functions.time import to_seconds
 from tracetick.operators.grid import (
     Grid,
     active_at,
+    explode_ticks,
+    explode_ticks_multi,
     sample_at_ticks,
     seconds,
     time_grid,
@@ -132,18 +134,37 @@ def part_lookup(spark: SparkSession, data_dir: str, step_s: int = 600) -> DataFr
 def union_series_runs(
     spark: SparkSession, data_dir: str, job_id: int = 6251930417, step_s: int = 600
 ) -> DataFrame:
-    """The cluster series and one job's series appended, labelled by ``scope``."""
+    """The cluster series and one job's series appended, labelled by ``scope``.
+
+    Both series come from one scan and one aggregate: the job's sums are
+    conditional sums next to the cluster's, and the two are then unpivoted
+    into labelled rows, so every tick appears once per scope.
+    """
     usage = read_usage(spark, data_dir)
     grid = _grid(usage, step_s)
-    runs = [
-        ("all", usage_series(spark, usage, grid)),
-        (str(int(job_id)), usage_series(spark, usage, grid, job_id=job_id)),
-    ]
-    out = None
-    for scope, s in runs:
-        labelled = s.select(F.lit(scope).alias("scope"), *SERIES_COLUMNS)
-        out = labelled if out is None else out.unionByName(labelled)
-    return out
+    if grid is None:
+        return spark.createDataFrame([], "scope string").limit(0)
+    is_job = F.col("job_id") == F.lit(int(job_id))
+    ticks = explode_ticks(usage.select("start_time", "end_time", "job_id", *SERIES_METRICS), grid)
+    empty = time_grid(spark, grid).select(
+        F.lit(None).cast("long").alias("job_id"),
+        *[F.lit(None).cast("float").alias(m) for m in SERIES_METRICS],
+        "time_stamp",
+    )
+    both = ticks.select("job_id", *SERIES_METRICS, "time_stamp").unionByName(empty)
+    sums = both.groupBy("time_stamp").agg(
+        *[F.sum(F.col(m).cast("double")).alias(f"all_{m}") for m in SERIES_METRICS],
+        *[F.sum(F.when(is_job, F.col(m).cast("double"))).alias(f"job_{m}") for m in SERIES_METRICS],
+    )
+    scopes = F.explode(
+        F.array(
+            F.struct(F.lit("all").alias("scope"), *[F.col(f"all_{m}").alias(sum_name(m)) for m in SERIES_METRICS]),
+            F.struct(F.lit(str(int(job_id))).alias("scope"), *[F.col(f"job_{m}").alias(sum_name(m)) for m in SERIES_METRICS]),
+        )
+    )
+    return sums.select("time_stamp", scopes.alias("s")).select(
+        "s.scope", *[F.col(f"s.{sum_name(m)}").alias(sum_name(m)) for m in SERIES_METRICS], "time_stamp"
+    )
 
 
 def multi_step_series(
@@ -151,19 +172,30 @@ def multi_step_series(
 ) -> DataFrame:
     """The cluster series at several steps on shared bounds, one result.
 
-    The scan is shared: the records are read once and each step generates
-    its own ticks from the same rows.
+    One scan and one aggregate serve every step: each record generates the
+    ticks of every grid (``step_s`` is a grouping key), and the empty ticks of
+    each grid are unioned in.
     """
     usage = read_usage(spark, data_dir).select("start_time", "end_time", *SERIES_METRICS)
     base = _grid(usage, steps_s[0])
-    out = None
-    for step_s in steps_s:
-        grid = base.with_step(seconds(step_s)) if base else None
-        s = usage_series(spark, usage, grid).select(
-            F.lit(int(step_s)).cast("long").alias("step_s"), *SERIES_COLUMNS
+    if base is None:
+        return spark.createDataFrame([], "step_s long").limit(0)
+    steps = [seconds(s) for s in steps_s]
+    ticks = explode_ticks_multi(usage, base.lo, base.hi, steps).select("step", *SERIES_METRICS, "time_stamp")
+    empties = None
+    for st in steps:
+        e = time_grid(spark, base.with_step(st)).select(
+            F.lit(st).cast("bigint").alias("step"),
+            *[F.lit(None).cast("float").alias(m) for m in SERIES_METRICS],
+            "time_stamp",
         )
-        out = s if out is None else out.unionByName(s)
-    return out
+        empties = e if empties is None else empties.unionByName(e)
+    sums = ticks.unionByName(empties).groupBy("step", "time_stamp").agg(
+        *[F.sum(F.col(m).cast("double")).alias(sum_name(m)) for m in SERIES_METRICS]
+    )
+    return sums.select(
+        (F.col("step") / F.lit(1_000_000)).cast("long").alias("step_s"), *SERIES_COLUMNS
+    )
 
 
 def machine_usage_series(spark: SparkSession, data_dir: str, step_s: int = 600) -> DataFrame:
