@@ -138,17 +138,17 @@ def job_usage_seconds(usage: DataFrame) -> DataFrame:
 def job_cpu_share(usage: DataFrame) -> DataFrame:
     """Per job: CPU- and memory-seconds and the job's share of all CPU-seconds.
 
-    The total is a one-row aggregate joined back by broadcast: its size is
-    one row whatever the data size.
+    The per-job table is stored once (a reliable checkpoint), the cluster
+    total is a one-number aggregate of it, and the share is a division by that
+    number: no join at all.
     """
-    per_job = job_usage_seconds(usage)
-    total = per_job.agg(F.sum("cpu_seconds").alias("_total"))
-    return per_job.crossJoin(F.broadcast(total)).select(
-        "job_id",
-        "cpu_seconds",
-        "memory_seconds",
-        (F.col("cpu_seconds") / F.col("_total")).alias("share_cpu"),
-    )
+    from tracetick.session import checkpoint_root
+
+    checkpoint_root(usage.sparkSession)
+    per_job = job_usage_seconds(usage).checkpoint()
+    total = per_job.agg(F.sum("cpu_seconds")).first()[0]
+    share = F.col("cpu_seconds") / F.lit(total) if total else F.lit(None).cast("double")
+    return per_job.select("job_id", "cpu_seconds", "memory_seconds", share.alias("share_cpu"))
 
 
 def job_peak(usage: DataFrame, grid: Grid) -> DataFrame:

@@ -81,13 +81,11 @@ def frequent_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
 
     Counting per key is a combinable aggregate (one partial count per key and
     task), so even a key with a third of all rows costs one row per task in
-    the shuffle; the total is a one-row aggregate joined back by broadcast.
-    The counts are exact, which meets any approximate bound.
+    the shuffle. The row total is one number. The counts are exact, which
+    meets any approximate bound.
     """
+    total = df.count()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_records_est"))
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("n_records_est") >= F.lit(float(min_share)) * F.col("_n"))
-        .select(key, "n_records_est")
+    return counts.where(F.col("n_records_est") >= F.lit(float(min_share) * total)).select(
+        key, "n_records_est"
     )
