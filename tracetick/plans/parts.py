@@ -229,3 +229,17 @@ WITH p AS (
 )
 SELECT reach AS gap_start_s, start_s AS gap_end_s FROM r WHERE reach < start_s
 """
+
+
+def usage_csv_to_table(spark: SparkSession, csv_dir: str, out: str | None = None) -> DataFrame:
+    """Read a folder of headerless usage files by position and store them as a typed table.
+
+    Each row keeps the name of its file in ``part``. One scan over all files;
+    the table is written once and read back.
+    """
+    usage = read_usage_csv(spark, csv_dir)
+    out = out or fresh_dir(spark, "usage_table")
+    usage.write.parquet(out)
+    return spark.read.parquet(out)
+
+USAGE_TABLE_SQL = "SELECT * FROM task_usage"

@@ -260,6 +260,38 @@ def window_usage_series(
     return usage_series(spark, records, sub)
 
 
+def window_series_from_files(
+    spark: SparkSession,
+    csv_dir: str,
+    index: DataFrame,
+    window_s: tuple[int, int] = (1_000_000, 1_086_400),
+    step_s: int = 600,
+) -> DataFrame:
+    """The cluster series over one window, opening only the usage files it needs.
+
+    ``index`` is a part index of the folder (``part, start_s, end_s``, as
+    built by ``part_index_build``). The grid comes from the index's overall
+    bounds; the files whose ``[start_s, end_s]`` meets the window are read by
+    name, and no other file is opened.
+    """
+    from tracetick.sources.usage import read_usage_csv
+
+    grid = trace_grid(None, seconds(step_s), index=index)
+    lo_us, hi_us = window_s[0] * 1_000_000, window_s[1] * 1_000_000
+    wanted = index.where(
+        (F.col("start_s") < F.lit(hi_us / 1e6)) & (F.col("end_s") >= F.lit(lo_us / 1e6))
+    ).select("part")
+    names = sorted(r["part"] for r in wanted.collect())
+    if grid is None or not names:
+        return spark.createDataFrame([], SERIES_SCHEMA)
+    first, end = grid.restricted(lo_us, hi_us)
+    sub = Grid(first, end, grid.step) if end > first else None
+    records = read_usage_csv(spark, csv_dir, parts=names).where(
+        (F.col("start_time") < F.lit(hi_us)) & (F.col("end_time") > F.lit(first))
+    )
+    return usage_series(spark, records, sub)
+
+
 def clean_series(series: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Replace NULL or NaN sums by 0.0, add ``time_s`` and sort by tick."""
     cols = list(cols) if cols is not None else [c for c in series.columns if c.startswith("sum_")]
