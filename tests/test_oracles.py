@@ -72,6 +72,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, name, job, sql):
+def test_matches_duckdb_statement(spark, data_dir, name, job, sql):
     con = duck(data_dir)
     assert_same(job(spark, data_dir), con, sql)

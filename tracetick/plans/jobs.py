@@ -204,29 +204,59 @@ def top_jobs_at_peak(spark: SparkSession, data_dir: str, step_s: int = 600, k: i
 # Incremental catalog: per-file contributions stored once per file name.
 
 
+def _committed_versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(
+        int(n.split("=", 1)[1])
+        for n in list_names(spark, path)
+        if n.startswith("v=") and path_exists(spark, join(path, n, "_SUCCESS"))
+    )
+
+
 def merge_job_catalog(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of whole files into the catalog kept under ``table``.
 
     Each file's (job, day, count) contribution is stored under its own name
-    (``contrib/part=<file>``), overwritten when the file is sent again, so a
-    re-sent file replaces its contribution instead of adding to it. The
-    catalog is then rolled up from all stored contributions.
+    (``contrib/part=<file>``) and replaced when the file is sent again, so a
+    re-sent file never adds to its earlier contribution. The catalog is then
+    upserted by ``job_id``: only the jobs the batch touches (in the new or
+    the replaced contributions) are recomputed from the stored
+    contributions, and the other rows carry over. Each merge writes a new
+    catalog version (``catalog/v=<n>``).
     """
     from tracetick.functions.time import trace_day
 
+    contrib_path = join(table, "contrib")
     contrib = batch.groupBy("part", "job_id", trace_day("start_time").alias("trace_day")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
+    contrib.write.mode("overwrite").parquet(join(table, "_incoming"))
+    incoming = spark.read.parquet(join(table, "_incoming"))
+    files = incoming.select("part").distinct()
+    touched = incoming.select("job_id")
+    if path_exists(spark, contrib_path):
+        replaced = spark.read.parquet(contrib_path).join(files, "part", "left_semi")
+        touched = touched.unionByName(replaced.select("job_id"))
+    # Stored before the contributions it was read from are replaced.
+    touched.distinct().write.mode("overwrite").parquet(join(table, "_touched"))
+    touched = spark.read.parquet(join(table, "_touched"))
     (
-        contrib.repartition("part")
+        incoming.repartition("part")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")
-        .parquet(join(table, "contrib"))
+        .parquet(contrib_path)
     )
-    stored = spark.read.parquet(join(table, "contrib"))
-    per_job_day = stored.groupBy("job_id", "trace_day").agg(F.sum("n_records").alias("n_records"))
-    return catalog_from_day_counts(per_job_day)
+    stored = spark.read.parquet(contrib_path)
+    fresh = catalog_from_day_counts(stored.join(touched, "job_id", "left_semi"))
+    versions = _committed_versions(spark, join(table, "catalog"))
+    if versions:
+        old = spark.read.parquet(join(table, "catalog", f"v={versions[-1]}"))
+        catalog = old.join(touched, "job_id", "left_anti").unionByName(fresh)
+    else:
+        catalog = fresh
+    nxt = join(table, "catalog", f"v={(versions[-1] + 1) if versions else 0}")
+    catalog.write.parquet(nxt)
+    return spark.read.parquet(nxt)
 
 
 def job_catalog_merge(
@@ -244,8 +274,7 @@ def job_catalog_merge(
     catalog = None
     for names in batches:
         catalog = merge_job_catalog(spark, table, usage.where(F.col("part").isin(list(names))))
-    catalog.write.mode("overwrite").parquet(join(table, "catalog"))
-    return spark.read.parquet(join(table, "catalog"))
+    return catalog
 
 
 __all__ = [

@@ -48,12 +48,22 @@ def part_index_build(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.schema(INDEX_SCHEMA).csv(out)
 
 
-def part_index_from_csv(spark: SparkSession, usage_dir: str, out: str | None = None) -> DataFrame:
+def part_index_from_csv(spark: SparkSession, usage_dir: str) -> DataFrame:
     """The part index straight from a folder of headerless usage CSV files."""
-    index = build_part_index(read_usage_csv(spark, usage_dir))
-    if out:
-        write_csv(index, out, order_by=["part_idx"])
-    return index
+    return build_part_index(read_usage_csv(spark, usage_dir))
+
+
+def part_index_build_from_files(spark: SparkSession, usage_dir: str, out: str | None = None) -> DataFrame:
+    """Build the index of a folder of usage files and write it ordered by start.
+
+    Every file is read by position with the fixed 20-column schema, keeping
+    its file name, in one scan; one row per file is written, ordered by
+    ``part_idx``.
+    """
+    index = part_index_from_csv(spark, usage_dir)
+    out = out or fresh_dir(spark, "part_index")
+    write_csv(index, out, order_by=["part_idx"])
+    return spark.read.schema(INDEX_SCHEMA).csv(out)
 
 
 def part_index_reload(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -151,8 +161,8 @@ def part_index_upsert(
     """Keep the index current as files arrive: merge batches of whole files.
 
     ``batches`` lists the file names of each batch; files may repeat across
-    batches. By default the files are sent in three rounds: every second
-    file, then the rest, then the first round again (re-sent files).
+    batches. By default the files are sent in three batches: every second
+    file, then the rest, then the first batch again (re-sent files).
     """
     usage = read_usage(spark, data_dir)
     if batches is None:
