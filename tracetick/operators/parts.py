@@ -131,15 +131,17 @@ def late_records(usage: DataFrame, lo: int, hi: int) -> DataFrame:
     """
     n = F.regexp_extract("part", r"part-(\d+)-of-(\d+)", 1).cast("long")
     m = F.regexp_extract("part", r"part-(\d+)-of-(\d+)", 2).cast("long")
-    # N * (hi - lo) stays far below 2^63 for any realistic file count.
-    slice_start = F.lit(int(lo)) + F.floor(n * F.lit(int(hi - lo)) / m).cast("long")
+    # Exact long division (N * (hi - lo) stays far below 2^63 for any
+    # realistic file count); a double quotient could round up to the next
+    # microsecond.
+    slice_start = F.lit(int(lo)) + F.expr(f"(_n * {int(hi - lo)}) div _m")
     is_late = F.col("start_time").isNotNull() & (F.col("start_time") < F.col("_slice"))
     return (
-        usage.select("part", "start_time")
+        usage.select("part", "start_time", n.alias("_n"), m.alias("_m"))
         .withColumn("_slice", slice_start)
         .groupBy("part")
         .agg(
-            F.first(n.cast("int")).alias("file_no"),
+            F.first(F.col("_n").cast("int")).alias("file_no"),
             F.count(F.lit(1)).alias("n_records"),
             F.count(F.when(is_late, 1)).alias("n_late"),
             F.min(F.when(is_late, F.col("start_time"))).alias("first_late_start"),

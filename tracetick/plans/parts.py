@@ -212,7 +212,7 @@ WITH f AS (
             CAST(regexp_extract(part, 'part-(\\d+)-of-(\\d+)', 2) AS BIGINT) AS m
   FROM task_usage
 ), s AS (
-  SELECT *, 900000000 + CAST(floor(n * (2592900000000 - 900000000) / m) AS BIGINT) AS slice_start FROM f
+  SELECT *, 900000000 + (n * (2592900000000 - 900000000)) // m AS slice_start FROM f
 )
 SELECT part, CAST(any_value(n) AS INTEGER) AS file_no, count(*) AS n_records,
        count(*) FILTER (WHERE start_time < slice_start) AS n_late,
