@@ -98,13 +98,21 @@ def trace_grid(
     return Grid(b[0], b[1], step)
 
 
+# Ticks per partition of a generated grid.
+TICKS_PER_PARTITION = 1_000_000
+
+
 def time_grid(spark: SparkSession, grid: Grid | None, num_partitions: int | None = None) -> DataFrame:
-    """One row per tick, column ``time_stamp`` (BIGINT microseconds)."""
+    """One row per tick, column ``time_stamp`` (BIGINT microseconds).
+
+    The grid is sized by its ticks, not the cluster: a month at 600 s is one
+    partition, rather than thousands of near-empty tasks at the default
+    parallelism of a large cluster.
+    """
     if grid is None or grid.n_ticks == 0:
-        return spark.range(0, 0).select(F.col("id").alias("time_stamp"))
-    return spark.range(grid.lo, grid.hi, grid.step, num_partitions).select(
-        F.col("id").alias("time_stamp")
-    )
+        return spark.range(0, 0, 1, 1).select(F.col("id").alias("time_stamp"))
+    parts = num_partitions or max(1, -(-grid.n_ticks // TICKS_PER_PARTITION))
+    return spark.range(grid.lo, grid.hi, grid.step, parts).select(F.col("id").alias("time_stamp"))
 
 
 def covered_ticks(start: Column, end: Column, grid: Grid) -> tuple[Column, Column]:

@@ -140,7 +140,7 @@ def job_tick_snapshots(
     out = out or fresh_dir(spark, "job_tick_snapshots")
     path = join(out, str(int(job_id)))
     snaps = explode_ticks(for_job(usage, job_id), grid).select(*USAGE_COLUMNS, "time_stamp")
-    writers = max(1, spark.sparkContext.defaultParallelism)
+    writers = max(1, min(spark.sparkContext.defaultParallelism, grid.n_ticks if grid else 1))
     snaps.repartition(writers, "time_stamp").write.partitionBy("time_stamp").parquet(path)
     return snaps
 

@@ -69,10 +69,13 @@ def write_by_job(
 
     Rows are shuffled by (job, part) so each output is written by one task,
     and sorted within it by ``sort_col`` (NULL first). The partition columns
-    move into the folder names (``job_id=.../part=...``).
+    move into the folder names (``job_id=.../part=...``). The shuffle keeps
+    the session's partition count, so the outputs are written in parallel
+    rather than merged into one task when the extract is small.
     """
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = (
-        df.repartition("job_id", "part")
+        df.repartition(writers, "job_id", "part")
         .sortWithinPartitions("job_id", "part", F.col(sort_col).asc_nulls_first())
         .write.mode(mode)
         .partitionBy("job_id", "part")
