@@ -140,3 +140,23 @@ def test_resumed_series_equals_uninterrupted(spark, landed, tmp_path):
     assert _same(done, want, want.columns)
     rerun = series.resumable_usage_series(spark, usage, 600 * US, work, ticks_per_chunk=500)
     assert _same(rerun, want, want.columns)
+
+
+def test_stream_series_ticks_on_fixed_origin(spark, tmp_path):
+    from tracetick.schema import USAGE_TABLE_SCHEMA
+
+    def rec(part, start_s, end_s, cpu):
+        row = {f.name: None for f in USAGE_TABLE_SCHEMA.fields}
+        row.update(part=part, start_time=start_s * US, end_time=end_s * US, job_id=1, mean_cpu_usage=cpu)
+        return tuple(row[f.name] for f in USAGE_TABLE_SCHEMA.fields)
+
+    # Made-up records: one before the origin (900 s), one late file revising tick 1500 s.
+    first = [rec("a", 200, 400, 1.0), rec("a", 1400, 1600, 2.0)]
+    late = [rec("b", 1500, 1501, 4.0), rec("b", 1500, 1500, 8.0)]
+    src = str(tmp_path / "src")
+    spark.createDataFrame(first, USAGE_TABLE_SCHEMA).write.partitionBy("part").parquet(src)
+    S.stream_usage_series(spark, src, str(tmp_path / "t"), str(tmp_path / "c"))
+    spark.createDataFrame(late, USAGE_TABLE_SCHEMA).write.mode("append").partitionBy("part").parquet(src)
+    got = S.stream_usage_series(spark, src, str(tmp_path / "t"), str(tmp_path / "c"))
+    cpu = {r["time_stamp"] // US: r["sum_mean_cpu_usage"] for r in got.collect()}
+    assert cpu == {300: 1.0, 1500: 6.0}

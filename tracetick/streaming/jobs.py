@@ -38,8 +38,10 @@ from tracetick.sources.sinks import list_names, path_exists
 # Ticks of the streaming grid: origin + k * step, fixed before data arrives.
 STREAM_ORIGIN_US = 900_000_000
 STREAM_STEP_US = 600_000_000
-# Upper clip of the open-ended streaming grid (far past any trace).
+# Clips of the open-ended streaming grid, far outside any trace: ticks are
+# origin + k * step for any integer k, below the origin as well as above.
 OPEN_END_US = 1 << 60
+TICKS_BEFORE_ORIGIN = 10**9
 
 
 class VersionedTable:
@@ -121,7 +123,7 @@ def stream_usage_series(
     One row per tick with an active record; sums as in the batch series.
     """
     usage = read_usage_stream(spark, source, files_per_batch)
-    grid = Grid(origin, OPEN_END_US, step)
+    grid = Grid(origin - TICKS_BEFORE_ORIGIN * step, OPEN_END_US, step)
     ticks = explode_ticks(usage.select("start_time", "end_time", *SERIES_METRICS), grid)
     agg = ticks.groupBy("time_stamp").agg(
         *[F.sum(F.col(m).cast("double")).alias(sum_name(m)) for m in SERIES_METRICS]
