@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracetick.functions.time import to_seconds, trace_day
 from tracetick.operators.grid import Grid, explode_ticks
-from tracetick.schema import METRICS, SERIES_METRICS, sum_name
+from tracetick.schema import METRICS, sum_name
 
 
 def for_job(usage: DataFrame, job_id: int) -> DataFrame:
@@ -182,7 +182,6 @@ def job_peak(usage: DataFrame, grid: Grid) -> DataFrame:
 
 
 __all__ = [
-    "SERIES_METRICS",
     "catalog_from_day_counts",
     "distinct_jobs",
     "for_job",

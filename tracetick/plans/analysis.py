@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetick.functions.time import trace_day
-from tracetick.operators.grid import Grid, seconds, trace_grid
-from tracetick.operators.jobs import job_counts
+from tracetick.operators.grid import seconds, trace_grid
 from tracetick.operators.learn import (
     cluster_profiles,
     daily_anomaly_scores,
@@ -270,11 +269,6 @@ def usage_day_partitioned_write(spark: SparkSession, data_dir: str, out: str | N
     return back.select(*USAGE_COLUMNS, F.col("trace_day").cast("long"))
 
 
-def job_part_counts_from(usage: DataFrame) -> DataFrame:
-    return job_counts(usage)
-
-
-__all__ = ["Grid"]
 
 
 def usage_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -221,8 +221,6 @@ def job_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_outcome_model(data, feats)
 
 
-__all__ = ["event_name", "job_outcomes"]
-
 
 # DuckDB statements of the event jobs.
 LOGICAL_JOB_RECURRENCE_SQL = """

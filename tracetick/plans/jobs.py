@@ -26,7 +26,7 @@ from tracetick.operators.jobs import (
 )
 from tracetick.schema import METRICS, USAGE_COLUMNS, sum_name
 from tracetick.session import fresh_dir, join
-from tracetick.sources.sinks import list_names, path_exists, write_by_job, write_csv
+from tracetick.sources.sinks import list_names, path_exists, write_by_job
 from tracetick.sources.usage import read_usage
 
 
@@ -277,25 +277,6 @@ def job_catalog_merge(
     return catalog
 
 
-__all__ = [
-    "distinct_jobs_job",
-    "job_catalog",
-    "job_catalog_build",
-    "job_catalog_merge",
-    "job_cpu_seconds",
-    "job_day_counts",
-    "job_extract_export",
-    "job_lifetime_stats",
-    "job_part_counts",
-    "job_peak_usage",
-    "job_rollup_by_part",
-    "job_rollup_total",
-    "job_snapshot_rollup",
-    "job_tick_snapshots",
-    "path_exists",
-    "list_names",
-    "top_jobs_at_peak",
-]
 
 
 # DuckDB statements of the job jobs (default parameters).
