@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracetick.operators.grid import trace_grid
+from tracetick.operators.jobs import job_catalog
 from tracetick.operators.runs import ewma
 from tracetick.operators.series import usage_series
 from tracetick.plans import analysis, events, jobs, parts
@@ -235,7 +236,7 @@ def test_part_index_upsert_resent_and_reordered(spark, data_dir, tmp_path):
 def test_job_catalog_merge_resent(spark, data_dir, tmp_path):
     usage = read_usage(spark, data_dir)
     names = sorted(r[0] for r in usage.select("part").distinct().collect())
-    want = sorted(tuple(r) for r in jobs.job_catalog(usage).collect())
+    want = sorted(tuple(r) for r in job_catalog(usage).collect())
     got = jobs.job_catalog_merge(spark, data_dir, [names[:5], names, names[2:7]], str(tmp_path / "c"))
     assert sorted(tuple(r) for r in got.collect()) == want
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tracetick.operators.events import (
     capacity_events,
     capacity_history,
-    event_name,
     first_attribute,
     job_outcomes,
     job_states,

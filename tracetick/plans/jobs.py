@@ -14,10 +14,8 @@ from tracetick.operators.jobs import (
     catalog_from_day_counts,
     distinct_jobs,
     for_job,
-    job_catalog,
     job_counts,
     job_cpu_share,
-    job_day_counts,
     job_extract,
     job_lifetime,
     job_peak,

@@ -19,7 +19,6 @@ from tracetick.schema import (
     MACHINE_EVENTS_SCHEMA,
     PART_COLUMN,
     RECORD_COLUMNS,
-    USAGE_COLUMNS,
     USAGE_SCHEMA,
     USAGE_TABLE_SCHEMA,
 )
@@ -120,7 +119,6 @@ def read_part_index(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = [
     "INDEX_BOUNDS_SCHEMA",
-    "USAGE_COLUMNS",
     "read_job_events",
     "read_machine_events",
     "read_part_index",
