@@ -203,24 +203,26 @@ def stream_job_state(
 ) -> DataFrame:
     """Latest lifecycle state per job from streamed event files.
 
-    Exact repeated events are dropped by the stream's deduplication state; the
-    latest event is a max over (time, code), which a late event with an
-    earlier time can never override.
+    Repeated events are dropped by the aggregate itself, so the state holds
+    one entry per job rather than every event seen: the latest event is a
+    max over (time, code), which neither a repeat nor a late event with an
+    earlier time can change, and SUBMIT events are kept as a set of distinct
+    events per job (a handful), whose size is the submit count.
     """
     events = (
         spark.readStream.schema(JOB_EVENTS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
-        .dropDuplicates()
     )
+    submit = F.when(F.col("event_type") == SUBMIT, F.struct(*[F.col(c) for c in events.columns]))
     agg = events.groupBy("job_id").agg(
         F.max(F.struct("event_time", "event_type")).alias("_s"),
-        F.count(F.when(F.col("event_type") == SUBMIT, 1)).alias("n_submits"),
+        F.collect_set(submit).alias("_submits"),
     ).select(
         "job_id",
         event_name(F.col("_s.event_type")).alias("state"),
         F.col("_s.event_time").alias("state_time"),
-        "n_submits",
+        F.size("_submits").cast("long").alias("n_submits"),
     )
     out = VersionedTable(table, ["job_id"])
     _run_merge(agg, out, checkpoint)
