@@ -8,9 +8,9 @@ revises the aggregate it belongs to. State is keyed by tick, hour, file or
 job, so it grows with the grid or the catalog, not with the records.
 
 Aggregates leave the stream in update mode through ``VersionedTable``, which
-merges each micro-batch's changed keys into a new version of a Parquet
-table. A version is named by its batch id, so a batch replayed after a
-failure rewrites the same version: the table is exactly-once.
+logs each micro-batch's changed keys under the batch id; a batch replayed
+after a failure rewrites its own entry, so the table is exactly-once, and
+reading takes each key's newest value.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from tracetick.schema import (
     sum_name,
 )
 from tracetick.session import join
-from tracetick.sources.sinks import list_names, path_exists
+from tracetick.sources.sinks import _fs, list_names, path_exists
 
 # Ticks of the streaming grid: origin + k * step, fixed before data arrives.
 STREAM_ORIGIN_US = 900_000_000
@@ -45,49 +45,89 @@ TICKS_BEFORE_ORIGIN = 10**9
 
 
 class VersionedTable:
-    """A keyed Parquet table updated by micro-batches, one version per batch.
-
-    ``merge`` is a ``foreachBatch`` function: it reads the newest committed
-    version older than the batch, drops the keys the batch updates, appends
-    the batch rows and writes version ``v=<batch_id>`` (overwriting a partial
-    one from a failed attempt). Readers take the newest committed version.
+    """A keyed table kept current by micro-batches, as a log of per-batch updates.
+
+    ``merge`` is a ``foreachBatch`` function. In update mode a batch holds the
+    new values of the keys it changed, and ``merge`` writes just those rows,
+    tagged with the batch id, to ``updates/batch=<id>``. A batch replayed
+    after a failure overwrites its own folder, so the log is exactly-once,
+    and a batch costs its changed keys rather than the whole table.
+    ``read`` takes each key's row from its newest batch, a distributed
+    ``max_by`` per key (NULL keys compare equal). ``compact`` folds the log
+    into one snapshot so reads stay short.
     """
 
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path
         self.keys = list(keys)
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in list_names(spark, self.path):
-            if name.startswith("v=") and path_exists(spark, join(self.path, name, "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        older = [v for v in self._versions(spark) if v < batch_id]
-        if older:
-            base = spark.read.parquet(join(self.path, f"v={older[-1]}"))
-            # Keys may be NULL (a record without a start has no day), so the
-            # match is null-safe.
-            changed = batch.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys])
-            cond = None
-            for k in self.keys:
-                c = base[k].eqNullSafe(changed[f"_k_{k}"])
-                cond = c if cond is None else cond & c
-            merged = base.join(changed, cond, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(join(self.path, f"v={batch_id}"))
+        (
+            batch.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
+            .write.mode("overwrite")
+            .parquet(join(self.path, "updates", f"batch={int(batch_id):012d}"))
+        )
+
+    def _committed(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
+        base = join(self.path, folder)
+        return sorted(
+            int(n.split("=", 1)[1])
+            for n in list_names(spark, base)
+            if n.startswith(prefix) and path_exists(spark, join(base, n, "_SUCCESS"))
+        )
+
+    def _log(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """The newest snapshot and the batches after it; also the newest batch id."""
+        snaps = self._committed(spark, "snapshot", "upto=")
+        upto = snaps[-1] if snaps else -1
+        parts = [spark.read.parquet(join(self.path, "snapshot", f"upto={upto:012d}"))] if snaps else []
+        batches = [b for b in self._committed(spark, "updates", "batch=") if b > upto]
+        parts += [spark.read.parquet(join(self.path, "updates", f"batch={b:012d}")) for b in batches]
+        if not parts:
+            return None, upto
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out, max([upto, *batches])
+
+    def _latest(self, log: DataFrame, keep_batch: bool) -> DataFrame:
+        values = [c for c in log.columns if c not in self.keys and c != "_batch"]
+        carried = values + (["_batch"] if keep_batch else [])
+        latest = log.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in carried]), F.col("_batch")).alias("_v")
+        )
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in carried])
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        versions = self._versions(spark)
-        if not versions:
+        log, _ = self._log(spark)
+        if log is None:
             if schema is None:
-                raise FileNotFoundError(f"no committed version under {self.path}")
+                raise FileNotFoundError(f"no committed batch under {self.path}")
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(join(self.path, f"v={versions[-1]}"))
+        return self._latest(log, keep_batch=False)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the log into a snapshot, then drop what the snapshot covers.
+
+        The snapshot is written under the newest batch id it includes and
+        counts only once committed, so a stop at any point leaves either the
+        old snapshot and log or the new snapshot in force. Run it while no
+        stream writes to the table.
+        """
+        log, upto = self._log(spark)
+        if log is None or upto < 0:
+            return
+        target = join(self.path, "snapshot", f"upto={upto:012d}")
+        if not path_exists(spark, join(target, "_SUCCESS")):
+            self._latest(log, keep_batch=True).write.mode("overwrite").parquet(target)
+        fs, _, jvm = _fs(spark, self.path)
+        Path = jvm.org.apache.hadoop.fs.Path
+        for s in self._committed(spark, "snapshot", "upto="):
+            if s < upto:
+                fs.delete(Path(join(self.path, "snapshot", f"upto={s:012d}")), True)
+        for b in self._committed(spark, "updates", "batch="):
+            if b <= upto:
+                fs.delete(Path(join(self.path, "updates", f"batch={b:012d}")), True)
 
 
 def read_usage_stream(spark: SparkSession, source: str, files_per_batch: int = 8) -> DataFrame:
@@ -106,7 +146,9 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def _run_merge(agg: DataFrame, table: VersionedTable, checkpoint: str) -> None:
+    """Run an update-mode aggregate into ``table``, then compact the table's log."""
     _run(agg.writeStream.outputMode("update").foreachBatch(table.merge), checkpoint)
+    table.compact(agg.sparkSession)
 
 
 def stream_usage_series(
