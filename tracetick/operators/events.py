@@ -26,35 +26,51 @@ def job_states(events: DataFrame) -> DataFrame:
     """Per job: latest event by time (ties to the larger code), owner, class, submits.
 
     ``user_name`` and ``scheduling_class`` come from the latest event that has
-    one (ties to the smallest value). Aggregates are order-independent, so
-    merging events in any order or batches gives the same table.
+    one (ties to the smallest value); ``n_submits`` counts distinct SUBMIT
+    events. Built from mergeable partials, so repeated events and arrival
+    order do not matter.
     """
-    ev = events.dropDuplicates()
-    u = F.col("user_name")
-    c = F.col("scheduling_class")
-    return ev.groupBy("job_id").agg(
+    return states_from_partials(state_partials(events))
+
+
+def state_partials(events: DataFrame) -> DataFrame:
+    """Per job, mergeable partial state: combining partials is the same as
+    computing over the union of their events, in any order, with repeats.
+
+    ``_s`` is the max (time, code); ``_u`` and ``_c`` are the min of
+    (-time, value) over events with an owner or class; ``_subs`` is the set of
+    distinct SUBMIT events.
+    """
+    u, c = F.col("user_name"), F.col("scheduling_class")
+    submit = F.when(F.col("event_type") == SUBMIT, F.struct(*[F.col(x) for x in events.columns]))
+    return events.groupBy("job_id").agg(
         F.max(F.struct("event_time", "event_type")).alias("_s"),
-        _user_pick(u).alias("user_name"),
-        _class_pick(c).alias("scheduling_class"),
-        F.count(F.when(F.col("event_type") == SUBMIT, 1)).alias("n_submits"),
-    ).select(
-        "job_id",
-        event_name(F.col("_s.event_type")).alias("state"),
-        F.col("_s.event_time").alias("state_time"),
-        "user_name",
-        "scheduling_class",
-        "n_submits",
+        F.min(F.when(u.isNotNull(), F.struct((-F.col("event_time")).alias("t"), u.alias("v")))).alias("_u"),
+        F.min(F.when(c.isNotNull(), F.struct((-F.col("event_time")).alias("t"), c.alias("v")))).alias("_c"),
+        F.collect_set(submit).alias("_subs"),
     )
 
 
-def _user_pick(u: Column) -> Column:
-    # Latest time wins; among equal times the smallest name wins: the minimum
-    # of (-time, name).
-    return F.min(F.when(u.isNotNull(), F.struct((-F.col("event_time")).alias("t"), u.alias("v"))))["v"]
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Merge several partial-state rows per job into one."""
+    return partials.groupBy("job_id").agg(
+        F.max("_s").alias("_s"),
+        F.min("_u").alias("_u"),
+        F.min("_c").alias("_c"),
+        F.array_distinct(F.flatten(F.collect_list("_subs"))).alias("_subs"),
+    )
 
 
-def _class_pick(c: Column) -> Column:
-    return F.min(F.when(c.isNotNull(), F.struct((-F.col("event_time")).alias("t"), c.alias("v"))))["v"]
+def states_from_partials(partials: DataFrame) -> DataFrame:
+    """The job state table from (merged) partial state."""
+    return partials.select(
+        "job_id",
+        event_name(F.col("_s.event_type")).alias("state"),
+        F.col("_s.event_time").alias("state_time"),
+        F.col("_u.v").alias("user_name"),
+        F.col("_c.v").alias("scheduling_class"),
+        F.size("_subs").cast("long").alias("n_submits"),
+    )
 
 
 def first_attribute(events: DataFrame, col: str) -> DataFrame:

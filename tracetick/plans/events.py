@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tracetick.operators.events import (
     capacity_events,
+    combine_partials,
     capacity_history,
     first_attribute,
     job_outcomes,
-    job_states,
     logical_recurrence,
+    state_partials,
+    states_from_partials,
 )
 from tracetick.operators.graph import job_components
 from tracetick.operators.grid import explode_ticks, seconds, trace_grid
@@ -38,30 +40,28 @@ def logical_job_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_job_states(spark: SparkSession, table: str, batch: DataFrame) -> str:
     """Upsert a batch of lifecycle events into the job state table under ``table``.
 
-    The stored events (deduplicated) are the state's source of truth: a batch
-    is unioned in, exact repeats dropped, and the state recomputed for the
-    jobs the batch touches only; other jobs' rows are carried over. Each merge
-    writes a new version folder, so order and repetition of batches do not
-    change the result.
+    The table stores per-job partial state (``state_partials``), which merges
+    like the aggregates it holds: only the jobs the batch touches are
+    re-combined with the batch's own partials, and every other row carries
+    over. Repeated events change nothing (max, min and set semantics) and
+    neither does arrival order. Each merge writes a new version folder,
+    older versions stay intact, and the events themselves are not stored.
     """
     versions = sorted(
-        int(n.split("=", 1)[1]) for n in list_names(spark, join(table, "events"))
-        if n.startswith("v=") and path_exists(spark, join(table, "events", n, "_SUCCESS"))
+        int(n.split("=", 1)[1]) for n in list_names(spark, table)
+        if n.startswith("v=") and path_exists(spark, join(table, n, "_SUCCESS"))
     )
-    nxt = (versions[-1] + 1) if versions else 0
-    old_events = spark.read.parquet(join(table, "events", f"v={versions[-1]}")) if versions else None
-    events = batch.dropDuplicates() if old_events is None else old_events.unionByName(batch).dropDuplicates()
-    events.write.parquet(join(table, "events", f"v={nxt}"))
-    stored = spark.read.parquet(join(table, "events", f"v={nxt}"))
-    touched = batch.select("job_id").distinct()
-    fresh = job_states(stored.join(touched, "job_id", "left_semi"))
+    fresh = state_partials(batch)
     if versions:
-        old_state = spark.read.parquet(join(table, "state", f"v={versions[-1]}"))
-        state = old_state.join(touched, "job_id", "left_anti").unionByName(fresh)
+        stored = spark.read.parquet(join(table, f"v={versions[-1]}"))
+        touched = fresh.select("job_id")
+        merged = combine_partials(stored.join(touched, "job_id", "left_semi").unionByName(fresh))
+        state = stored.join(touched, "job_id", "left_anti").unionByName(merged)
     else:
         state = fresh
-    state.write.parquet(join(table, "state", f"v={nxt}"))
-    return join(table, "state", f"v={nxt}")
+    nxt = join(table, f"v={(versions[-1] + 1) if versions else 0}")
+    state.write.parquet(nxt)
+    return nxt
 
 
 def job_state_latest(
@@ -82,7 +82,7 @@ def job_state_latest(
     last = None
     for b in order:
         last = merge_job_states(spark, table, events.where(bucket.isin(list(b))))
-    return spark.read.parquet(last)
+    return states_from_partials(spark.read.parquet(last))
 
 
 def machine_capacity_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetick.functions.time import to_seconds, trace_day
-from tracetick.operators.events import event_name
+from tracetick.operators.events import state_partials, states_from_partials
 from tracetick.operators.grid import Grid, explode_ticks
 from tracetick.operators.quality import bad_lines, good_lines, parse_usage_lines
 from tracetick.schema import (
     HOUR_US,
     JOB_EVENTS_SCHEMA,
     SERIES_METRICS,
-    SUBMIT,
     USAGE_TABLE_SCHEMA,
     sum_name,
 )
@@ -256,15 +255,8 @@ def stream_job_state(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
     )
-    submit = F.when(F.col("event_type") == SUBMIT, F.struct(*[F.col(c) for c in events.columns]))
-    agg = events.groupBy("job_id").agg(
-        F.max(F.struct("event_time", "event_type")).alias("_s"),
-        F.collect_set(submit).alias("_submits"),
-    ).select(
-        "job_id",
-        event_name(F.col("_s.event_type")).alias("state"),
-        F.col("_s.event_time").alias("state_time"),
-        F.size("_submits").cast("long").alias("n_submits"),
+    agg = states_from_partials(state_partials(events)).select(
+        "job_id", "state", "state_time", "n_submits"
     )
     out = VersionedTable(table, ["job_id"])
     _run_merge(agg, out, checkpoint)
