@@ -205,3 +205,34 @@ def test_series_plan_has_no_nested_loop_or_python(spark, data_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
     scan = usage_series(spark, usage, grid)._jdf.queryExecution().sparkPlan().toString()
     assert "IsNotNull(start_time)" in scan or "isnotnull(start_time" in scan
+
+
+def test_flagged_runs_match_brute_force(spark):
+    import random
+
+    from tracetick.operators import runs as R
+
+    rng = random.Random(11)
+    step = 10
+    ticks = list(range(0, 30_000, step))
+    flags = [rng.random() < 0.7 for _ in ticks]
+    # Force a run that spans several pairing blocks.
+    for i in range(500, 1800):
+        flags[i] = True
+    df = spark.createDataFrame(list(zip(ticks, flags)), "time_stamp long, f boolean")
+    old = R.RUN_BLOCK
+    R.RUN_BLOCK = 256
+    try:
+        got = sorted(tuple(r) for r in R.flagged_runs(df, F.col("f"), step).collect())
+    finally:
+        R.RUN_BLOCK = old
+    want, cur = [], None
+    for t, f in zip(ticks, flags):
+        if f and cur is None:
+            cur = t
+        if not f and cur is not None:
+            want.append((cur, t - step, (t - step - cur) // step + 1))
+            cur = None
+    if cur is not None:
+        want.append((cur, ticks[-1], (ticks[-1] - cur) // step + 1))
+    assert got == sorted(want)

@@ -37,22 +37,50 @@ def task_runs(usage: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
+# Ticks per block when pairing run starts with run ends.
+RUN_BLOCK = 4096
+
+
 def flagged_runs(series: DataFrame, flag: Column, step: int) -> DataFrame:
     """Maximal runs of consecutive ticks where ``flag`` holds.
 
-    Consecutive ticks are ``step`` apart, so ``time_stamp - rank * step`` is
-    constant along a run (gaps and islands); each run is one group.
+    A run starts at a flagged tick whose predecessor is not flagged and ends
+    at one whose successor is not; both come from anti joins on the
+    neighbouring tick. Each start is paired with the first end at or after
+    it: inside its block of ticks by a window partitioned by block, or else
+    the first end of a later block, from a table with one row per block.
+    Nothing orders the whole series in one task.
     """
+    st = int(step)
     hits = series.where(flag).select("time_stamp")
-    w = Window.orderBy("time_stamp")
-    keyed = hits.withColumn(
-        "_island", F.col("time_stamp") - F.row_number().over(w).cast("long") * F.lit(int(step))
+    starts = hits.join(
+        hits.select((F.col("time_stamp") + F.lit(st)).alias("time_stamp")), "time_stamp", "left_anti"
+    )
+    ends = hits.join(
+        hits.select((F.col("time_stamp") - F.lit(st)).alias("time_stamp")), "time_stamp", "left_anti"
+    )
+    blk = F.floor(F.col("time_stamp") / F.lit(st * RUN_BLOCK)).cast("long")
+    marks = starts.select("time_stamp", F.lit(True).alias("_start")).unionByName(
+        ends.select("time_stamp", F.lit(False).alias("_start"))
+    ).withColumn("_blk", blk)
+    ahead = Window.partitionBy("_blk").orderBy("time_stamp").rangeBetween(0, Window.unboundedFollowing)
+    paired = marks.withColumn("_end_here", F.min(F.when(~F.col("_start"), F.col("time_stamp"))).over(ahead))
+    first_end = ends.withColumn("_blk", blk).groupBy("_blk").agg(F.min("time_stamp").alias("_first_end"))
+    later = first_end.withColumn(
+        "_end_later",
+        F.min("_first_end").over(Window.orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)),
+    ).select("_blk", "_end_later")
+    runs = (
+        paired.where("_start")
+        .join(later, "_blk", "left")
+        .select(
+            F.col("time_stamp").alias("run_start"),
+            F.coalesce("_end_here", "_end_later").alias("run_end"),
+        )
+    )
+    return runs.withColumn(
+        "n_ticks", ((F.col("run_end") - F.col("run_start")) / F.lit(st)).cast("long") + F.lit(1)
     )
-    return keyed.groupBy("_island").agg(
-        F.min("time_stamp").alias("run_start"),
-        F.max("time_stamp").alias("run_end"),
-        F.count(F.lit(1)).alias("n_ticks"),
-    ).drop("_island")
 
 
 # Ticks per block of the blocked smoothing scan.
