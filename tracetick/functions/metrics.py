@@ -12,15 +12,6 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def sum_or_null(c: Column | str, name: str) -> Column:
-    """Double sum that skips NULLs and is NULL when nothing is summed.
-
-    A NaN input makes the sum NaN, which is what a plain SQL sum does.
-    """
-    x = F.col(c) if isinstance(c, str) else c
-    return F.sum(x.cast("double")).alias(name)
-
-
 def zero_if_missing(c: Column | str) -> Column:
     """0.0 for NULL or NaN, the value otherwise."""
     x = F.col(c) if isinstance(c, str) else c

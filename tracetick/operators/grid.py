@@ -211,9 +211,3 @@ def active_at(usage: DataFrame, t_us: int) -> DataFrame:
     """Records in progress at one instant: ``start_time <= t < end_time``."""
     t = F.lit(int(t_us))
     return usage.where((F.col("start_time") <= t) & (F.col("end_time") > t))
-
-
-def grid_rows(spark: SparkSession, grid: Grid | None, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """The grid with NULL-valued extra columns, for unioning empty ticks into a series."""
-    g = time_grid(spark, grid)
-    return g.select(*[F.lit(None).cast(t).alias(n) for n, t in columns], "time_stamp")

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracetick.functions.metrics import nan_to_null
+
 
 def nearest_rank_percentiles(
     values: DataFrame,
@@ -31,8 +33,7 @@ def nearest_rank_percentiles(
     no value still gets a row with ``n_values = 0`` and NULL statistics.
     """
     names = list(names) if names is not None else [f"p{p}" for p in percents]
-    v = F.col(value_col)
-    clean = values.select(*keys, F.when(~F.isnan(v), v).cast("double").alias("_v"))
+    clean = values.select(*keys, nan_to_null(value_col).cast("double").alias("_v"))
     counts = clean.where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy("_v")
     cum = counts.select(
@@ -68,8 +69,7 @@ def approx_quantiles(
     ``percentile_approx`` keeps a bounded quantile summary per group and
     merges summaries across tasks; rank error is at most ``n / accuracy``.
     """
-    v = F.col(value_col)
-    clean = F.when(~F.isnan(v), v).cast("double")
+    clean = nan_to_null(value_col).cast("double")
     return values.groupBy(*keys).agg(
         F.count(clean).alias("n_values"),
         F.percentile_approx(clean, list(probs), accuracy).alias("_q"),

@@ -8,7 +8,6 @@ never write over each other or over an input. Only when the setting is unset
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,12 +38,3 @@ def join(base: str, *parts: str) -> str:
     for p in parts:
         out = f"{out}/{p.strip('/')}"
     return out
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracetick.schema import (
     JOB_EVENTS_SCHEMA,
@@ -80,11 +79,6 @@ def read_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-INDEX_BOUNDS_SCHEMA = T.StructType(
-    [T.StructField("start_s", T.DoubleType(), True), T.StructField("end_s", T.DoubleType(), True)]
-)
-
-
 def read_part_index(spark: SparkSession, path: str) -> DataFrame:
     """Reload a saved part index of bare bounds (two doubles per line, seconds).
 
@@ -118,7 +112,6 @@ def read_part_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
-    "INDEX_BOUNDS_SCHEMA",
     "read_job_events",
     "read_machine_events",
     "read_part_index",
