@@ -313,3 +313,48 @@ def test_peak_topk_is_a_prefix(spark, data_dir, k):
     ten = analysis.peak_ticks_topk(spark, data_dir).orderBy("rank_no").collect()
     few = analysis.peak_ticks_topk(spark, data_dir, k=k).orderBy("rank_no").collect()
     assert [tuple(r) for r in few] == [tuple(r) for r in ten[:k]]
+
+
+def test_series_by_part_adds_up_to_cluster(spark, data_dir):
+    from tracetick.operators.parts import parts_at_ticks
+    from tracetick.operators.series import series_by_part
+
+    usage = read_usage(spark, data_dir)
+    grid = trace_grid(usage, 600 * S)
+    by_part = series_by_part(spark, usage, grid, parts_at_ticks(spark, usage, grid))
+    summed = by_part.groupBy("time_stamp").agg(F.sum("sum_mean_cpu_usage").alias("x"))
+    cluster = usage_series(spark, usage, grid)
+    rows = {r["time_stamp"]: r["sum_mean_cpu_usage"] for r in cluster.collect()}
+    for r in summed.collect():
+        a, b = r["x"], rows[r["time_stamp"]]
+        assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+    assert summed.count() == len(rows)
+
+
+def test_window_series_reads_only_needed_files(spark, data_dir, tmp_path):
+    import glob
+    import shutil
+
+    from tracetick.plans import series as P
+
+    usage = read_usage(spark, data_dir)
+    out = str(tmp_path / "csv")
+    (usage.repartition("part").write.partitionBy("part").option("header", "false")
+        .option("nullValue", "").csv(out))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for d in glob.glob(out + "/part=*"):
+        with open(flat / d.split("part=", 1)[1], "wb") as w:
+            for f in sorted(glob.glob(d + "/*.csv")):
+                with open(f, "rb") as r:
+                    shutil.copyfileobj(r, w)
+    index = parts.part_index_from_csv(spark, str(flat))
+    got = P.window_series_from_files(spark, str(flat), index)
+    lo, hi = 1_000_000 * S, 1_086_400 * S
+    full = usage_series(spark, usage, trace_grid(usage, 600 * S))
+    want = full.where((F.col("time_stamp") >= lo) & (F.col("time_stamp") < hi))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    needed = {r["part"] for r in index.where((F.col("start_s") < hi / S) & (F.col("end_s") >= lo / S)).collect()}
+    opened = {f.rsplit("/", 1)[1] for f in got.inputFiles()}
+    assert opened == needed
+    assert len(needed) < index.count()
