@@ -358,3 +358,22 @@ def test_window_series_reads_only_needed_files(spark, data_dir, tmp_path):
     opened = {f.rsplit("/", 1)[1] for f in got.inputFiles()}
     assert opened == needed
     assert len(needed) < index.count()
+
+
+def test_usage_csv_reader_short_long_and_malformed_rows(spark, tmp_path):
+    from tracetick.sources.usage import read_usage_csv
+
+    # Made-up usage files: a full row, a short row, a long row and a bad token.
+    good = "600000000,900000000,7,1,42," + ",".join(["0.5"] * 15)
+    short = "600000000,900000000,7"
+    long = good + ",99,100"
+    bad = "600000000,9x00,7,1,42," + ",".join(["0.25"] * 15)
+    (tmp_path / "part-00000-of-00002.csv").write_text(good + "\n" + short + "\n")
+    (tmp_path / "part-00001-of-00002.csv").write_text(long + "\n" + bad + "\n")
+    rows = {(r["part"], r["start_time"], r["end_time"], r["task_index"], r["sampled_cpu_usage"]) for r in read_usage_csv(spark, str(tmp_path)).collect()}
+    assert ("part-00000-of-00002.csv", 600000000, 900000000, 1, 0.5) in rows
+    assert ("part-00000-of-00002.csv", 600000000, 900000000, None, None) in rows
+    assert ("part-00001-of-00002.csv", 600000000, 900000000, 1, 0.5) in rows
+    assert ("part-00001-of-00002.csv", 600000000, None, 1, 0.25) in rows
+    only_first = read_usage_csv(spark, str(tmp_path), parts=["part-00000-of-00002.csv"])
+    assert {r["part"] for r in only_first.collect()} == {"part-00000-of-00002.csv"}
