@@ -377,3 +377,24 @@ def test_usage_csv_reader_short_long_and_malformed_rows(spark, tmp_path):
     assert ("part-00001-of-00002.csv", 600000000, None, 1, 0.25) in rows
     only_first = read_usage_csv(spark, str(tmp_path), parts=["part-00000-of-00002.csv"])
     assert {r["part"] for r in only_first.collect()} == {"part-00000-of-00002.csv"}
+
+
+def test_job_extract_outputs_are_ordered_per_file(spark, data_dir, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = str(tmp_path / "extract")
+    got = jobs.job_extract_export(spark, data_dir, job_id=6251930417, out=out)
+    folders = glob.glob(out + "/job_id=6251930417/part=*")
+    n_parts = read_usage(spark, data_dir).where("job_id = 6251930417").select("part").distinct().count()
+    assert len(folders) == n_parts
+    total = 0
+    for folder in folders:
+        values = []
+        for f in sorted(glob.glob(folder + "/*.parquet")):
+            values += pq.read_table(f, columns=["st"]).column("st").to_pylist()
+        total += len(values)
+        keys = [(v is not None, v if v is not None else 0.0) for v in values]
+        assert keys == sorted(keys)
+    assert total == got.count()

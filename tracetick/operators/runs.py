@@ -17,11 +17,15 @@ def task_runs(usage: DataFrame) -> DataFrame:
 
     Taken by start, a record opens a new run when it starts after the largest
     end seen so far in the task; a running maximum of the ends before it and a
-    running count of openings number the runs.
+    running count of openings number the runs. Identical intervals of a task
+    are first combined into one row with a count (map-side), so a pile of
+    repeated records costs one row in the window, not one row per copy.
     """
-    valid = usage.where(
-        F.col("task_index").isNotNull() & (F.col("start_time") < F.col("end_time"))
-    ).select("job_id", "task_index", "start_time", "end_time")
+    valid = (
+        usage.where(F.col("task_index").isNotNull() & (F.col("start_time") < F.col("end_time")))
+        .groupBy("job_id", "task_index", "start_time", "end_time")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
     w = Window.partitionBy("job_id", "task_index").orderBy("start_time", "end_time")
     reach = F.max("end_time").over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = valid.withColumn(
@@ -33,7 +37,7 @@ def task_runs(usage: DataFrame) -> DataFrame:
     return numbered.groupBy("job_id", "task_index", "_run").agg(
         F.min("start_time").alias("run_start"),
         F.max("end_time").alias("run_end"),
-        F.count(F.lit(1)).alias("n_records"),
+        F.sum("_copies").cast("long").alias("n_records"),
     ).drop("_run")
 
 

@@ -129,9 +129,10 @@ def job_tick_snapshots(
 
     The job's records generate their ticks; the write partitions by tick, so
     each active tick gets its own output (``time_stamp=<µs>``) and inactive
-    ticks get none. The rows are shuffled by tick into one partition per
-    core: a snapshot is small, and an adaptive merge of the shuffle into a
-    single task would otherwise leave one task creating every tick's folder.
+    ticks get none. The rows are range-partitioned on (tick, start) into one
+    partition per core: an adaptive merge of a small shuffle into one task
+    would otherwise leave that task creating every tick's folder, and a
+    crowded tick is split over several tasks rather than written by one.
     """
     usage = read_usage(spark, data_dir)
     grid = trace_grid(usage, seconds(step_s))
@@ -139,7 +140,11 @@ def job_tick_snapshots(
     path = join(out, str(int(job_id)))
     snaps = explode_ticks(for_job(usage, job_id), grid).select(*USAGE_COLUMNS, "time_stamp")
     writers = max(1, min(spark.sparkContext.defaultParallelism, grid.n_ticks if grid else 1))
-    snaps.repartition(writers, "time_stamp").write.partitionBy("time_stamp").parquet(path)
+    (
+        snaps.repartitionByRange(writers, "time_stamp", F.col("start_time").asc_nulls_first())
+        .write.partitionBy("time_stamp")
+        .parquet(path)
+    )
     return snaps
 
 

@@ -67,16 +67,19 @@ def write_by_job(
 ) -> None:
     """Write one folder per job with one output folder per source part.
 
-    Rows are shuffled by (job, part) so each output is written by one task,
-    and sorted within it by ``sort_col`` (NULL first). The partition columns
-    move into the folder names (``job_id=.../part=...``). The shuffle keeps
-    the session's partition count, so the outputs are written in parallel
-    rather than merged into one task when the extract is small.
+    Rows are range-partitioned on (job, part, ``sort_col``) and sorted within
+    each partition, so every output folder (``job_id=.../part=...``) holds
+    its rows ordered by ``sort_col`` (NULL first), read in file-name order.
+    Range bounds come from a sample, so a part holding a large share of the
+    rows is split over several tasks, each writing one ordered file, instead
+    of one task sorting it all. The partition count is the session's, kept
+    explicit so a small extract is still written in parallel.
     """
     writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("job_id"), F.col("part"), F.col(sort_col).asc_nulls_first()]
     out = (
-        df.repartition(writers, "job_id", "part")
-        .sortWithinPartitions("job_id", "part", F.col(sort_col).asc_nulls_first())
+        df.repartitionByRange(writers, *order)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy("job_id", "part")
     )
