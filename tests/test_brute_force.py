@@ -398,3 +398,17 @@ def test_job_extract_outputs_are_ordered_per_file(spark, data_dir, tmp_path):
         keys = [(v is not None, v if v is not None else 0.0) for v in values]
         assert keys == sorted(keys)
     assert total == got.count()
+
+
+def test_saved_index_reload_truncates_and_keeps_line_order(spark, tmp_path):
+    from tracetick.sources.usage import read_part_index
+
+    # Made-up saved index: bare bounds in seconds, one file per line order.
+    (tmp_path / "index.csv").write_text("600.9,5611.2\n-1.5,7.0\n,\n5011.0,\n")
+    got = [tuple(r) for r in read_part_index(spark, str(tmp_path / "index.csv")).orderBy("part_idx").collect()]
+    assert got == [
+        (0, 600.9, 5611.2, 600_000_000, 5_611_000_000),
+        (1, -1.5, 7.0, -1_000_000, 7_000_000),
+        (2, None, None, None, None),
+        (3, 5011.0, None, 5_011_000_000, None),
+    ]
