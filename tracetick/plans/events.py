@@ -28,7 +28,7 @@ from tracetick.operators.jobs import job_usage_seconds
 from tracetick.operators.learn import job_profiles, train_outcome_model
 from tracetick.schema import FAIL, FINISH, KILL, TERMINAL_EVENTS
 from tracetick.session import fresh_dir, join
-from tracetick.sources.sinks import list_names, path_exists
+from tracetick.sources.sinks import next_version
 from tracetick.sources.usage import read_job_events, read_machine_events, read_usage
 
 
@@ -47,19 +47,16 @@ def merge_job_states(spark: SparkSession, table: str, batch: DataFrame) -> str:
     neither does arrival order. Each merge writes a new version folder,
     older versions stay intact, and the events themselves are not stored.
     """
-    versions = sorted(
-        int(n.split("=", 1)[1]) for n in list_names(spark, table)
-        if n.startswith("v=") and path_exists(spark, join(table, n, "_SUCCESS"))
-    )
+    newest, free = next_version(spark, table)
     fresh = state_partials(batch)
-    if versions:
-        stored = spark.read.parquet(join(table, f"v={versions[-1]}"))
+    if newest is not None:
+        stored = spark.read.parquet(join(table, f"v={newest}"))
         touched = fresh.select("job_id")
         merged = combine_partials(stored.join(touched, "job_id", "left_semi").unionByName(fresh))
         state = stored.join(touched, "job_id", "left_anti").unionByName(merged)
     else:
         state = fresh
-    nxt = join(table, f"v={(versions[-1] + 1) if versions else 0}")
+    nxt = join(table, f"v={free}")
     state.write.parquet(nxt)
     return nxt
 

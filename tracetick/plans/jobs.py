@@ -24,7 +24,7 @@ from tracetick.operators.jobs import (
 )
 from tracetick.schema import METRICS, USAGE_COLUMNS, sum_name
 from tracetick.session import fresh_dir, join
-from tracetick.sources.sinks import list_names, path_exists, write_by_job
+from tracetick.sources.sinks import list_names, next_version, path_exists, write_by_job
 from tracetick.sources.usage import read_usage
 
 
@@ -207,61 +207,62 @@ def top_jobs_at_peak(spark: SparkSession, data_dir: str, step_s: int = 600, k: i
 # Incremental catalog: per-file contributions stored once per file name.
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(
-        int(n.split("=", 1)[1])
-        for n in list_names(spark, path)
-        if n.startswith("v=") and path_exists(spark, join(path, n, "_SUCCESS"))
-    )
-
-
 def merge_job_catalog(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of whole files into the catalog kept under ``table``.
 
-    Each file's (job, day, count) contribution is stored under its own name
-    (``contrib/part=<file>``) and replaced when the file is sent again, so a
-    re-sent file never adds to its earlier contribution. The catalog is then
-    upserted by ``job_id``: only the jobs the batch touches (in the new or
-    the replaced contributions) are recomputed from the stored
-    contributions, and the other rows carry over. Each merge writes a new
+    Each merge ``n`` stores its files' (job, day, count) contributions under
+    ``contrib/m=<n>``; a file's contribution is the one from the newest merge
+    that holds it, so a re-sent file replaces its earlier contribution and
+    nothing is written over. The catalog is then upserted by ``job_id``:
+    only the jobs the batch touches (in the new or the replaced
+    contributions) are recomputed, and the other rows carry over into a new
     catalog version (``catalog/v=<n>``).
     """
     from tracetick.functions.time import trace_day
 
     contrib_path = join(table, "contrib")
-    contrib = batch.groupBy("part", "job_id", trace_day("start_time").alias("trace_day")).agg(
+    newest_m, m = next_version(spark, contrib_path, "m=")
+    older = _current_contributions(spark, contrib_path) if newest_m is not None else None
+    incoming = batch.groupBy("part", "job_id", trace_day("start_time").alias("trace_day")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
-    contrib.write.mode("overwrite").parquet(join(table, "_incoming"))
-    incoming = spark.read.parquet(join(table, "_incoming"))
-    files = incoming.select("part").distinct()
-    touched = incoming.select("job_id")
-    if path_exists(spark, contrib_path):
-        replaced = spark.read.parquet(contrib_path).join(files, "part", "left_semi")
+    incoming.write.parquet(join(contrib_path, f"m={m}"))
+    stored_new = spark.read.parquet(join(contrib_path, f"m={m}"))
+    touched = stored_new.select("job_id")
+    if older is not None:
+        replaced = older.join(stored_new.select("part").distinct(), "part", "left_semi")
         touched = touched.unionByName(replaced.select("job_id"))
-    # Stored before the contributions it was read from are replaced.
-    touched.distinct().write.mode("overwrite").parquet(join(table, "_touched"))
-    touched = spark.read.parquet(join(table, "_touched"))
-    (
-        incoming.repartition("part")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part")
-        .parquet(contrib_path)
-    )
-    stored = spark.read.parquet(contrib_path)
-    fresh = catalog_from_day_counts(stored.join(touched, "job_id", "left_semi"))
-    versions = _committed_versions(spark, join(table, "catalog"))
-    if versions:
-        old = spark.read.parquet(join(table, "catalog", f"v={versions[-1]}"))
+    touched = touched.distinct()
+    current = _current_contributions(spark, contrib_path)
+    fresh = catalog_from_day_counts(current.join(touched, "job_id", "left_semi"))
+    newest_v, v = next_version(spark, join(table, "catalog"))
+    if newest_v is not None:
+        old = spark.read.parquet(join(table, "catalog", f"v={newest_v}"))
         catalog = old.join(touched, "job_id", "left_anti").unionByName(fresh)
     else:
         catalog = fresh
-    nxt = join(table, "catalog", f"v={(versions[-1] + 1) if versions else 0}")
+    nxt = join(table, "catalog", f"v={v}")
     catalog.write.parquet(nxt)
     return spark.read.parquet(nxt)
 
 
+def _current_contributions(spark: SparkSession, contrib_path: str) -> DataFrame:
+    """Each file's contribution from the newest committed merge that holds it."""
+    merges = [
+        n for n in list_names(spark, contrib_path)
+        if n.startswith("m=") and path_exists(spark, join(contrib_path, n, "_SUCCESS"))
+    ]
+    parts = [
+        spark.read.parquet(join(contrib_path, n)).withColumn("_m", F.lit(int(n[2:])))
+        for n in merges
+    ]
+    allc = parts[0]
+    for p in parts[1:]:
+        allc = allc.unionByName(p)
+    newest = allc.groupBy("part").agg(F.max("_m").alias("_m"))
+    return allc.join(newest, ["part", "_m"], "left_semi").drop("_m")
+
+
 def job_catalog_merge(
     spark: SparkSession,
     data_dir: str,

@@ -19,7 +19,7 @@ from tracetick.operators.parts import (
     part_overlaps,
 )
 from tracetick.session import fresh_dir, join
-from tracetick.sources.sinks import list_names, path_exists, write_csv, write_index_bounds
+from tracetick.sources.sinks import next_version, write_csv, write_index_bounds
 from tracetick.sources.usage import read_part_index, read_usage, read_usage_csv
 
 INDEX_SCHEMA = T.StructType(
@@ -137,18 +137,15 @@ def merge_part_index(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 def upsert_part_index(spark: SparkSession, table: str, batch: DataFrame) -> str:
     """Merge one batch into the versioned index table under ``table``.
 
-    Every merge writes a new version folder (``v=<n>``) and leaves the older
-    ones untouched, so a failed merge never damages the stored index and a
-    reader always finds a whole version.
+    Every merge writes a new version folder (``v=<n>``, past any existing
+    one) and leaves the older ones untouched, so a failed merge never damages
+    the stored index and a reader always finds a whole version.
     """
-    versions = sorted(
-        int(n.split("=", 1)[1]) for n in list_names(spark, table) if n.startswith("v=")
-        and path_exists(spark, join(table, n, "_SUCCESS"))
-    )
-    stored = spark.read.parquet(join(table, f"v={versions[-1]}")) if versions else None
+    newest, free = next_version(spark, table)
+    stored = spark.read.parquet(join(table, f"v={newest}")) if newest is not None else None
     merged = merge_part_index(stored, batch)
-    nxt = join(table, f"v={(versions[-1] + 1) if versions else 0}")
-    merged.write.mode("overwrite").parquet(nxt)
+    nxt = join(table, f"v={free}")
+    merged.write.parquet(nxt)
     return nxt
 
 

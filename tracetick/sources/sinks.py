@@ -127,16 +127,33 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or manifest file, replacing it atomically."""
+def write_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small manifest file atomically; an existing file is left as it is.
+
+    The text goes to a uniquely named file that is renamed into place, so a
+    reader sees the whole file or none. Returns False when ``path`` exists.
+    """
     fs, hpath, jvm = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    stream = fs.create(tmp, True)
+    stream = fs.create(tmp, False)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    return bool(fs.rename(tmp, hpath))
+
+
+def next_version(spark: SparkSession, base: str, prefix: str = "v=") -> tuple[int | None, int]:
+    """(newest committed version, next free version number) under ``base``.
+
+    Versions are folders ``<prefix><n>``; a folder without ``_SUCCESS`` is an
+    attempt that did not finish. The next number is past every existing
+    folder, finished or not, so nothing is ever written over.
+    """
+    names = [n for n in list_names(spark, base) if n.startswith(prefix)]
+    nums = sorted(int(n[len(prefix):]) for n in names)
+    committed = [k for k in nums if path_exists(spark, f"{base.rstrip('/')}/{prefix}{k}/_SUCCESS")]
+    return (committed[-1] if committed else None), ((nums[-1] + 1) if nums else 0)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

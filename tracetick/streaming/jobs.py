@@ -9,12 +9,13 @@ job, so it grows with the grid or the catalog, not with the records.
 
 Aggregates leave the stream in update mode through ``VersionedTable``, which
 logs each micro-batch's changed keys under the batch id; a batch replayed
-after a failure rewrites its own entry, so the table is exactly-once, and
-reading takes each key's newest value.
+after a failure adds another attempt of the same rows and readers use one,
+so the table is exactly-once, and reading takes each key's newest value.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from tracetick.schema import (
     sum_name,
 )
 from tracetick.session import join
-from tracetick.sources.sinks import _fs, list_names, path_exists
+from tracetick.sources.sinks import list_names, path_exists
 
 # Ticks of the streaming grid: origin + k * step, fixed before data arrives.
 STREAM_ORIGIN_US = 900_000_000
@@ -48,12 +49,15 @@ class VersionedTable:
 
     ``merge`` is a ``foreachBatch`` function. In update mode a batch holds the
     new values of the keys it changed, and ``merge`` writes just those rows,
-    tagged with the batch id, to ``updates/batch=<id>``. A batch replayed
-    after a failure overwrites its own folder, so the log is exactly-once,
-    and a batch costs its changed keys rather than the whole table.
+    tagged with the batch id, to a new attempt folder
+    ``updates/batch=<id>/attempt=<uuid>``. A batch replayed after a failure
+    writes another attempt with the same rows; readers take one committed
+    attempt per batch, so the log is exactly-once and nothing is written
+    over. A batch costs its changed keys rather than the whole table.
     ``read`` takes each key's row from its newest batch, a distributed
     ``max_by`` per key (NULL keys compare equal). ``compact`` folds the log
-    into one snapshot so reads stay short.
+    into a snapshot so reads stay short; older folders are left in place for
+    the table's retention policy to expire.
     """
 
     def __init__(self, path: str, keys: Sequence[str]):
@@ -63,25 +67,33 @@ class VersionedTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite")
-            .parquet(join(self.path, "updates", f"batch={int(batch_id):012d}"))
+            .write.parquet(
+                join(self.path, "updates", f"batch={int(batch_id):012d}", f"attempt={uuid.uuid4().hex}")
+            )
         )
 
-    def _committed(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    def _committed(self, spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+        """Committed entries under ``folder``: number -> one committed attempt's path."""
         base = join(self.path, folder)
-        return sorted(
-            int(n.split("=", 1)[1])
-            for n in list_names(spark, base)
-            if n.startswith(prefix) and path_exists(spark, join(base, n, "_SUCCESS"))
-        )
+        out = {}
+        for n in sorted(list_names(spark, base)):
+            if not n.startswith(prefix):
+                continue
+            attempts = sorted(
+                a for a in list_names(spark, join(base, n))
+                if a.startswith("attempt=") and path_exists(spark, join(base, n, a, "_SUCCESS"))
+            )
+            if attempts:
+                out[int(n.split("=", 1)[1])] = join(base, n, attempts[0])
+        return out
 
     def _log(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
         """The newest snapshot and the batches after it; also the newest batch id."""
         snaps = self._committed(spark, "snapshot", "upto=")
-        upto = snaps[-1] if snaps else -1
-        parts = [spark.read.parquet(join(self.path, "snapshot", f"upto={upto:012d}"))] if snaps else []
-        batches = [b for b in self._committed(spark, "updates", "batch=") if b > upto]
-        parts += [spark.read.parquet(join(self.path, "updates", f"batch={b:012d}")) for b in batches]
+        upto = max(snaps) if snaps else -1
+        parts = [spark.read.parquet(snaps[upto])] if snaps else []
+        batches = {b: p for b, p in self._committed(spark, "updates", "batch=").items() if b > upto}
+        parts += [spark.read.parquet(p) for _, p in sorted(batches.items())]
         if not parts:
             return None, upto
         out = parts[0]
@@ -106,27 +118,17 @@ class VersionedTable:
         return self._latest(log, keep_batch=False)
 
     def compact(self, spark: SparkSession) -> None:
-        """Fold the log into a snapshot, then drop what the snapshot covers.
+        """Fold the log into a snapshot named by the newest batch it covers.
 
-        The snapshot is written under the newest batch id it includes and
-        counts only once committed, so a stop at any point leaves either the
-        old snapshot and log or the new snapshot in force. Run it while no
-        stream writes to the table.
+        The snapshot counts only once committed, so a stop at any point leaves
+        the previous snapshot and the log in force. Run it while no stream
+        writes to the table.
         """
         log, upto = self._log(spark)
-        if log is None or upto < 0:
+        if log is None or upto < 0 or upto in self._committed(spark, "snapshot", "upto="):
             return
-        target = join(self.path, "snapshot", f"upto={upto:012d}")
-        if not path_exists(spark, join(target, "_SUCCESS")):
-            self._latest(log, keep_batch=True).write.mode("overwrite").parquet(target)
-        fs, _, jvm = _fs(spark, self.path)
-        Path = jvm.org.apache.hadoop.fs.Path
-        for s in self._committed(spark, "snapshot", "upto="):
-            if s < upto:
-                fs.delete(Path(join(self.path, "snapshot", f"upto={s:012d}")), True)
-        for b in self._committed(spark, "updates", "batch="):
-            if b <= upto:
-                fs.delete(Path(join(self.path, "updates", f"batch={b:012d}")), True)
+        target = join(self.path, "snapshot", f"upto={upto:012d}", f"attempt={uuid.uuid4().hex}")
+        self._latest(log, keep_batch=True).write.parquet(target)
 
 
 def read_usage_stream(spark: SparkSession, source: str, files_per_batch: int = 8) -> DataFrame:
