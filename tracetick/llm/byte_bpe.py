@@ -38,7 +38,7 @@ _SPLIT_LATIN = re.compile(
     .replace("{W}", "\t-\r \x85\xa0")
 ).findall
 #: Remembered pieces and arcs; beyond these numbers the memory starts anew.
-MAX_PIECES = 200_000
+MAX_PIECES = 350_000
 MAX_ARCS = 300_000
 
 
@@ -60,16 +60,29 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._open = {t[:n] for t in ranks for n in range(1, len(t))}
-        self._halves: dict[bytes, tuple[bytes, bytes]] = {}
-        self._legal_pairs: dict[tuple[bytes, bytes], bool] = {}
+        self._tokens = {i: t for t, i in ranks.items()}
+        # A trie of the tokens: children by node and byte, the token that ends at a node.
+        self._child: dict[int, int] = {}
+        self._ends, self._inner = [-1], [True]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                self._inner[node] = True
+                after = self._child.setdefault(node << 8 | byte, len(self._ends))
+                if after == len(self._ends):
+                    self._ends.append(-1)
+                    self._inner.append(False)
+                node = after
+            self._ends[node] = rank
+        self._halves: dict[int, tuple[int, int]] = {}
         self._reset()
 
     def _reset(self) -> None:
-        # A state lists the open places: the bytes read since, and the tokens
-        # up to there, led by one that has already left.
-        start = ((b"", (b"",)),)
+        # A state lists the open places: the trie node reached from there, and
+        # the tokens up to there, led by one that has already left (-1: none).
+        start = ((0, (-1,)),)
         self._numbers, self._states, self._arcs = {start: 0}, [start], {}
+        self._legal_pairs: dict[int, bool] = {}
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self._arcs) > MAX_ARCS:
@@ -81,25 +94,27 @@ class MergeTransducer:
             if arc[1]:
                 out += arc[1]
         out += self._states[state][-1][1][1:]
-        return [self._ranks[t] for t in out]
+        return out
 
-    def _arc(self, state: int, byte: int) -> tuple[int, tuple[bytes, ...]]:
-        ranks, still_open, char = self._ranks, self._open, bytes((byte,))
+    def _arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        child, ends, inner = self._child, self._ends, self._inner
         places, here = [], None
-        for read, path in self._states[state]:
-            read += char
-            if here is None and read in ranks and self._legal(path[-1], read):
-                here = (*path, read)
-            if read in still_open:
-                places.append((read, path))
+        for node, path in self._states[state]:
+            node = child.get(node << 8 | byte)
+            if node is None:
+                continue
+            if here is None and (token := ends[node]) >= 0 and self._legal(path[-1], token):
+                here = (*path, token)
+            if inner[node]:
+                places.append((node, path))
         agreed = len(here)
         for _, path in places:
             agreed = min(agreed, len(path))
             while path[:agreed] != here[:agreed]:
                 agreed -= 1
         if agreed > 1:
-            places = [(read, path[agreed - 1 :]) for read, path in places]
-        places.append((b"", here[agreed - 1 :]))
+            places = [(node, path[agreed - 1 :]) for node, path in places]
+        places.append((0, here[agreed - 1 :]))
         after = tuple(places)
         number = self._numbers.setdefault(after, len(self._states))
         if number == len(self._states):
@@ -107,42 +122,41 @@ class MergeTransducer:
         self._arcs[state << 8 | byte] = arc = (number, here[1:agreed])
         return arc
 
-    def _legal(self, left: bytes, right: bytes) -> bool:
+    def _legal(self, left: int, right: int) -> bool:
         """Whether the two tokens, encoded together, stay as they are.
 
         Merges happen in the order of their ranks. The border falls if the
         parts that touch it can merge before either grows into a larger part.
         """
-        if not left:
+        if left < 0:
             return True
-        legal = self._legal_pairs.get((left, right))
+        legal = self._legal_pairs.get(left << 32 | right)
         if legal is None:
-            legal, ranks, never = True, self._ranks, len(self._ranks)
-            x, x_grows = left, never
-            y, y_grows = right, never
+            ranks, tokens, never = self._ranks, self._tokens, len(self._ranks)
+            x, x_grows, y, y_grows = left, never, right, never
             while True:
-                merges = ranks.get(x + y, never)
-                if merges < x_grows and merges <= y_grows and merges < never:
-                    legal = False
-                    break
-                if len(x) == 1 and len(y) == 1:
+                merges = ranks.get(tokens[x] + tokens[y], never)
+                legal = merges == never or merges >= x_grows or merges > y_grows
+                one_x, one_y = len(tokens[x]) == 1, len(tokens[y]) == 1
+                if not legal or one_x and one_y:
                     break
                 # Go back in time: undo the later of the two parts' last merges.
-                if len(y) == 1 or len(x) > 1 and ranks[x] >= ranks[y]:
-                    x, x_grows = self._split(x)[1], ranks[x]
+                if one_y or not one_x and x >= y:
+                    x, x_grows = self._split(x)[1], x
                 else:
-                    y, y_grows = self._split(y)[0], ranks[y]
-            self._legal_pairs[left, right] = legal
+                    y, y_grows = self._split(y)[0], y
+            self._legal_pairs[left << 32 | right] = legal
         return legal
 
-    def _split(self, token: bytes) -> tuple[bytes, bytes]:
+    def _split(self, token: int) -> tuple[int, int]:
         """The two parts whose merge makes the token."""
         if token not in self._halves:
-            parts, ranks = [token[i : i + 1] for i in range(len(token))], self._ranks
+            whole, ranks = self._tokens[token], self._ranks
+            parts = [whole[i : i + 1] for i in range(len(whole))]
             while len(parts) > 2:
                 _, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._halves[token] = (parts[0], parts[1])
+            self._halves[token] = (ranks[parts[0]], ranks[parts[1]])
         return self._halves[token]
 
 
