@@ -1,57 +1,21 @@
-"""Connected components of the job-machine graph, by iterated min-label joins.
-
-Nodes are jobs and machines; an edge links a job to each machine one of its
-records ran on. Every job starts labelled with its own id; each round,
-machines take the smallest label of their jobs and jobs the smallest label of
-their machines. Labels only shrink, and the loop stops when a round changes
-nothing, after at most the graph's diameter rounds. Each round is two
-aggregates over the (job, machine) edge list, which is distinct pairs, far
-smaller than the records. Lineage is cut every round with a reliable
-checkpoint in the session's checkpoint folder, so a lost executor never
-replays earlier rounds.
-"""
+"""Connected components of the graph that links jobs to the machines they ran on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def job_machine_edges(usage: DataFrame) -> DataFrame:
-    return (
-        usage.where(F.col("machine_id").isNotNull())
-        .select("job_id", "machine_id")
-        .distinct()
-    )
+from tracetick.operators.components import connected_components
 
 
-def job_components(usage: DataFrame, max_rounds: int = 100) -> DataFrame:
+def job_components(usage: DataFrame) -> DataFrame:
     """``job_id, component``: the smallest job id in each job's component.
 
-    Jobs whose records all lack a machine are alone in their component.
+    Each job is linked to the smallest job on each of its machines, which joins
+    the same jobs as the machines do, with one pair per job and machine. Jobs
+    whose records all lack a machine are alone in their component.
     """
-    from tracetick.session import checkpoint_root
-
-    checkpoint_root(usage.sparkSession)
-    edges = job_machine_edges(usage).checkpoint()
-    labels = usage.select("job_id").distinct().select("job_id", F.col("job_id").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        machine_label = (
-            edges.join(labels, "job_id").groupBy("machine_id").agg(F.min("label").alias("mlabel"))
-        )
-        proposed = (
-            edges.join(machine_label, "machine_id").groupBy("job_id").agg(F.min("mlabel").alias("nlabel"))
-        )
-        nxt = (
-            labels.join(proposed, "job_id", "left")
-            .select("job_id", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                    (F.coalesce("nlabel", "label") < F.col("label")).alias("_changed"))
-        )
-        # A reliable checkpoint per round: the label table is one row per job,
-        # and the next round starts from stored labels, not from the lineage.
-        nxt = nxt.checkpoint()
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.select("job_id", "label")
-        if changed == 0:
-            break
-    return labels.select("job_id", F.col("label").alias("component"))
+    ran_on = usage.select("job_id", "machine_id").distinct()
+    first = ran_on.where(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(F.min("job_id").alias("first"))
+    links = ran_on.join(first, "machine_id", "left").select("job_id", F.coalesce("first", "job_id"))
+    return connected_components(links).toDF("job_id", "component")

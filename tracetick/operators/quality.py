@@ -93,9 +93,9 @@ def duration_histogram(usage: DataFrame) -> DataFrame:
 
 # Accepted field forms: times are integers that may end in ".0"; ids are
 # integers; metrics are decimal numbers with an optional exponent.
-TIME_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
-ID_PATTERN = r"^[+-]?[0-9]+$"
-METRIC_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+TIME_PATTERN = r"^[+-]?[0-9]+(\.0)?\z"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
+METRIC_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 QUARANTINE_REASONS = ["blank", "header", "field_count", "bad_value"]
 
@@ -110,7 +110,7 @@ def _pattern(name: str) -> str:
 
 def _typed(token: Column, name: str, dtype: str) -> Column:
     if name in ("start_time", "end_time"):
-        token = F.regexp_replace(token, r"\.0$", "")
+        token = F.regexp_replace(token, r"\.0\z", "")
     return token.try_cast(dtype)
 
 
@@ -128,7 +128,7 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
     inlined into every output column.
     """
     keep = list(lines.columns)
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     staged = lines.select(*keep, text.alias("_text")).select(
         *keep,
         "_text",

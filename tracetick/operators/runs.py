@@ -69,7 +69,8 @@ def flagged_runs(series: DataFrame, flag: Column, step: int) -> DataFrame:
     ).withColumn("_blk", blk)
     ahead = Window.partitionBy("_blk").orderBy("time_stamp").rangeBetween(0, Window.unboundedFollowing)
     paired = marks.withColumn("_end_here", F.min(F.when(~F.col("_start"), F.col("time_stamp"))).over(ahead))
-    first_end = ends.withColumn("_blk", blk).groupBy("_blk").agg(F.min("time_stamp").alias("_first_end"))
+    # Blocks that hold only starts are listed too, so that their runs find a later end.
+    first_end = marks.groupBy("_blk").agg(F.min(F.when(~F.col("_start"), F.col("time_stamp"))).alias("_first_end"))
     later = first_end.withColumn(
         "_end_later",
         F.min("_first_end").over(Window.orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)),

@@ -14,6 +14,7 @@ carries about one row per tick per task whatever the number of records.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,3 +155,8 @@ def activity_series(spark: SparkSession, usage: DataFrame, grid: Grid | None) ->
             F.countDistinct("machine_id").alias("n_machines"),
         )
     )
+
+
+def append_series(first: DataFrame, *more: DataFrame) -> DataFrame:
+    """All rows of separately computed series of the same columns, repeated ones included."""
+    return reduce(DataFrame.unionByName, more, first)

@@ -24,16 +24,18 @@ def nearest_rank_percentiles(
     value_col: str,
     percents: Sequence[int],
     names: Sequence[str] | None = None,
+    skip_nan: bool = True,
 ) -> DataFrame:
     """Per group: count, nearest-rank percentiles and maximum of ``value_col``.
 
     The p-th percentile is the smallest value ``v`` with at least p% of the
     group's values ``<= v``, decided in integer arithmetic
-    (``100 * cum >= p * n``). NULL and NaN values are skipped; a group with
+    (``100 * cum >= p * n``). NULL values are skipped, and NaN too unless
+    ``skip_nan`` is false, when it counts as the largest value; a group with
     no value still gets a row with ``n_values = 0`` and NULL statistics.
     """
     names = list(names) if names is not None else [f"p{p}" for p in percents]
-    clean = values.select(*keys, nan_to_null(value_col).cast("double").alias("_v"))
+    clean = values.select(*keys, (nan_to_null(value_col) if skip_nan else F.col(value_col)).cast("double").alias("_v"))
     counts = clean.where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy("_v")
     cum = counts.select(

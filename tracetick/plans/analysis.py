@@ -46,7 +46,9 @@ def series_percentiles(spark: SparkSession, data_dir: str, step_s: int = 600) ->
             )
         ).alias("s"),
     ).select("s.metric", "s.x")
-    stats = nearest_rank_percentiles(long, ["metric"], "x", [50, 95, 99])
+    # Both metrics have a row even if there is no tick.
+    long = long.unionByName(spark.createDataFrame([("cpu", None), ("memory", None)], "metric string, x double"))
+    stats = nearest_rank_percentiles(long, ["metric"], "x", [50, 95, 99], skip_nan=False)
     return stats.select(
         "metric", F.col("n_values").alias("n_ticks"), "p50", "p95", "p99", "max_value"
     )

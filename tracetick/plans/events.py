@@ -23,7 +23,7 @@ from tracetick.operators.events import (
     states_from_partials,
 )
 from tracetick.operators.graph import job_components
-from tracetick.operators.grid import explode_ticks, seconds, trace_grid
+from tracetick.operators.grid import Grid, explode_ticks, seconds, trace_grid
 from tracetick.operators.jobs import job_usage_seconds
 from tracetick.operators.learn import job_profiles, train_outcome_model
 from tracetick.schema import FAIL, FINISH, KILL, TERMINAL_EVENTS
@@ -118,9 +118,7 @@ def scheduling_class_series(spark: SparkSession, data_dir: str, step_s: int = 60
     attached (one row per job), and the rows are summed per (tick, class).
     """
     usage = read_usage(spark, data_dir)
-    grid = trace_grid(usage, seconds(step_s))
-    if grid is None:
-        return spark.createDataFrame([], "time_stamp long, scheduling_class int")
+    grid = trace_grid(usage, seconds(step_s)) or Grid(0, 0, seconds(step_s))
     per_job_tick = (
         explode_ticks(usage.select("start_time", "end_time", "job_id", "mean_cpu_usage", "canonical_memory_usage"), grid)
         .groupBy("job_id", "time_stamp")
@@ -170,9 +168,7 @@ def machine_utilization_series(spark: SparkSession, data_dir: str, step_s: int =
     join on (machine, tick) with no range condition.
     """
     usage = read_usage(spark, data_dir).where(F.col("machine_id").isNotNull())
-    grid = trace_grid(read_usage(spark, data_dir), seconds(step_s))
-    if grid is None:
-        return spark.createDataFrame([], "time_stamp long, machine_id long")
+    grid = trace_grid(read_usage(spark, data_dir), seconds(step_s)) or Grid(0, 0, seconds(step_s))
     per_tick = (
         explode_ticks(usage.select("start_time", "end_time", "machine_id", "mean_cpu_usage"), grid)
         .groupBy("machine_id", "time_stamp")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracetick.functions.metrics import zero_if_missing
 from tracetick.functions.time import to_seconds
-from tracetick.operators.grid import active_at, explode_ticks, seconds, trace_grid
+from tracetick.operators.grid import Grid, active_at, explode_ticks, seconds, trace_grid
 from tracetick.operators.jobs import (
     catalog_from_day_counts,
     distinct_jobs,
@@ -83,11 +83,8 @@ def job_snapshot_rollup(
     (tick) rows and one aggregate by (tick, job) rolls up every snapshot.
     """
     usage = read_usage(spark, data_dir)
-    grid = trace_grid(usage, seconds(step_s))
+    grid = trace_grid(usage, seconds(step_s)) or Grid(0, 0, seconds(step_s))
     cols = ["job_id", "n_task_index", "n_machine_id", *[sum_name(m) for m in METRICS], "time_stamp"]
-    if grid is None:
-        rolled = spark.createDataFrame([], "job_id long").limit(0)
-        return rolled
     rolled = job_rollup_series(usage, grid).select(
         "job_id",
         "n_task_index",
@@ -135,11 +132,11 @@ def job_tick_snapshots(
     crowded tick is split over several tasks rather than written by one.
     """
     usage = read_usage(spark, data_dir)
-    grid = trace_grid(usage, seconds(step_s))
+    grid = trace_grid(usage, seconds(step_s)) or Grid(0, 0, seconds(step_s))
     out = out or fresh_dir(spark, "job_tick_snapshots")
     path = join(out, str(int(job_id)))
     snaps = explode_ticks(for_job(usage, job_id), grid).select(*USAGE_COLUMNS, "time_stamp")
-    writers = max(1, min(spark.sparkContext.defaultParallelism, grid.n_ticks if grid else 1))
+    writers = max(1, min(spark.sparkContext.defaultParallelism, grid.n_ticks))
     (
         snaps.repartitionByRange(writers, "time_stamp", F.col("start_time").asc_nulls_first())
         .write.partitionBy("time_stamp")
@@ -161,7 +158,7 @@ def job_cpu_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_peak_usage(spark: SparkSession, data_dir: str, step_s: int = 600) -> DataFrame:
     """Per job: peak per-tick CPU, the first tick reaching it, and active ticks."""
     usage = read_usage(spark, data_dir)
-    grid = trace_grid(usage, seconds(step_s))
+    grid = trace_grid(usage, seconds(step_s)) or Grid(0, 0, seconds(step_s))
     return job_peak(usage, grid)
 
 
@@ -210,57 +207,51 @@ def top_jobs_at_peak(spark: SparkSession, data_dir: str, step_s: int = 600, k: i
 def merge_job_catalog(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of whole files into the catalog kept under ``table``.
 
-    Each merge ``n`` stores its files' (job, day, count) contributions under
-    ``contrib/m=<n>``; a file's contribution is the one from the newest merge
+    Each merge ``m`` stores its files' (job, day, count) contributions under
+    ``contrib/m=<m>``; a file's contribution is the one from the newest merge
     that holds it, so a re-sent file replaces its earlier contribution and
-    nothing is written over. The catalog is then upserted by ``job_id``:
-    only the jobs the batch touches (in the new or the replaced
-    contributions) are recomputed, and the other rows carry over into a new
-    catalog version (``catalog/v=<n>``).
+    nothing is written over. The catalog version ``catalog/v=<m>`` covers all
+    merges up to ``m``. Only the jobs that later merges touch (in their new or
+    the replaced contributions) are recomputed. A merge that was stopped before
+    its catalog was written is therefore made up for by the next one.
     """
     from tracetick.functions.time import trace_day
 
-    contrib_path = join(table, "contrib")
-    newest_m, m = next_version(spark, contrib_path, "m=")
-    older = _current_contributions(spark, contrib_path) if newest_m is not None else None
+    contrib_path, catalog_path = join(table, "contrib"), join(table, "catalog")
+    covered, _ = next_version(spark, catalog_path)
+    _, m = next_version(spark, contrib_path, "m=")
     incoming = batch.groupBy("part", "job_id", trace_day("start_time").alias("trace_day")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
     incoming.write.parquet(join(contrib_path, f"m={m}"))
-    stored_new = spark.read.parquet(join(contrib_path, f"m={m}"))
-    touched = stored_new.select("job_id")
-    if older is not None:
-        replaced = older.join(stored_new.select("part").distinct(), "part", "left_semi")
-        touched = touched.unionByName(replaced.select("job_id"))
-    touched = touched.distinct()
-    current = _current_contributions(spark, contrib_path)
-    fresh = catalog_from_day_counts(current.join(touched, "job_id", "left_semi"))
-    newest_v, v = next_version(spark, join(table, "catalog"))
-    if newest_v is not None:
-        old = spark.read.parquet(join(table, "catalog", f"v={newest_v}"))
-        catalog = old.join(touched, "job_id", "left_anti").unionByName(fresh)
-    else:
-        catalog = fresh
-    nxt = join(table, "catalog", f"v={v}")
-    catalog.write.parquet(nxt)
-    return spark.read.parquet(nxt)
-
-
-def _current_contributions(spark: SparkSession, contrib_path: str) -> DataFrame:
-    """Each file's contribution from the newest committed merge that holds it."""
-    merges = [
-        n for n in list_names(spark, contrib_path)
-        if n.startswith("m=") and path_exists(spark, join(contrib_path, n, "_SUCCESS"))
-    ]
-    parts = [
-        spark.read.parquet(join(contrib_path, n)).withColumn("_m", F.lit(int(n[2:])))
-        for n in merges
-    ]
-    allc = parts[0]
-    for p in parts[1:]:
-        allc = allc.unionByName(p)
-    newest = allc.groupBy("part").agg(F.max("_m").alias("_m"))
-    return allc.join(newest, ["part", "_m"], "left_semi").drop("_m")
+    merges = _merges(spark, contrib_path)
+    newest = _newest_by_part(merges)
+    touched = None
+    if covered is not None:
+        later = merges.where(F.col("m") > covered)
+        replaced = _newest_by_part(merges.where(F.col("m") <= covered)).join(later.select("part").distinct(), "part", "left_semi")
+        touched = later.select("job_id").unionByName(replaced.select("job_id")).distinct()
+        newest = newest.join(touched, "job_id", "left_semi")
+    catalog = catalog_from_day_counts(newest)
+    if touched is not None:
+        old = spark.read.parquet(join(catalog_path, f"v={covered}"))
+        catalog = old.join(touched, "job_id", "left_anti").unionByName(catalog)
+    path = join(catalog_path, f"v={m}")
+    catalog.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _merges(spark: SparkSession, contrib_path: str) -> DataFrame:
+    """The contributions of all finished merges, with their number ``m``."""
+    names = [n for n in list_names(spark, contrib_path) if n.startswith("m=")]
+    paths = [join(contrib_path, n) for n in names if path_exists(spark, join(contrib_path, n, "_SUCCESS"))]
+    return spark.read.option("basePath", contrib_path).parquet(*paths)
+
+
+def _newest_by_part(merges: DataFrame) -> DataFrame:
+    """Each file's contribution from the newest merge that holds it."""
+    newest = merges.groupBy("part").agg(F.max("m").alias("m"))
+    return merges.join(newest, ["part", "m"], "left_semi").drop("m")
 
 
 def job_catalog_merge(

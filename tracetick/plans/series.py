@@ -141,9 +141,7 @@ def union_series_runs(
     into labelled rows, so every tick appears once per scope.
     """
     usage = read_usage(spark, data_dir)
-    grid = _grid(usage, step_s)
-    if grid is None:
-        return spark.createDataFrame([], "scope string").limit(0)
+    grid = _grid(usage, step_s) or Grid(0, 0, seconds(step_s))
     is_job = F.col("job_id") == F.lit(int(job_id))
     ticks = explode_ticks(usage.select("start_time", "end_time", "job_id", *SERIES_METRICS), grid)
     empty = time_grid(spark, grid).select(
@@ -177,9 +175,7 @@ def multi_step_series(
     each grid are unioned in.
     """
     usage = read_usage(spark, data_dir).select("start_time", "end_time", *SERIES_METRICS)
-    base = _grid(usage, steps_s[0])
-    if base is None:
-        return spark.createDataFrame([], "step_s long").limit(0)
+    base = _grid(usage, steps_s[0]) or Grid(0, 0, seconds(steps_s[0]))
     steps = [seconds(s) for s in steps_s]
     ticks = explode_ticks_multi(usage, base.lo, base.hi, steps).select("step", *SERIES_METRICS, "time_stamp")
     empties = None
@@ -348,13 +344,14 @@ def resumable_usage_series(
     usage: DataFrame,
     step: int,
     work_dir: str,
-    ticks_per_chunk: int = 1024,
+    ticks_per_chunk: int | None = None,
     stop_after_chunks: int | None = None,
 ) -> DataFrame:
     """The cluster series, computed in tick chunks that survive stops and restarts.
 
-    Progress lives in ``work_dir``: a manifest fixing the grid (written once,
-    so a restart uses the same ticks), one published folder per finished
+    Progress lives in ``work_dir``: a manifest fixing the grid and its chunks
+    (written once, so a restart uses the same; by default at most 16 chunks,
+    however many ticks there are), one published folder per finished
     chunk of ticks, and the final series. Each chunk reads only records that
     can reach its ticks (the time predicate goes to the scan) and is
     published all-or-nothing, so a stop at any moment loses at most the chunk
@@ -373,7 +370,10 @@ def resumable_usage_series(
     text = read_text_file(spark, manifest_path)
     if text is None:
         grid = trace_grid(usage, step)
-        manifest = {"lo": grid.lo, "hi": grid.hi, "step": step} if grid else {"empty": True}
+        manifest = {"empty": True}
+        if grid:
+            size = ticks_per_chunk or max(1024, -(-grid.n_ticks // 16))
+            manifest = {"lo": grid.lo, "hi": grid.hi, "step": step, "ticks_per_chunk": size}
         write_text_file(spark, manifest_path, json.dumps(manifest))
     else:
         manifest = json.loads(text)
@@ -381,11 +381,10 @@ def resumable_usage_series(
         publish(spark, spark.createDataFrame([], SERIES_SCHEMA), final)
         return spark.read.parquet(final)
     grid = Grid(manifest["lo"], manifest["hi"], manifest["step"])
-    span = ticks_per_chunk * grid.step
-    n_chunks = -(-grid.n_ticks // ticks_per_chunk)
+    span = manifest["ticks_per_chunk"] * grid.step
+    paths = [join(work_dir, "chunks", f"k={k:06d}") for k in range(-(-grid.n_ticks // manifest["ticks_per_chunk"]))]
     done = 0
-    for k in range(n_chunks):
-        path = join(work_dir, "chunks", f"k={k:06d}")
+    for k, path in enumerate(paths):
         if path_exists(spark, path):
             continue
         if stop_after_chunks is not None and done >= stop_after_chunks:
@@ -396,7 +395,8 @@ def resumable_usage_series(
         chunk = usage_series(spark, records, Grid(first, end, grid.step))
         publish(spark, chunk, path)
         done += 1
-    chunks = spark.read.parquet(join(work_dir, "chunks")).select(*SERIES_COLUMNS)
+    # By name: an attempt that was stopped may have left its own folder beside them.
+    chunks = spark.read.schema(SERIES_SCHEMA).parquet(*paths)
     publish(spark, chunks.repartitionByRange("time_stamp").sortWithinPartitions("time_stamp"), final)
     return spark.read.parquet(final).select(*SERIES_COLUMNS)
 

@@ -2,8 +2,8 @@
 
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir``; every run takes a fresh sub-folder so that runs
-never write over each other or over an input. Only when the setting is unset
-(a local session, as in tests) is a private temporary folder made and set.
+never write over each other or over an input. Only a local session
+without the setting, as in tests, gets a private temporary folder.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tracetick-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
