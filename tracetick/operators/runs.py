@@ -98,9 +98,9 @@ def ewma(series: DataFrame, value_col: str, alpha: float, lo: int, step: int, ou
     ``y = x`` at the first non-NULL value, then ``y = alpha * x + (1 - alpha) *
     y`` where ``x`` is present and ``y`` unchanged where it is NULL. The
     recurrence is an affine map per tick, so it runs as a blocked scan: each
-    block of ticks folds its values into one map (in parallel), the short list
-    of block maps is folded into each block's incoming state, and each block
-    then replays its own ticks from that state.
+    block of ticks folds its values into one map (in parallel), the maps of
+    earlier blocks give each block's incoming state, and each block then
+    replays its own ticks from that state.
     """
     a = float(alpha)
     idx = ((F.col("time_stamp") - F.lit(int(lo))) / F.lit(int(step))).cast("long")
@@ -128,22 +128,45 @@ def ewma(series: DataFrame, value_col: str, alpha: float, lo: int, step: int, ou
         ),
     )
     summaries = per_block.select("_blk", "_vals", fold.alias("_f"))
-    # Incoming state of each block: fold the maps of all earlier blocks. The
-    # list has one entry per block (the grid's ticks / SCAN_BLOCK).
-    wb = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = summaries.withColumn("_prev", F.collect_list(F.struct("_blk", "_f")).over(wb))
-    state0 = F.struct(F.lit(False).alias("has"), F.lit(0.0).alias("y"))
-    incoming = F.aggregate(
-        F.array_sort(F.col("_prev")),
-        state0,
-        lambda s, p: F.when(~p["_f"]["has"], s).otherwise(
+    # Maps compose, so each group of blocks is one map again. A group's incoming
+    # state folds the maps of all earlier groups, a block's those of the earlier
+    # blocks in its group.
+    def composed(done: Column, p: Column) -> Column:
+        f = p["_f"]
+        return F.when(~f["has"], done).otherwise(
             F.struct(
                 F.lit(True).alias("has"),
-                F.when(s["has"], p["_f"]["m"] * s["y"] + p["_f"]["b"]).otherwise(p["_f"]["r"]).alias("y"),
+                (done["m"] * f["m"]).alias("m"),
+                (f["m"] * done["b"] + f["b"]).alias("b"),
+                F.when(done["has"], f["m"] * done["r"] + f["b"]).otherwise(f["r"]).alias("r"),
             )
-        ),
+        )
+
+    def applied(state: Column, p: Column) -> Column:
+        f = p["_f"]
+        return F.when(~f["has"], state).otherwise(
+            F.struct(
+                F.lit(True).alias("has"),
+                F.when(state["has"], f["m"] * state["y"] + f["b"]).otherwise(f["r"]).alias("y"),
+            )
+        )
+
+    nothing = F.struct(F.lit(False).alias("has"), F.lit(1.0).alias("m"), F.lit(0.0).alias("b"), F.lit(0.0).alias("r"))
+    unset = F.struct(F.lit(False).alias("has"), F.lit(0.0).alias("y"))
+    summaries = summaries.withColumn("_group", F.floor(F.col("_blk") / F.lit(SCAN_BLOCK)).cast("long"))
+    maps = F.collect_list(F.struct("_blk", "_f"))
+    earlier_groups = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = (
+        summaries.groupBy("_group").agg(F.array_sort(maps).alias("_maps"))
+        .select("_group", F.aggregate("_maps", nothing, composed).alias("_f"))
+        .withColumn("_maps", F.collect_list(F.struct("_group", "_f")).over(earlier_groups))
+        .select("_group", F.aggregate(F.array_sort("_maps"), unset, applied).alias("_before"))
+    )
+    earlier_blocks = Window.partitionBy("_group").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    with_in = (
+        summaries.withColumn("_maps", maps.over(earlier_blocks)).join(groups, "_group")
+        .select("_blk", "_vals", F.aggregate(F.array_sort("_maps"), F.col("_before"), applied).alias("_in"))
     )
-    with_in = prior.select("_blk", "_vals", incoming.alias("_in"))
     # Replay each block's ticks from its incoming state.
     replay = F.aggregate(
         F.col("_vals"),
