@@ -12,6 +12,7 @@ when a text first needs them.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -38,8 +39,8 @@ _SPLIT_LATIN = re.compile(
     .replace("{W}", "\t-\r \x85\xa0")
 ).findall
 #: Remembered pieces and arcs; beyond these numbers the memory starts anew.
-MAX_PIECES = 350_000
-MAX_ARCS = 300_000
+MAX_PIECES = 200_000
+MAX_ARCS = 250_000
 
 
 def default_ranks() -> str:
@@ -176,7 +177,7 @@ class Remembered(dict):
 
     def __missing__(self, piece: str):
         if len(self) > MAX_PIECES:
-            self._older = dict(self)
+            self._older = self.copy()
             self.clear()
         value = self._older.get(piece)
         if value is None:
@@ -189,6 +190,9 @@ class Remembered(dict):
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> Callable[[str], tuple[np.ndarray]]:
     encode = MergeTransducer(parse_ranks(content)).encode
+    # States and arcs hold no cycles, so frequent searches for some only cost time.
+    gc.freeze()
+    gc.set_threshold(200_000, 50, 50)
     known = Remembered(lambda piece: np.array(encode(piece), np.int32).tobytes())
     return lambda text: (np.frombuffer(b"".join(map(known.__getitem__, split_pieces(text))), np.int32),)
 
