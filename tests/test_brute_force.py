@@ -227,8 +227,8 @@ def test_part_index_upsert_resent_and_reordered(spark, data_dir, tmp_path):
     usage = read_usage(spark, data_dir)
     names = sorted(r[0] for r in usage.select("part").distinct().collect())
     want = sorted(tuple(r) for r in parts.build_part_index(usage).collect())
-    a = parts.part_index_upsert(spark, data_dir, [names[1::2], names[::2], names[:3]], str(tmp_path / "a"))
-    b = parts.part_index_upsert(spark, data_dir, [names[::-1]], str(tmp_path / "b"))
+    a = parts.part_index_upsert(spark, data_dir, [F.col("part").isin(x) for x in (names[1::2], names[::2], names[:3])], str(tmp_path / "a"))
+    b = parts.part_index_upsert(spark, data_dir, [F.col("part").isin(names[::-1])], str(tmp_path / "b"))
     assert sorted(tuple(r) for r in a.collect()) == want
     assert sorted(tuple(r) for r in b.collect()) == want
 
@@ -237,7 +237,7 @@ def test_job_catalog_merge_resent(spark, data_dir, tmp_path):
     usage = read_usage(spark, data_dir)
     names = sorted(r[0] for r in usage.select("part").distinct().collect())
     want = sorted(tuple(r) for r in job_catalog(usage).collect())
-    got = jobs.job_catalog_merge(spark, data_dir, [names[:5], names, names[2:7]], str(tmp_path / "c"))
+    got = jobs.job_catalog_merge(spark, data_dir, [F.col("part").isin(x) for x in (names[:5], names, names[2:7])], str(tmp_path / "c"))
     assert sorted(tuple(r) for r in got.collect()) == want
 
 

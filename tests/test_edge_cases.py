@@ -81,3 +81,22 @@ def test_merge_stopped_before_its_catalog(spark, data_dir, tmp_path, monkeypatch
 def test_appended_series_keep_every_row(spark):
     one = spark.createDataFrame([(1, 2.0)], "time_stamp long, x double")
     assert append_series(one, one.select("x", "time_stamp"), one).count() == 3
+
+
+def test_series_of_a_folder_of_raw_files(spark, tmp_path):
+    # Made-up usage lines: times, a job, then the same value in every other column.
+    def line(start, end, job, value):
+        return ",".join([str(start), str(end), str(job), *["1"] * 2, *[str(value)] * 15])
+
+    files, index = tmp_path / "files", str(tmp_path / "index")
+    files.mkdir()
+    (files / "a.csv").write_bytes(f"{line(0, 1_200_000_000, 7, 1)}\r\n{line(0, 600_000_000, 8, 2)}\n".encode())
+    (files / "b.csv").write_bytes(f"header\n\n{line(600_000_000, '1800000000.0', 8, 4)}\n{line(0, 1, 7, 'NaN')}".encode())
+    want = {("all", 0, 3.0), ("all", 600_000_000, 5.0), ("all", 1_200_000_000, 4.0)}
+    want |= {("7", 0, 1.0), ("7", 600_000_000, 1.0), ("7", 1_200_000_000, None)}
+    for _ in range(2):
+        found = series.folder_usage_series(spark, str(files), job_id=7, index_dir=index)
+        assert {(r["scope"], r["time_stamp"], r["sum_mean_cpu_usage"]) for r in found.collect()} == want
+    # A saved index is used as it is: a file that it doesn't know leaves the grid unchanged.
+    (files / "c.csv").write_text(line(0, 6_000_000_000, 9, 1))
+    assert series.folder_usage_series(spark, str(files), job_id=7, index_dir=index).count() == 6

@@ -36,7 +36,8 @@ def nearest_rank_percentiles(
     """
     names = list(names) if names is not None else [f"p{p}" for p in percents]
     clean = values.select(*keys, (nan_to_null(value_col) if skip_nan else F.col(value_col)).cast("double").alias("_v"))
-    counts = clean.where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # NULL values count 0, so that a group without values keeps its row.
+    counts = clean.groupBy(*keys, "_v").agg(F.count("_v").alias("_c"))
     w = Window.partitionBy(*keys).orderBy("_v")
     cum = counts.select(
         *keys,
@@ -44,23 +45,14 @@ def nearest_rank_percentiles(
         F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
         F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    stats = cum.groupBy(*keys).agg(
-        F.first("_n").alias("n_values"),
+    return cum.groupBy(*keys).agg(
+        F.max("_n").alias("n_values"),
         *[
             F.min(F.when(F.lit(100) * F.col("_cum") >= F.lit(int(p)) * F.col("_n"), F.col("_v"))).alias(name)
             for p, name in zip(percents, names)
         ],
         F.max("_v").alias("max_value"),
     )
-    groups = values.select(*keys).distinct() if keys else None
-    if groups is None:
-        return stats
-    return groups.join(stats, list(keys), "left").select(
-        *keys,
-        F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"),
-        *names,
-        "max_value",
-    )
 
 
 def approx_quantiles(

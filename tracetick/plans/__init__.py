@@ -24,6 +24,7 @@ def catalog() -> dict[str, Callable]:
         "job_usage_series_all_jobs": series.job_usage_series_all_jobs,
         "concurrent_records_series": series.concurrent_records_series,
         "window_usage_series": series.window_usage_series,
+        "folder_usage_series": series.folder_usage_series,
         "clean_series": series.clean_series_job,
         "cluster_usage_series_resume": series.cluster_usage_series_resume,
         "part_index_build": parts.part_index_build,

@@ -277,19 +277,17 @@ def usage_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
     """Parse raw usage-file lines into typed records; quarantine lines that do not fit.
 
     Writes two tables, ``records`` and ``quarantine`` (file, line_no, line,
-    reason), from one parse of the lines, and returns the typed records.
+    reason), and returns the typed records. Each table parses the lines anew,
+    which costs less than keeping all parsed lines on the executors.
     """
     from tracetick.operators.quality import bad_lines, good_lines, parse_usage_lines
     from tracetick.session import join
     from tracetick.sources.usage import read_usage_lines
 
     out = out or fresh_dir(spark, "usage_ingest")
-    # Both outputs come from one parse; the persisted rows are recomputed from
-    # the source lines if an executor holding them is lost.
-    parsed = parse_usage_lines(read_usage_lines(spark, data_dir)).persist()
+    parsed = parse_usage_lines(read_usage_lines(spark, data_dir))
     good_lines(parsed).write.parquet(join(out, "records"))
     bad_lines(parsed).write.parquet(join(out, "quarantine"))
-    parsed.unpersist()
     return spark.read.parquet(join(out, "records"))
 
 

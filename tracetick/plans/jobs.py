@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetick.functions.metrics import zero_if_missing
@@ -257,18 +257,21 @@ def _newest_by_part(merges: DataFrame) -> DataFrame:
 def job_catalog_merge(
     spark: SparkSession,
     data_dir: str,
-    batches: Sequence[Iterable[str]] | None = None,
+    batches: Sequence[Column] | None = None,
     table: str | None = None,
 ) -> DataFrame:
-    """Keep the job catalog current as batches of files arrive, some re-sent."""
+    """Keep the job catalog current as batches of files arrive, some re-sent.
+
+    Each of ``batches`` is a condition on ``part`` that chooses the files of a batch.
+    """
     usage = read_usage(spark, data_dir)
     if batches is None:
-        names = sorted(r["part"] for r in usage.select("part").distinct().collect())
-        batches = [names[1::2], names[::2], names[1::2]]
+        first = F.crc32("part") % 2 == 0
+        batches = [first, ~first, first]
     table = table or fresh_dir(spark, "job_catalog_table")
     catalog = None
-    for names in batches:
-        catalog = merge_job_catalog(spark, table, usage.where(F.col("part").isin(list(names))))
+    for chosen in batches:
+        catalog = merge_job_catalog(spark, table, usage.where(chosen))
     return catalog
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,23 +152,23 @@ def upsert_part_index(spark: SparkSession, table: str, batch: DataFrame) -> str:
 def part_index_upsert(
     spark: SparkSession,
     data_dir: str,
-    batches: Sequence[Iterable[str]] | None = None,
+    batches: Sequence[Column] | None = None,
     table: str | None = None,
 ) -> DataFrame:
     """Keep the index current as files arrive: merge batches of whole files.
 
-    ``batches`` lists the file names of each batch; files may repeat across
-    batches. By default the files are sent in three batches: every second
-    file, then the rest, then the first batch again (re-sent files).
+    Each of ``batches`` is a condition on ``part`` that chooses the files of a
+    batch; files may repeat across batches. By default the files are sent in
+    three batches: about half of them, then the rest, then the first half again.
     """
     usage = read_usage(spark, data_dir)
     if batches is None:
-        names = sorted(r["part"] for r in usage.select("part").distinct().collect())
-        batches = [names[::2], names[1::2], names[::2]]
+        first = F.crc32("part") % 2 == 0
+        batches = [first, ~first, first]
     table = table or fresh_dir(spark, "part_index_table")
     last = None
-    for names in batches:
-        batch = usage.where(F.col("part").isin(list(names)))
+    for chosen in batches:
+        batch = usage.where(chosen)
         last = upsert_part_index(spark, table, batch)
     return spark.read.parquet(last)
 

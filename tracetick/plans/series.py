@@ -26,7 +26,7 @@ from tracetick.operators.grid import (
     time_grid,
     trace_grid,
 )
-from tracetick.operators.parts import part_bounds, parts_at_ticks, parts_meeting
+from tracetick.operators.parts import part_bounds, part_index, parts_at_ticks, parts_meeting
 from tracetick.operators.series import (
     activity_series,
     keyed_series,
@@ -36,8 +36,8 @@ from tracetick.operators.series import (
 )
 from tracetick.schema import SERIES_METRICS, USAGE_COLUMNS, sum_name
 from tracetick.session import fresh_dir, join
-from tracetick.sources.sinks import write_csv
-from tracetick.sources.usage import read_usage
+from tracetick.sources.sinks import publish, write_csv
+from tracetick.sources.usage import read_usage, read_usage_files
 
 SERIES_SCHEMA = T.StructType(
     [T.StructField(sum_name(m), T.DoubleType(), True) for m in SERIES_METRICS]
@@ -134,14 +134,19 @@ def part_lookup(spark: SparkSession, data_dir: str, step_s: int = 600) -> DataFr
 def union_series_runs(
     spark: SparkSession, data_dir: str, job_id: int = 6251930417, step_s: int = 600
 ) -> DataFrame:
-    """The cluster series and one job's series appended, labelled by ``scope``.
+    """The cluster series and one job's series appended, labelled by ``scope``."""
+    usage = read_usage(spark, data_dir)
+    return scoped_series(spark, usage, _grid(usage, step_s), job_id)
+
+
+def scoped_series(spark: SparkSession, usage: DataFrame, grid: Grid | None, job_id: int) -> DataFrame:
+    """The series of all records (``scope`` is ``all``) and of one job, on one grid.
 
     Both series come from one scan and one aggregate: the job's sums are
     conditional sums next to the cluster's, and the two are then unpivoted
     into labelled rows, so every tick appears once per scope.
     """
-    usage = read_usage(spark, data_dir)
-    grid = _grid(usage, step_s) or Grid(0, 0, seconds(step_s))
+    grid = grid or Grid(0, 0, seconds(1))
     is_job = F.col("job_id") == F.lit(int(job_id))
     ticks = explode_ticks(usage.select("start_time", "end_time", "job_id", *SERIES_METRICS), grid)
     empty = time_grid(spark, grid).select(
@@ -228,29 +233,32 @@ def window_usage_series(
     data_dir: str,
     window_s: tuple[int, int] = (1_000_000, 1_086_400),
     step_s: int = 600,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """The cluster series over one time window, reading only files that reach it.
+    """The cluster series over one time window, using only files that reach it.
 
     The part index (one row per file) names the files whose
-    ``[min start, max end]`` meets the window; the records of those files
-    alone are then read, with the window's time predicate pushed to the scan.
-    Grid bounds still come from the whole trace, so ticks line up with the
-    full series.
+    ``[min start, max end]`` meets the window; only their records count, with
+    the window's time predicate pushed to the scan. Grid bounds still come from
+    the whole trace, so ticks line up with the full series.
+
+    ``index_dir`` keeps the index between calls: it is written there if the
+    folder is missing and read from there afterwards, without a scan of the
+    whole table.
     """
     usage = read_usage(spark, data_dir)
-    index = part_bounds(usage).cache()
+    index_dir = index_dir or fresh_dir(spark, "part_bounds")
+    publish(spark, part_bounds(usage), index_dir)
+    index = spark.read.parquet(index_dir)
     grid = trace_grid(None, seconds(step_s), index=index.select(
         to_seconds("min_start").alias("start_s"), to_seconds("max_end").alias("end_s")))
     lo_us, hi_us = window_s[0] * 1_000_000, window_s[1] * 1_000_000
     wanted = parts_meeting(index, lo_us, hi_us).select("part")
-    # The files in the window are few; their names filter the scan.
-    names = [r["part"] for r in wanted.collect()]
-    index.unpersist()
     if grid is None:
         return spark.createDataFrame([], SERIES_SCHEMA)
     first, end = grid.restricted(lo_us, hi_us)
     sub = Grid(first, end, grid.step) if end > first else None
-    records = usage.where(F.col("part").isin(names)).where(
+    records = usage.join(wanted, "part", "left_semi").where(
         (F.col("start_time") < F.lit(hi_us)) & (F.col("end_time") > F.lit(first))
     )
     return usage_series(spark, records, sub)
@@ -288,6 +296,32 @@ def window_series_from_files(
     return usage_series(spark, records, sub)
 
 
+def folder_usage_series(
+    spark: SparkSession,
+    usage_dir: str,
+    job_id: int = 6251930417,
+    step_s: int = 600,
+    index_dir: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """The cluster series and one job's series straight from a folder of raw usage files.
+
+    Lines that don't fit the usage layout are left out. The folder's part index
+    is saved under ``index_dir`` and gives the grid; an index that is already
+    there is used as it is, so later series of the same folder read the files
+    only once. The series are written under ``out``, one folder per ``scope``
+    (``all`` or the job's id).
+    """
+    usage = read_usage_files(spark, usage_dir)
+    index_dir = index_dir or fresh_dir(spark, "part_index")
+    publish(spark, part_index(usage), index_dir)
+    grid = trace_grid(None, seconds(step_s), index=spark.read.parquet(index_dir))
+    out = out or fresh_dir(spark, "folder_usage_series")
+    scoped_series(spark, usage, grid, job_id).write.partitionBy("scope").parquet(out)
+    schema = T.StructType([T.StructField("scope", T.StringType()), *SERIES_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(out).select(*schema.names)
+
+
 def clean_series(series: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Replace NULL or NaN sums by 0.0, add ``time_s`` and sort by tick."""
     cols = list(cols) if cols is not None else [c for c in series.columns if c.startswith("sum_")]
@@ -515,3 +549,28 @@ CLEAN_SERIES_SQL = (
     + ", time_stamp, time_stamp / 1000000 AS time_s FROM ("
     + CLUSTER_USAGE_SERIES_SQL.format(step=600_000_000) + ")"
 )
+
+# Good raw lines as typed records; the series over them are plain range joins.
+FOLDER_USAGE_SERIES_SQL = """
+WITH f AS (
+  SELECT file, list_transform(string_split(regexp_replace(line, '\\r$', ''), ','), lambda x: trim(x, ' ')) AS v
+  FROM usage_lines
+), u AS (
+  SELECT file, TRY_CAST(regexp_replace(v[1], '\\.0$', '') AS BIGINT) AS s, TRY_CAST(regexp_replace(v[2], '\\.0$', '') AS BIGINT) AS e,
+         TRY_CAST(v[3] AS BIGINT) AS job, """ + ", ".join(
+    f"TRY_CAST(nullif(v[{USAGE_COLUMNS.index(m) + 1}], '') AS FLOAT) AS {m}" for m in SERIES_METRICS
+) + """
+  FROM f WHERE len(v) = 20
+    AND len(list_filter(v[1:2], lambda x: x <> '' AND (NOT regexp_full_match(x, '[+-]?[0-9]+(\\.0)?')
+                                                  OR TRY_CAST(regexp_replace(x, '\\.0$', '') AS BIGINT) IS NULL))) = 0
+    AND len(list_filter(v[3:5], lambda x: x <> '' AND (NOT regexp_full_match(x, '[+-]?[0-9]+') OR TRY_CAST(x AS BIGINT) IS NULL))) = 0
+    AND len(list_filter(v[6:20], lambda x: x <> '' AND NOT regexp_full_match(x, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?'))) = 0
+), b AS (
+  SELECT min(s) - min(s) % 1000000 AS lo, max(e) - max(e) % 1000000 AS hi FROM u
+), g AS (
+  SELECT scope, time_stamp FROM (SELECT unnest(range(lo, hi, 600000000)) AS time_stamp FROM b), (VALUES ('all'), ('6251930417')) AS c(scope)
+)
+SELECT scope, """ + ", ".join(f"CAST(sum({m}) AS DOUBLE) AS sum_{m}" for m in SERIES_METRICS) + """, time_stamp
+FROM g LEFT JOIN u ON s <= time_stamp AND time_stamp < e AND (scope = 'all' OR job = 6251930417)
+GROUP BY scope, time_stamp
+"""

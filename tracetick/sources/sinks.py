@@ -21,20 +21,14 @@ def write_csv(
     df: DataFrame,
     path: str,
     order_by: Sequence[str] | None = None,
-    single_file: bool = False,
     mode: str = "errorifexists",
 ) -> None:
     """Write a result as headerless CSV; NULL is an empty field.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the
-    output files read in order (part-00000 first). ``single_file`` merges the
-    sorted partitions into one file and is meant for small results only.
+    output files read in order (part-00000 first).
     """
-    out = df
-    if order_by:
-        out = out.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
+    out = df.orderBy(*order_by) if order_by else df
     (
         out.write.mode(mode)
         .option("header", "false")
@@ -54,8 +48,8 @@ def write_index_bounds(index: DataFrame, path: str, mode: str = "errorifexists")
     The index is one row per file, so it is written as a single ordered file
     whose line order is the index order.
     """
-    ordered = index.orderBy(F.col("start_s").asc_nulls_last(), F.col("part").asc())
-    write_csv(ordered.select("start_s", "end_s"), path, single_file=True, mode=mode)
+    ordered = index.repartition(1).sortWithinPartitions(F.col("start_s").asc_nulls_last(), F.col("part").asc())
+    write_csv(ordered.select("start_s", "end_s"), path, mode=mode)
 
 
 def write_by_job(
@@ -67,18 +61,13 @@ def write_by_job(
 ) -> None:
     """Write one folder per job with one output folder per source part.
 
-    Rows are range-partitioned on (job, part, ``sort_col``) and sorted within
-    each partition, so every output folder (``job_id=.../part=...``) holds
-    its rows ordered by ``sort_col`` (NULL first), read in file-name order.
-    Range bounds come from a sample, so a part holding a large share of the
-    rows is split over several tasks, each writing one ordered file, instead
-    of one task sorting it all. The partition count is the session's, kept
-    explicit so a small extract is still written in parallel.
+    Every output folder (``job_id=.../part=...``) holds one file ordered by
+    ``sort_col`` (NULL first). One job's rows of one source part are never more
+    than that part, so a task can sort them; parts are written in parallel.
     """
-    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("job_id"), F.col("part"), F.col(sort_col).asc_nulls_first()]
     out = (
-        df.repartitionByRange(writers, *order)
+        df.repartition("job_id", "part")
         .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy("job_id", "part")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracetick.operators.quality import parse_usage_lines
 from tracetick.schema import (
     JOB_EVENTS_SCHEMA,
     MACHINE_EVENTS_SCHEMA,
@@ -53,6 +54,17 @@ def read_usage_csv(
     return df.select(*RECORD_COLUMNS, F.col("_metadata.file_name").alias(PART_COLUMN))
 
 
+def read_usage_files(spark: SparkSession, path: str) -> DataFrame:
+    """Usage records of a folder of raw files that may hold bad lines, with ``part``.
+
+    Only lines that fit the usage layout as a whole are kept, unlike in
+    ``read_usage_csv``, where a malformed field becomes NULL.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    parsed = parse_usage_lines(lines.select(F.col("_metadata.file_name").alias(PART_COLUMN), F.col("value").alias("line")))
+    return parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS, PART_COLUMN)
+
+
 def read_usage(spark: SparkSession, data_dir: str, table: str = "task_usage") -> DataFrame:
     """Read a stored usage table (Parquet) with its 21 typed columns."""
     df = spark.read.parquet(join(data_dir, f"{table}.parquet"))
@@ -117,5 +129,6 @@ __all__ = [
     "read_part_index",
     "read_usage",
     "read_usage_csv",
+    "read_usage_files",
     "read_usage_lines",
 ]
