@@ -1,10 +1,12 @@
 """Passages that recur across a corpus, removed by content-defined chunks of lines.
 
-A text is cut between two lines wherever a rolling hash over their hashes says
-so, and around lines long enough to be a passage of their own. The cuts depend
-on the nearby lines only, so a passage falls into the same chunks wherever it
-stands. Chunks are then counted by their whole text, byte for byte. The first
-place of a repeated chunk stays; its other places are removed.
+A line of prose is cut into its sentences first, so that a passage is also
+found inside a longer line. A text is then cut between two such lines wherever
+a rolling hash over their hashes says so. The cuts depend on the nearby lines
+only, so a passage falls into the same chunks wherever it stands, but for its
+edges. Chunks are counted by their whole text, byte for byte. The first place of
+a repeated chunk stays; elsewhere, repeated chunks that stand together and are
+long enough for a passage are removed.
 
 Everything is a DataFrame expression. Counting combines copies before the
 shuffle, so a passage found in a third of all documents is one row per task.
@@ -12,77 +14,87 @@ shuffle, so a passage found in a third of all documents is one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: On average one in so many line ends is a cut.
-LINES_PER_CHUNK = 3
-#: A line of so many characters, about 50 words, is a chunk by itself.
-LONG_LINE = 250
-#: Shorter chunks are left alone.
-MIN_CHARS = 40
+LINES_PER_CHUNK = 2
+#: A line of so many characters is a chunk by itself.
+LONG_LINE = 120
+#: Repeated chunks that together have fewer characters, about 25 words, are left alone.
+#: A passage of 50 words still has as many when its edges are lost to other chunks.
+MIN_CHARS = 150
 
-#: Both follow a line break, so neither can be mistaken for text.
-CUT, JOIN = "\nX", "\n-"
+#: Every line break of the text becomes BREAK, so CUT can't be mistaken for text.
+BREAK, CUT = "\n-", "\nX"
+_LINE_ENDS = r"(?<=\n-)|(?<=[.!?] )|(?<=[。！？])"
 
 
 def line_chunks(text: Column) -> Column:
-    """The chunks of a text as an array; joined by line breaks they give the text."""
-    lines = F.split(text, "\n", -1)
+    """The chunks of a text as an array; joined, they give the text."""
+    lines = F.split(F.replace(text, F.lit("\n"), F.lit(BREAK)), _LINE_ENDS, -1)
     before = F.concat(F.array(F.lit(None).cast("string")), F.slice(lines, 1, F.size(lines) - 1))
 
     def marked(pair: Column) -> Column:
         line, last = pair["line"], pair["last"]
         rolling = F.xxhash64(F.xxhash64(last), F.xxhash64(line))
         cut = (F.pmod(rolling, F.lit(LINES_PER_CHUNK)) == 0) | (F.length(line) >= LONG_LINE) | (F.length(last) >= LONG_LINE)
-        return F.when(last.isNull(), line).otherwise(F.concat(F.when(cut, CUT).otherwise(JOIN), line))
+        return F.when(last.isNotNull() & cut, F.concat(F.lit(CUT), line)).otherwise(line)
 
     pairs = F.arrays_zip(lines.alias("line"), before.alias("last"))
     whole = F.array_join(F.transform(pairs, marked), "")
-    return F.transform(F.split(whole, CUT, -1), lambda chunk: F.replace(chunk, F.lit(JOIN), F.lit("\n")))
+    return F.transform(F.split(whole, CUT, -1), lambda chunk: F.replace(chunk, F.lit(BREAK), F.lit("\n")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """All documents with ``text`` freed of repeated chunks, and ``removed``, their number.
+    """All documents with ``text`` freed of repeated passages, and ``removed``, the number of their chunks.
 
-    Chunks of several lines or one long line are removed wherever an earlier
-    document (by ``doc_id``, NULL first) or an earlier place in the same one has
-    the same chunk. A text that recurs as a whole becomes empty; its row stays.
-    NULL texts stay NULL. Rows repeated as a whole count as one document.
+    A chunk is repeated if an earlier document (by ``doc_id``, NULL first) or an
+    earlier place in the same one has it too, whatever white space follows it.
+    A text that recurs as a whole becomes empty if it is long enough for a
+    passage; its row stays. NULL texts stay NULL. Rows repeated as a whole count
+    as one document.
     """
     key = [F.coalesce(docs["doc_id"].cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(docs["text"]).alias("version")]
-    chunks = docs.select(*key, F.posexplode(line_chunks(docs["text"])).alias("place", "chunk"))
-    passage = F.col("chunk").contains("\n") | (F.length("chunk") >= LONG_LINE)
-    counted = F.when(passage & (F.length("chunk") >= MIN_CHARS), F.xxhash64("chunk"))
+    chunks = (
+        docs.select(*key, F.posexplode(line_chunks(docs["text"])).alias("place", "chunk"))
+        .withColumn("chunk", F.rtrim("chunk", F.lit(" \n"))).where("chunk != ''")
+    )
     first = F.struct("id", "version", "place")
-
     repeated = (
-        chunks.withColumn("hash", counted).where(F.col("hash").isNotNull())
-        .groupBy("chunk", "hash").agg(F.count("*").alias("copies"), F.min(first).alias("first"))
+        chunks.groupBy("chunk").agg(F.count("*").alias("copies"), F.min(first).alias("first"))
         .where(F.col("copies") > 1)
         # Should two different chunks share a hash, both stay.
-        .groupBy("hash").agg(F.count("*").alias("texts"), F.min("first").alias("first"))
+        .groupBy(F.xxhash64("chunk").alias("hash")).agg(F.count("*").alias("texts"), F.min("first").alias("first"))
         .where(F.col("texts") == 1)
         .select("hash", "first")
     )
-    places = chunks.select("id", "version", "place", counted.alias("hash"))
-    stays = F.col("first").isNull() | (F.col("first") == first)
-    decided = (
-        # Chunks that aren't counted get hashes of their own, so that they spread over the tasks.
-        places.withColumn("known", F.col("hash").isNotNull())
-        .withColumn("hash", F.coalesce("hash", F.xxhash64("id", "place")))
-        .join(repeated, "hash", "left")
-        .select("id", "version", "place", (stays | ~F.col("known")).alias("stays"))
+    later = (
+        chunks.select("id", "version", "place", F.xxhash64("chunk").alias("hash"), F.length("chunk").alias("chars"))
+        .join(repeated, "hash").where(F.col("first") != first)
+    )
+    in_order = Window.partitionBy("id", "version").orderBy("place")
+    n_chunks = F.max("place") - F.min("place") + 1
+    passages = (
+        # Places that follow one another are equally far from their rank.
+        later.withColumn("run", F.col("place") - F.dense_rank().over(in_order))
+        .groupBy("id", "version", "run")
+        # Rows repeated as a whole have every place as many times.
+        .agg(F.min("place").alias("place"), n_chunks.alias("n"), (F.sum("chars") * n_chunks / F.count("*")).alias("chars"))
+        .where(F.col("chars") >= MIN_CHARS)
+        .withColumn("kept_before", F.col("place") - F.coalesce(F.lag(F.col("place") + F.col("n")).over(in_order), F.lit(0)))
         .groupBy("id", "version")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "stays"))).alias("places"))
-        .where(F.exists("places", lambda p: ~p["stays"]))
+        .agg(F.sum("n").cast("int").alias("n_removed"), F.sort_array(F.collect_list(F.struct("place", "kept_before", "n"))).alias("passages"))
+        .select("id", "version", "n_removed", F.flatten(F.transform("passages", lambda p: F.concat(
+            F.array_repeat(F.lit(True), p["kept_before"]), F.array_repeat(F.lit(False), p["n"])
+        ))).alias("stays"))
     )
     others = [c for c in docs.columns if c not in ("text", "removed")]
     texts = docs.select(*key, F.struct(*[docs[c] for c in others]).alias("doc"), docs["text"].alias("text"))
-    pairs = F.arrays_zip(line_chunks(F.col("text")).alias("chunk"), F.col("places").alias("at"))
-    left = F.transform(F.filter(pairs, lambda p: p["at"]["stays"]), lambda p: p["chunk"])
-    return texts.join(decided, ["id", "version"], "left").select(
+    pairs = F.arrays_zip(line_chunks(F.col("text")).alias("chunk"), F.col("stays"))
+    left = F.transform(F.filter(pairs, lambda p: F.coalesce(p["stays"], F.lit(True))), lambda p: p["chunk"])
+    return texts.join(passages, ["id", "version"], "left").select(
         "doc.*",
-        F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-        F.coalesce(F.size(F.filter("places", lambda p: ~p["stays"])), F.lit(0)).alias("removed"),
+        F.when(F.col("stays").isNull(), F.col("text")).otherwise(F.array_join(left, "")).alias("text"),
+        F.coalesce("n_removed", F.lit(0)).alias("removed"),
     )
