@@ -19,48 +19,57 @@ from pyspark.sql import functions as F
 
 #: On average one in so many line ends is a cut.
 LINES_PER_CHUNK = 2
-#: A line of so many characters is a chunk by itself.
+#: A line of so many bytes is a chunk by itself.
 LONG_LINE = 120
 #: Repeated chunks that together have fewer characters, about 25 words, are left alone.
 #: A passage of 50 words still has as many when its edges are lost to other chunks.
 MIN_CHARS = 150
 
-#: Every line break of the text becomes BREAK, so CUT can't be mistaken for text.
-BREAK, CUT = "\n-", "\nX"
-_LINE_ENDS = r"(?<=\n-)|(?<=[.!?] )|(?<=[。！？])"
+SENTENCE_ENDS = (". ", "。")
+#: Each line break of the text becomes BREAK and each sentence ends with END, so
+#: CUT can't be mistaken for text.
+BREAK, END, CUT = "\n-", "\n+", "\nX"
 
 
 def line_chunks(text: Column) -> Column:
     """The chunks of a text as an array; joined, they give the text."""
-    lines = F.split(F.replace(text, F.lit("\n"), F.lit(BREAK)), _LINE_ENDS, -1)
-    before = F.concat(F.array(F.lit(None).cast("string")), F.slice(lines, 1, F.size(lines) - 1))
+    coded = F.replace(text, F.lit("\n"), F.lit(BREAK))
+    for end in SENTENCE_ENDS:
+        coded = F.replace(coded, F.lit(end), F.lit(end + END))
 
-    def marked(pair: Column) -> Column:
-        line, last = pair["line"], pair["last"]
-        rolling = F.xxhash64(F.xxhash64(last), F.xxhash64(line))
-        cut = (F.pmod(rolling, F.lit(LINES_PER_CHUNK)) == 0) | (F.length(line) >= LONG_LINE) | (F.length(last) >= LONG_LINE)
-        return F.when(last.isNotNull() & cut, F.concat(F.lit(CUT), line)).otherwise(line)
+    def with_cut(last: Column, line: Column) -> Column:
+        long = F.greatest(F.octet_length(last), F.octet_length(line)) >= LONG_LINE
+        rolling = F.xxhash64(last, line)
+        return F.concat(F.when(long | (rolling % LINES_PER_CHUNK == 0), CUT + "\n").otherwise("\n"), line)
 
-    pairs = F.arrays_zip(lines.alias("line"), before.alias("last"))
-    whole = F.array_join(F.transform(pairs, marked), "")
-    return F.transform(F.split(whole, CUT, -1), lambda chunk: F.replace(chunk, F.lit(BREAK), F.lit("\n")))
+    def with_cuts(lines: Column) -> Column:
+        following = F.zip_with(F.slice(lines, 1, F.size(lines) - 1), F.slice(lines, 2, F.size(lines)), with_cut)
+        return F.concat(lines[0], F.array_join(following, ""))
+
+    # As the only element of an array, the lines are split once for all their uses.
+    whole = F.transform(F.array(F.split(coded, "\n", -1)), with_cuts)[0]
+    return F.transform(
+        F.split(F.replace(whole, F.lit(END), F.lit("")), CUT, -1), lambda chunk: F.replace(chunk, F.lit(BREAK), F.lit("\n"))
+    )
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """All documents with ``text`` freed of repeated passages, and ``removed``, the number of their chunks.
 
     A chunk is repeated if an earlier document (by ``doc_id``, NULL first) or an
-    earlier place in the same one has it too, whatever white space follows it.
+    earlier place in the same one has it too, whatever white space is around it.
+    A text that loses passages also loses line breaks at its ends.
     A text that recurs as a whole becomes empty if it is long enough for a
     passage; its row stays. NULL texts stay NULL. Rows repeated as a whole count
-    as one document.
+    as one document; of texts that share an id, each keeps what all have at the
+    same place.
     """
-    key = [F.coalesce(docs["doc_id"].cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(docs["text"]).alias("version")]
+    key = [F.coalesce(docs["doc_id"].cast("long"), F.lit(-(2**63))).alias("id"), F.hash(docs["text"]).alias("version")]
     chunks = (
         docs.select(*key, F.posexplode(line_chunks(docs["text"])).alias("place", "chunk"))
-        .withColumn("chunk", F.rtrim("chunk", F.lit(" \n"))).where("chunk != ''")
+        .withColumn("chunk", F.trim("chunk", F.lit(" \n"))).where("chunk != ''")
     )
-    first = F.struct("id", "version", "place")
+    first = F.struct("id", "place")
     repeated = (
         chunks.groupBy("chunk").agg(F.count("*").alias("copies"), F.min(first).alias("first"))
         .where(F.col("copies") > 1)
@@ -95,6 +104,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     left = F.transform(F.filter(pairs, lambda p: F.coalesce(p["stays"], F.lit(True))), lambda p: p["chunk"])
     return texts.join(passages, ["id", "version"], "left").select(
         "doc.*",
-        F.when(F.col("stays").isNull(), F.col("text")).otherwise(F.array_join(left, "")).alias("text"),
+        F.when(F.col("stays").isNull(), F.col("text")).otherwise(F.trim(F.array_join(left, ""), F.lit("\n"))).alias("text"),
         F.coalesce("n_removed", F.lit(0)).alias("removed"),
     )
