@@ -17,12 +17,12 @@ def duplicate_records(usage: DataFrame) -> DataFrame:
     """Records occurring more than once, with copy and file counts.
 
     Grouping compares NULL with NULL and NaN with NaN as equal, which is the
-    comparison wanted here; each group is one record's copies, a handful of
-    rows, so no group is large.
+    comparison wanted here. Copies are combined before the one shuffle into a
+    count and a set of file names.
     """
     return (
         usage.groupBy(*RECORD_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n_copies"), F.countDistinct("part").alias("n_parts"))
+        .agg(F.count(F.lit(1)).alias("n_copies"), F.size(F.collect_set("part")).cast("long").alias("n_parts"))
         .where(F.col("n_copies") > 1)
     )
 
