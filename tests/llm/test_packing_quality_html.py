@@ -7,8 +7,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tracetick.llm.byte_bpe import encode_texts
 from tracetick.llm.html_text import page_texts, visible_text
-from tracetick.llm.packing import best_boundaries, length_batches
+from tracetick.llm.packing import best_boundaries, length_batches, token_batches
 from tracetick.llm.quality import fit_quality, quality_scores
 from tracetick.llm.queries import quality_predictions, read_table
 
@@ -40,6 +41,17 @@ def test_batches_are_full_and_hold_every_row(odd_docs, no_docs, spark):
     assert length_batches(no_docs).count() == 0
 
 
+def test_full_batches_keep_to_a_budget_of_tokens(spark, odd_docs):
+    docs = spark.range(400).selectExpr("id + 100 as doc_id", "repeat('incomprehensibilities,', int(id % 20)) as text")
+    n_tokens = {r["doc_id"]: len(r["ids"]) for r in encode_texts(docs).collect()}
+    batches = defaultdict(list)
+    for r in token_batches(docs, buckets=4, budget=1000).collect():
+        assert r["length"] == n_tokens[r["doc_id"]]
+        batches[r["bucket"], r["batch"]].append(r["length"])
+    assert len(batches) > 10 and all(sum(lengths) <= 1000 for lengths in batches.values())
+    assert token_batches(odd_docs).count() == odd_docs.count()
+
+
 def test_quality_on_held_out_rows(spark, odd_docs, no_docs):
     found = quality_predictions(spark, f"{data_root()}/sf0.1").join(read_table(spark, f"{data_root()}/sf0.1", "labels"), "doc_id")
     right = found.where("held_out").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0]

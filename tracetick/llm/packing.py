@@ -16,6 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracetick.llm.byte_bpe import with_token_counts
+from tracetick.llm.texts import stored
+
 #: Texts that one task numbers together.
 ROWS_PER_SHARD = 20_000
 
@@ -75,8 +78,9 @@ def length_batches(
 ) -> DataFrame:
     """All documents with ``length, bucket, padded_length, batch, place``.
 
-    ``length`` defaults to the number of words; NULL counts as 0. A batch holds
-    as many texts as fit into ``budget`` when padded to their bucket's
+    ``length`` defaults to the number of words; NULL counts as 0. ``budget`` is
+    in the same unit, so a budget of tokens needs lengths in tokens, as in
+    ``token_batches``. A batch holds as many texts as fit into it when padded to their bucket's
     ``padded_length``, or one text if it alone is longer. Only the last batch
     of each bucket can be smaller. ``batch`` counts from 0 in each bucket and
     ``place`` in each batch. Texts of equal length share a bucket; repeated
@@ -114,3 +118,10 @@ def length_batches(
             F.pmod("number", per_batch).alias("place"),
         )
     )
+
+
+def token_batches(docs: DataFrame, keep: list[str] | None = None, buckets: int = 16, budget: int = 65_536) -> DataFrame:
+    """``length_batches`` of the documents (or their ``keep`` columns) by their number of byte-level BPE tokens."""
+    # Lengths are read for the histogram and again for the batches, but each text is encoded once.
+    counted = stored(with_token_counts(docs, "length", keep), "token-lengths")
+    return length_batches(counted, counted["length"], buckets, budget)

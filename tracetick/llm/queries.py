@@ -91,9 +91,8 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's length bucket and batch."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return packing.length_batches(docs).drop("text")
+    """Every document's length in tokens, its length bucket and batch."""
+    return packing.token_batches(read_table(spark, data_dir, "documents"), keep=["doc_id"])
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
