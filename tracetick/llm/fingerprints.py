@@ -2,8 +2,8 @@
 
 Common words such as "the" are anchors spread over natural text but rare in
 menus and lists. Each anchor opens a chain of the next content words; the set
-of a text's chains characterises it. A fingerprint holds the size of that set
-and its smallest hashes, an even sample by which two sets are compared.
+of a text's chains characterises it. A fingerprint holds the whole set, hashed,
+so any change of the set shows and two sets are compared exactly.
 
 Everything is a DataFrame expression.
 """
@@ -21,8 +21,6 @@ ANCHORS = (
     "au aux ce dans de du elle en est et il la le les leur mais ne ou par pas pour que qui se son sur un une "
     "al como con del el la las lo los más mi no para por pero su sus una y"
 ).split()
-#: Hashes in a fingerprint. Smaller sets are held, and compared, as a whole.
-SAMPLE = 64
 #: Documents that follow one another within one task, and the most such runs.
 ROWS_PER_RUN, MAX_RUNS = 256, 65_536
 
@@ -56,28 +54,16 @@ def with_chains(table: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
-def sketch(chains: str) -> Column:
-    """``size`` of the set and its smallest hashes."""
-    return F.struct(F.size(chains).alias("size"), F.slice(chains, 1, SAMPLE).alias("hashes"))
-
-
-def fingerprint(sketched: str) -> Column:
-    """A sketch as text; equal sets have equal fingerprints."""
-    hashes = F.transform(F.col(sketched)["hashes"], lambda h: F.lpad(F.lower(F.hex(h)), 16, "0"))
-    return F.concat_ws(":", F.col(sketched)["size"].cast("string"), F.array_join(hashes, ""))
+def fingerprint(chains: str) -> Column:
+    """A set of chains as text: its size and all hashes; equal sets have equal fingerprints."""
+    hashes = F.transform(chains, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0"))
+    return F.concat_ws(":", F.size(chains).cast("string"), F.array_join(hashes, ""))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Jaccard similarity of two sketched sets, exact if both are within the sample.
-
-    Two sets can't be more alike than the smaller size divided by the larger,
-    which corrects the estimate.
-    """
-    a, b = F.col(a), F.col(b)
-    union = F.slice(F.array_sort(F.array_union(a["hashes"], b["hashes"])), 1, SAMPLE)
-    both = F.array_intersect(union, F.array_intersect(a["hashes"], b["hashes"]))
-    bound = F.least(a["size"], b["size"]) / F.greatest(a["size"], b["size"])
-    return F.least(F.size(both) / F.size(union), bound)
+    """Jaccard similarity of two sets of chains."""
+    both = F.size(F.array_intersect(a, b))
+    return both / (F.size(a) + F.size(b) - both)
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:

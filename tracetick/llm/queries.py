@@ -103,7 +103,7 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, data_dir, "documents").select("doc_id", text.alias("text"))
-    own = fingerprints.with_chains(docs, "text", "chains").withColumn("own", fingerprints.sketch("chains")).drop("chains")
+    own = fingerprints.with_chains(docs, "text", "own")
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = (
         fingerprints.with_next(own, ["text", "own"])
@@ -112,8 +112,7 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("text", "next_text")
     )
     return (
-        fingerprints.with_chains(edited, "edited", "chains")
-        .withColumn("changed", fingerprints.sketch("chains"))
+        fingerprints.with_chains(edited, "edited", "changed")
         .select(
             "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
             fingerprints.fingerprint("own").alias("fingerprint"),
