@@ -1,12 +1,12 @@
-"""Passages that recur across a corpus, removed by content-defined chunks of lines.
+"""Passages that recur across a corpus, removed by content-defined chunks of words.
 
-A line of prose is cut into its sentences first, so that a passage is also
-found inside a longer line. A text is then cut between two such lines wherever
-a rolling hash over their hashes says so. The cuts depend on the nearby lines
-only, so a passage falls into the same chunks wherever it stands, but for its
-edges. Chunks are counted by their whole text, byte for byte. The first place of
-a repeated chunk stays; elsewhere, repeated chunks that stand together and are
-long enough for a passage are removed.
+A text is cut at each line break, after each punctuation mark between words, and
+before each long word. Whether there is a cut depends only on the words next to
+it, so a passage falls into the same chunks wherever it stands, but for the few
+words at its edges. Every two neighbouring chunks are counted as a pair: common
+phrases that happen to stand together don't make a passage, as their pairs are
+new. The first place of a pair stays; elsewhere, the chunks of repeated pairs
+that stand together and are long enough for a passage are removed.
 
 Everything is a DataFrame expression. Counting combines copies before the
 shuffle, so a passage found in a third of all documents is one row per task.
@@ -17,47 +17,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: On average one in so many line ends is a cut.
-LINES_PER_CHUNK = 2
-#: A line of so many bytes is a chunk by itself.
-LONG_LINE = 120
 #: Repeated chunks that together have fewer characters, about 25 words, are left alone.
-#: A passage of 50 words still has as many when its edges are lost to other chunks.
+#: A passage of 50 words nearly always has as many between its first cut and its last.
 MIN_CHARS = 150
-
-SENTENCE_ENDS = (". ", "。")
-#: Each line break of the text becomes BREAK and each sentence ends with END, so
-#: CUT can't be mistaken for text.
-BREAK, END, CUT = "\n-", "\n+", "\nX"
+#: Cuts take up no characters. White space belongs to the chunk before it.
+CUTS = r"(?=\S)(?:(?<=\s)(?:(?=\S{8})|(?<=[\n.!?,;:。，！？、]\s{0,9}))|(?<=[。，！？、]))"
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def line_chunks(text: Column) -> Column:
     """The chunks of a text as an array; joined, they give the text."""
-    coded = F.replace(text, F.lit("\n"), F.lit(BREAK))
-    for end in SENTENCE_ENDS:
-        coded = F.replace(coded, F.lit(end), F.lit(end + END))
-
-    def with_cut(last: Column, line: Column) -> Column:
-        long = F.greatest(F.octet_length(last), F.octet_length(line)) >= LONG_LINE
-        rolling = F.xxhash64(last, line)
-        return F.concat(F.when(long | (rolling % LINES_PER_CHUNK == 0), CUT + "\n").otherwise("\n"), line)
-
-    def with_cuts(lines: Column) -> Column:
-        following = F.zip_with(F.slice(lines, 1, F.size(lines) - 1), F.slice(lines, 2, F.size(lines)), with_cut)
-        return F.concat(lines[0], F.array_join(following, ""))
-
-    # As the only element of an array, the lines are split once for all their uses.
-    whole = F.transform(F.array(F.split(coded, "\n", -1)), with_cuts)[0]
-    return F.transform(
-        F.split(F.replace(whole, F.lit(END), F.lit("")), CUT, -1), lambda chunk: F.replace(chunk, F.lit(BREAK), F.lit("\n"))
-    )
+    return F.split(text, CUTS, -1)
+
+
+def chunk_pairs(text: Column) -> Column:
+    """Every two neighbouring chunks: ``place`` of the first, ``hash`` of both, ``chars`` and ``next_chars``.
+
+    A chunk that is long enough for a passage also stands by itself; its ``next_chars`` are 0.
+    """
+
+    def hashed(chunk: Column) -> Column:
+        bare = F.trim(chunk, F.lit(WHITE_SPACE))
+        return F.struct(F.xxhash64(bare).alias("hash"), F.length(bare).alias("chars"))
+
+    def with_next(chunk: Column, after: Column, place: Column) -> Column:
+        both = F.xxhash64(chunk["hash"], after["hash"])
+        return F.struct(place.alias("place"), both.alias("hash"), chunk["chars"].alias("chars"), after["chars"].alias("next_chars"))
+
+    def alone(chunk: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), chunk["hash"].alias("hash"), chunk["chars"].alias("chars"), F.lit(0).alias("next_chars"))
+
+    def pairs(chunks: Column) -> Column:
+        n = F.size(chunks)
+        two = F.transform(F.slice(chunks, 2, n), lambda after, i: with_next(chunks[i], after, i))
+        long = F.filter(F.transform(chunks, alone), lambda c: c["chars"] >= MIN_CHARS)
+        return F.concat(two, long)
+
+    # As the only element of an array, the chunks are hashed once for all their uses.
+    return F.transform(F.array(F.transform(line_chunks(text), hashed)), pairs)[0]
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """All documents with ``text`` freed of repeated passages, and ``removed``, the number of their chunks.
 
-    A chunk is repeated if an earlier document (by ``doc_id``, NULL first) or an
-    earlier place in the same one has it too, whatever white space is around it.
+    Two neighbouring chunks are repeated if an earlier document (by ``doc_id``,
+    NULL first) or an earlier place in the same one has them too, whatever white
+    space is around them.
     A text that loses passages also loses line breaks at its ends.
     A text that recurs as a whole becomes empty if it is long enough for a
     passage; its row stays. NULL texts stay NULL. Rows repeated as a whole count
@@ -65,31 +70,28 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     same place.
     """
     key = [F.coalesce(docs["doc_id"].cast("long"), F.lit(-(2**63))).alias("id"), F.hash(docs["text"]).alias("version")]
-    chunks = (
-        docs.select(*key, F.posexplode(line_chunks(docs["text"])).alias("place", "chunk"))
-        .withColumn("chunk", F.trim("chunk", F.lit(" \n"))).where("chunk != ''")
-    )
-    first = F.struct("id", "place")
+    pairs = docs.select(*key, F.inline(chunk_pairs(docs["text"])))
+    first, same = F.struct("id", "place"), ["hash", "chars", "next_chars"]
+    # Different pairs count as one only if both their hash and their lengths agree.
     repeated = (
-        chunks.groupBy("chunk").agg(F.count("*").alias("copies"), F.min(first).alias("first"))
-        .where(F.col("copies") > 1)
-        # Should two different chunks share a hash, both stay.
-        .groupBy(F.xxhash64("chunk").alias("hash")).agg(F.count("*").alias("texts"), F.min("first").alias("first"))
-        .where(F.col("texts") == 1)
-        .select("hash", "first")
+        pairs.groupBy(same).agg(F.count("*").alias("copies"), F.min(first).alias("first"))
+        .where(F.col("copies") > 1).drop("copies")
     )
     later = (
-        chunks.select("id", "version", "place", F.xxhash64("chunk").alias("hash"), F.length("chunk").alias("chars"))
-        .join(repeated, "hash").where(F.col("first") != first)
+        pairs.join(repeated, same).where(F.col("first") != first)
+        .select("id", "version", F.col("place").alias("start"), F.posexplode(F.array("chars", "next_chars")).alias("i", "chars"))
+        .where("i = 0 OR chars > 0")
+        .select("id", "version", (F.col("start") + F.col("i")).alias("place"), "chars")
     )
     in_order = Window.partitionBy("id", "version").orderBy("place")
     n_chunks = F.max("place") - F.min("place") + 1
     passages = (
         # Places that follow one another are equally far from their rank.
         later.withColumn("run", F.col("place") - F.dense_rank().over(in_order))
+        # A chunk of two pairs, or of rows repeated as a whole, counts once.
+        .withColumn("chars", F.when(F.lag("place").over(in_order) == F.col("place"), 0).otherwise(F.col("chars")))
         .groupBy("id", "version", "run")
-        # Rows repeated as a whole have every place as many times.
-        .agg(F.min("place").alias("place"), n_chunks.alias("n"), (F.sum("chars") * n_chunks / F.count("*")).alias("chars"))
+        .agg(F.min("place").alias("place"), n_chunks.alias("n"), F.sum("chars").alias("chars"))
         .where(F.col("chars") >= MIN_CHARS)
         .withColumn("kept_before", F.col("place") - F.coalesce(F.lag(F.col("place") + F.col("n")).over(in_order), F.lit(0)))
         .groupBy("id", "version")
