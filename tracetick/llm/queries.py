@@ -19,6 +19,7 @@ from tracetick.llm import (
     near_dedup,
     packing,
     quality,
+    source_divergence,
     token_counts,
 )
 from tracetick.session import join
@@ -146,3 +147,8 @@ def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader sees of every web page."""
     return html_text.page_texts(read_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and their most typical terms."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
