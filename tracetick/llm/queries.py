@@ -14,12 +14,14 @@ from tracetick.llm import (
     exact_dedup,
     fingerprints,
     html_text,
+    language_id,
     license_scan,
     line_dedup,
     near_dedup,
     packing,
     quality,
     source_divergence,
+    token_alignment,
     token_counts,
 )
 from tracetick.session import join
@@ -149,6 +151,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.page_texts(read_table(spark, data_dir, "pages"), keep=["page_id", "url"])
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from documents that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.predicted_languages(docs, language_id.fit_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits", "rejected")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return token_alignment.token_alignment(read_table(spark, data_dir, "documents"))
+
+
 def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in wording, and their most typical terms."""
     return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
