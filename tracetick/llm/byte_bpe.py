@@ -203,19 +203,6 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     return map_texts(docs, "ids array<int>", lambda: _encoder(content), keep=["doc_id"])
 
 
-@lru_cache(maxsize=1)
-def _length(content: bytes) -> Callable[[str], tuple[int]]:
-    encode = MergeTransducer(parse_ranks(content)).encode
-    known = Remembered(lambda piece: len(encode(piece)))
-    return lambda text: (sum(map(known.__getitem__, split_pieces(text))),)
-
-
-def with_token_counts(docs: DataFrame, name: str, keep: list[str] | None = None, rank_file: str | None = None) -> DataFrame:
-    """The documents (or their ``keep`` columns) with the number of ids that ``encode_texts`` gives each."""
-    content = read_rank_file(rank_file or default_ranks())
-    return map_texts(docs, f"{name} long", lambda: _length(content), keep=keep)
-
-
 class Utf8Stream:
     """Turns bytes that arrive in any portions into text, holding back open characters."""
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracetick.llm.byte_bpe import with_token_counts
+from tracetick.llm.rank_tokens import with_token_counts
 from tracetick.llm.texts import stored
 
 #: Texts that one task numbers together.

@@ -32,11 +32,17 @@ class QualityModel:
     weights: tuple[float, ...]
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
+def _blocks(text: str) -> list[bytes]:
+    data = text.encode("utf-8", "surrogatepass")
+    return [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
+
+
+def _dictionary(texts: list[str]) -> bytes:
+    blocks = [block for text in texts for block in _blocks(text)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:  # too few texts to train on: they serve as they are
-        return b"\n".join(texts)[:DICTIONARY_BYTES]
+        return b"\n".join(blocks)[:DICTIONARY_BYTES]
 
 
 @lru_cache(maxsize=2)
@@ -51,11 +57,10 @@ def _measure(good: bytes, bad: bytes) -> Callable[[str], tuple[float, ...]]:
         packers.append(zstandard.ZstdCompressor(dict_data=known, write_dict_id=False).compress)
 
     def measure(text: str) -> tuple[float, ...]:
-        data = text.encode("utf-8", "surrogatepass")
-        blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
+        blocks = _blocks(text)
         by_good, by_bad = (sum(len(pack(b)) for b in blocks) for pack in packers)
         difference = (by_bad - by_good) / max(by_bad + by_good, 1)
-        return 1.0, 10 * difference, min(1.0, by_good / len(data)) if data else 1.0
+        return 1.0, 10 * difference, min(1.0, by_good / sum(map(len, blocks))) if blocks else 1.0
 
     return measure
 
@@ -75,11 +80,11 @@ def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return tuple(map(float, w))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_chars: int = 6000) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> QualityModel:
     """Learn from ``docs`` and their ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``sample_rows`` documents of either label, taken by a hash of their
-    id, are read by the driver, each by its first ``sample_chars`` characters.
+    id, are read whole by the driver.
     Half of them make the dictionaries, the others the calibration, weighted by
     how common their label is. Labels that are NULL or have no document count
     for nothing; without documents of both labels every score is 0.5.
@@ -90,12 +95,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sam
     chosen = [labels.where(F.col("quality") == q).orderBy(order, "doc_id").limit(sample_rows) for q in (0, 1)]
     # At most 2 * sample_rows rows of two numbers, so a broadcast is safe.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sample.select("quality", order.alias("h"), F.substring("text", 1, sample_chars).alias("text")).collect()
+    rows = sample.select("quality", order.alias("h"), "text").collect()
     rows = sorted((r["h"], r["quality"], r["text"] or "") for r in rows)
     texts = {q: [t for _, label, t in rows if label == q] for q in (0, 1)}
     if not texts[0] or not texts[1]:
         return QualityModel(b"", b"", (0.0, 0.0, 0.0))
-    good, bad = (_dictionary([t.encode("utf-8", "surrogatepass") for t in texts[q][::2]]) for q in (1, 0))
+    good, bad = (_dictionary(texts[q][::2]) for q in (1, 0))
     measure = _measure(good, bad)
     held = [(measure(t), q, common[q] / len(texts[q])) for q in (0, 1) for t in texts[q][1::2] or texts[q]]
     x, y, weight = (np.array(v, float) for v in zip(*held))

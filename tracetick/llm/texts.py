@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,18 +30,20 @@ def map_texts(
     """
     new = StructType.fromDDL(added)
     names = [c for c in (table.columns if keep is None else keep) if c not in new.names]
-    given = F.coalesce(table[text], F.lit("")).alias("".join(names) + "_text")
-    source = table.select(given, *[table[c] for c in names])
-    schema = StructType([*source.schema.fields[1:], *new.fields])
+    # A kept text travels to Python once.
+    at = names.index(text) if text in names else len(names)
+    given = [] if text in names else [table[text].alias("".join(names) + "_text")]
+    source = table.select(*[table[c] for c in names], *given)
+    schema = StructType([*source.schema.fields[: len(names)], *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute, types = make(), to_arrow_schema(schema)
         for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_A_TIME):
-                batch = whole.slice(at, ROWS_AT_A_TIME)
-                values = zip(*(compute(t.as_py()) for t in batch.column(0)))
+            for k in range(0, whole.num_rows, ROWS_AT_A_TIME):
+                batch = whole.slice(k, ROWS_AT_A_TIME)
+                values = zip(*(compute(t.as_py() or "") for t in batch.column(at)))
                 columns = [pa.array(v, types.field(len(names) + i).type) for i, v in enumerate(values)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[1:], *columns], schema=types)
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], *columns], schema=types)
 
     return source.mapInArrow(run, schema)
 
