@@ -1,111 +1,173 @@
-"""Passages that recur across a corpus, removed by content-defined chunks of words.
-
-A text is cut at each line break, after each punctuation mark between words, and
-before each long word. Whether there is a cut depends only on the words next to
-it, so a passage falls into the same chunks wherever it stands, but for the few
-words at its edges. Every two neighbouring chunks are counted as a pair: common
-phrases that happen to stand together don't make a passage, as their pairs are
-new. The first place of a pair stays; elsewhere, the chunks of repeated pairs
-that stand together and are long enough for a passage are removed.
-
-Everything is a DataFrame expression. Counting combines copies before the
-shuffle, so a passage found in a third of all documents is one row per task.
+"""Passages that recur across a corpus, removed by content-defined chunks.
+
+A text is read as lines of one word each, so passages inside a paragraph count
+like whole paragraphs. A rolling hash over the lines' hashes gives a value to
+every chunk of 20 lines, and of any 32 neighbouring chunks the one with the
+smallest value is chosen. The choice depends on the words alone, so two texts
+that share 51 words or more choose at least one chunk of them alike, whatever
+stands around them. Chunks that several documents chose are compared word by
+word with the first of these documents, and on to both sides as far as they
+agree. What an earlier document has is removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from collections.abc import Iterator
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-#: Repeated chunks that together have fewer characters, about 25 words, are left alone.
-#: A passage of 50 words nearly always has as many between its first cut and its last.
-MIN_CHARS = 150
-#: Cuts take up no characters. White space belongs to the chunk before it.
-CUTS = r"(?=\S)(?:(?<=\s)(?:(?=\S{8})|(?<=[\n.!?,;:。，！？、]\s{0,9}))|(?<=[。，！？、]))"
-WHITE_SPACE = " \t\n\r\f\x0b"
+from tracetick.llm.texts import ROWS_AT_A_TIME, stored
 
+#: Words of a chunk, and chunks of which one is chosen.
+CHUNK, NEARBY = 20, 32
 
-def line_chunks(text: Column) -> Column:
-    """The chunks of a text as an array; joined, they give the text."""
-    return F.split(text, CUTS, -1)
+#: Words with the white space after them; in scripts without spaces, each character is one.
+_WORDS = re.compile(r"\s*\S+\s*")
+_UNSPACED = "぀-ヿ㐀-鿿"
+_MIXED_WORDS = re.compile(rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
 
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
-def chunk_pairs(text: Column) -> Column:
-    """Every two neighbouring chunks: ``place`` of the first, ``hash`` of both, ``chars`` and ``next_chars``.
 
-    A chunk that is long enough for a passage also stands by itself; its ``next_chars`` are 0.
-    """
+def lines_of(text: str | None) -> list[str]:
+    """The words of a text; joined, they give the text, if it isn't all white space."""
+    text = text or ""
+    return (_WORDS if text.isascii() or not _HAS_UNSPACED.search(text) else _MIXED_WORDS).findall(text)
+
+
+def chunk_hashes(lines: list[str]) -> np.ndarray:
+    """The rolling hash of every ``CHUNK`` neighbouring lines."""
+    n = len(lines)
+    if n < CHUNK:
+        return np.zeros(0, np.uint64)
+    codes = np.fromiter(map(crc32, map(str.encode, lines)), np.uint64, n)
+    codes = (codes + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    codes ^= codes >> np.uint64(32)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * _powers(_BASE, n))])
+    hashes = (sums[CHUNK:] - sums[:-CHUNK]) * _powers(_INVERSE, n - CHUNK + 1)
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(_BASE)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, base, np.uint64)]))
+
 
-    def hashed(chunk: Column) -> Column:
-        bare = F.trim(chunk, F.lit(WHITE_SPACE))
-        return F.struct(F.xxhash64(bare).alias("hash"), F.length(bare).alias("chars"))
+def chosen_chunks(hashes: np.ndarray) -> np.ndarray:
+    """The distinct hashes that are the smallest of some ``NEARBY`` neighbours."""
+    if len(hashes) <= NEARBY:
+        return hashes[:0] if not len(hashes) else np.array([hashes.min()])
+    return np.unique(np.lib.stride_tricks.sliding_window_view(hashes, NEARBY).min(1))
 
-    def with_next(chunk: Column, after: Column, place: Column) -> Column:
-        both = F.xxhash64(chunk["hash"], after["hash"])
-        return F.struct(place.alias("place"), both.alias("hash"), chunk["chars"].alias("chars"), after["chars"].alias("next_chars"))
 
-    def alone(chunk: Column, place: Column) -> Column:
-        return F.struct(place.alias("place"), chunk["hash"].alias("hash"), chunk["chars"].alias("chars"), F.lit(0).alias("next_chars"))
+def _bare(text: str | None) -> tuple[list[str], list[str]]:
+    lines = lines_of(text)
+    return lines, list(map(str.strip, lines))
 
-    def pairs(chunks: Column) -> Column:
-        n = F.size(chunks)
-        two = F.transform(F.slice(chunks, 2, n), lambda after, i: with_next(chunks[i], after, i))
-        long = F.filter(F.transform(chunks, alone), lambda c: c["chars"] >= MIN_CHARS)
-        return F.concat(two, long)
 
-    # As the only element of an array, the chunks are hashed once for all their uses.
-    return F.transform(F.array(F.transform(line_chunks(text), hashed)), pairs)[0]
+def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, hash`` of all chosen chunks, from ``id, text``."""
+    for whole in batches:
+        for k in range(0, whole.num_rows, ROWS_AT_A_TIME):
+            batch = whole.slice(k, ROWS_AT_A_TIME)
+            found = [chosen_chunks(chunk_hashes(_bare(t.as_py())[1])) for t in batch.column(1)]
+            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found).view(np.int64))], ["id", "hash"])
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of given chunks and ``NEARBY`` words on both sides, from ``id, text, hashes``.
+
+    ``ahead`` is how many of the ``words`` stand before the chunk.
+    """
+    for whole in batches:
+        for k in range(0, whole.num_rows, ROWS_AT_A_TIME):
+            rows = []
+            for row in whole.slice(k, ROWS_AT_A_TIME).to_pylist():
+                words = _bare(row["text"])[1]
+                hashes, places = np.unique(chunk_hashes(words).view(np.int64), return_index=True)
+                # Of several texts with one id, only some may have the chunk.
+                for wanted in np.intersect1d(hashes, row["hashes"]):
+                    place = int(places[np.searchsorted(hashes, wanted)])
+                    ahead = min(place, NEARBY)
+                    rows.append((int(wanted), row["id"], ahead, " ".join(words[place - ahead : place + CHUNK + NEARBY])))
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.string()))], ["hash", "first", "ahead", "words"])
+
+
+def _marked(words: list[str], known: list[dict]) -> np.ndarray:
+    """Which words belong to passages that agree with a known chunk, as far as its surroundings reach."""
+    gone = np.zeros(len(words), bool)
+    hashes = chunk_hashes(words).view(np.int64)
+    by_hash: dict[int, list[dict]] = {}
+    for chunk in known:
+        by_hash.setdefault(chunk["hash"], []).append(chunk)
+    for place in np.flatnonzero(np.isin(hashes, list(by_hash))).tolist():
+        for chunk in by_hash[int(hashes[place])]:
+            theirs, ahead = chunk["words"].split(" "), chunk["ahead"]
+            if theirs[ahead : ahead + CHUNK] != words[place : place + CHUNK]:
+                continue
+            start, end = 0, CHUNK
+            while start < min(ahead, place) and theirs[ahead - start - 1] == words[place - start - 1]:
+                start += 1
+            while end < min(len(theirs) - ahead, len(words) - place) and theirs[ahead + end] == words[place + end]:
+                end += 1
+            gone[place - start : place + end] = True
+    return gone
+
+
+def _document_id(docs: DataFrame) -> Column:
+    return F.coalesce(docs["doc_id"].cast("long"), F.lit(-(2**63)))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """All documents with ``text`` freed of repeated passages, and ``removed``, the number of their chunks.
-
-    Two neighbouring chunks are repeated if an earlier document (by ``doc_id``,
-    NULL first) or an earlier place in the same one has them too, whatever white
-    space is around them.
-    A text that loses passages also loses line breaks at its ends.
-    A text that recurs as a whole becomes empty if it is long enough for a
-    passage; its row stays. NULL texts stay NULL. Rows repeated as a whole count
-    as one document; of texts that share an id, each keeps what all have at the
-    same place.
+    """All documents with ``text`` freed of repeated passages, and ``removed``, the number of words that took.
+
+    A passage of at least 51 words is removed if an earlier document (by
+    ``doc_id``, NULL first) has the same words, whatever white space is between
+    them; one of 20 to 50 words may be. Repetition inside one document stays. A
+    text that loses passages also loses line breaks at its ends. A text that
+    recurs as a whole becomes empty if it is long enough; its row stays. NULL
+    texts stay NULL. Rows that share an id count as one document.
     """
-    key = [F.coalesce(docs["doc_id"].cast("long"), F.lit(-(2**63))).alias("id"), F.hash(docs["text"]).alias("version")]
-    pairs = docs.select(*key, F.inline(chunk_pairs(docs["text"])))
-    first, same = F.struct("id", "place"), ["hash", "chars", "next_chars"]
-    # Different pairs count as one only if both their hash and their lengths agree.
-    repeated = (
-        pairs.groupBy(same).agg(F.count("*").alias("copies"), F.min(first).alias("first"))
-        .where(F.col("copies") > 1).drop("copies")
-    )
-    later = (
-        pairs.join(repeated, same).where(F.col("first") != first)
-        .select("id", "version", F.col("place").alias("start"), F.posexplode(F.array("chars", "next_chars")).alias("i", "chars"))
-        .where("i = 0 OR chars > 0")
-        .select("id", "version", (F.col("start") + F.col("i")).alias("place"), "chars")
-    )
-    in_order = Window.partitionBy("id", "version").orderBy("place")
-    n_chunks = F.max("place") - F.min("place") + 1
-    passages = (
-        # Places that follow one another are equally far from their rank.
-        later.withColumn("run", F.col("place") - F.dense_rank().over(in_order))
-        # A chunk of two pairs, or of rows repeated as a whole, counts once.
-        .withColumn("chars", F.when(F.lag("place").over(in_order) == F.col("place"), 0).otherwise(F.col("chars")))
-        .groupBy("id", "version", "run")
-        .agg(F.min("place").alias("place"), n_chunks.alias("n"), F.sum("chars").alias("chars"))
-        .where(F.col("chars") >= MIN_CHARS)
-        .withColumn("kept_before", F.col("place") - F.coalesce(F.lag(F.col("place") + F.col("n")).over(in_order), F.lit(0)))
-        .groupBy("id", "version")
-        .agg(F.sum("n").cast("int").alias("n_removed"), F.sort_array(F.collect_list(F.struct("place", "kept_before", "n"))).alias("passages"))
-        .select("id", "version", "n_removed", F.flatten(F.transform("passages", lambda p: F.concat(
-            F.array_repeat(F.lit(True), p["kept_before"]), F.array_repeat(F.lit(False), p["n"])
-        ))).alias("stays"))
-    )
-    others = [c for c in docs.columns if c not in ("text", "removed")]
-    texts = docs.select(*key, F.struct(*[docs[c] for c in others]).alias("doc"), docs["text"].alias("text"))
-    pairs = F.arrays_zip(line_chunks(F.col("text")).alias("chunk"), F.col("stays"))
-    left = F.transform(F.filter(pairs, lambda p: F.coalesce(p["stays"], F.lit(True))), lambda p: p["chunk"])
-    return texts.join(passages, ["id", "version"], "left").select(
-        "doc.*",
-        F.when(F.col("stays").isNull(), F.col("text")).otherwise(F.trim(F.array_join(left, ""), F.lit("\n"))).alias("text"),
-        F.coalesce("n_removed", F.lit(0)).alias("removed"),
+    texts = docs.select(_document_id(docs).alias("id"), docs["text"].alias("text"))
+    chosen = stored(texts.mapInArrow(_chosen, "id long, hash long"), "chosen-chunks")
+    repeated = chosen.groupBy("hash").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id < last")
+    wanted = repeated.groupBy("id").agg(F.collect_list("hash").alias("hashes"))
+    first = stored(
+        texts.join(wanted, "id").select("id", "text", "hashes")
+        .mapInArrow(_surroundings, "hash long, first long, ahead int, words string").dropDuplicates(["hash"]),
+        "first-chunks",
     )
+    later = chosen.join(first, "hash").where("id != first").groupBy("id").agg(F.collect_list(F.struct("hash", "ahead", "words")).alias("known"))
+
+    names = [c for c in docs.columns if c not in ("text", "removed")]
+    key, known = "".join(names) + "_id", "".join(names) + "_known"
+    kept = [docs[c] for c in names]
+    joined = docs.select(*kept, docs["text"], _document_id(docs).alias(key)).join(later.toDF(key, known), key, "left")
+    joined = joined.select(*names, "text", known)
+    schema = StructType([*joined.schema.fields[: len(names)], StructField("text", StringType()), StructField("removed", LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = to_arrow_schema(schema)
+        for whole in batches:
+            for k in range(0, whole.num_rows, ROWS_AT_A_TIME):
+                batch = whole.slice(k, ROWS_AT_A_TIME)
+                result, removed = batch.column(len(names)).to_pylist(), [0] * batch.num_rows
+                for i in np.flatnonzero(np.asarray(batch.column(len(names) + 1).is_valid())):
+                    lines, words = _bare(result[i])
+                    gone = _marked(words, batch.column(len(names) + 1)[i].as_py())
+                    removed[i] = int(gone.sum())
+                    if removed[i]:
+                        result[i] = "".join(line for line, out in zip(lines, gone) if not out).strip("\n")
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], pa.array(result, pa.string()), pa.array(removed, pa.int64())], schema=types)
+
+    return joined.mapInArrow(run, schema)
