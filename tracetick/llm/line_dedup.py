@@ -1,173 +1,161 @@
 """Passages that recur across a corpus, removed by content-defined chunks.
 
 A text is read as lines of one word each, so passages inside a paragraph count
-like whole paragraphs. A rolling hash over the lines' hashes gives a value to
-every chunk of 20 lines, and of any 32 neighbouring chunks the one with the
-smallest value is chosen. The choice depends on the words alone, so two texts
-that share 51 words or more choose at least one chunk of them alike, whatever
-stands around them. Chunks that several documents chose are compared word by
-word with the first of these documents, and on to both sides as far as they
-agree. What an earlier document has is removed.
+like whole paragraphs. Where a rolling hash over the lines takes one of a few
+values, a chunk of 20 lines begins. That depends on the lines alone, so two
+texts that share a passage have chunks in common, whatever stands around it.
+Chunks of several documents are compared word by word with the first of these
+documents, and on to both sides as far as they agree. What an earlier document
+has is removed.
+
+Everything is a DataFrame expression. Texts are shuffled only if a map of bits,
+which has the same size for any corpus, says that their document may take part.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from zlib import crc32
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from tracetick.llm.texts import ROWS_AT_A_TIME, stored
 
-#: Words of a chunk, and chunks of which one is chosen.
-CHUNK, NEARBY = 20, 32
+from tracetick.llm.texts import stored
 
-#: Words with the white space after them; in scripts without spaces, each character is one.
-_WORDS = re.compile(r"\s*\S+\s*")
-_UNSPACED = "぀-ヿ㐀-鿿"
-_MIXED_WORDS = re.compile(rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
-_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+#: Words of a chunk, and the share of words that begin one. Of passages of 51
+#: words, one in 120 has none; of 70 words, one in 2,000.
+CHUNK, BEGINNINGS = 20, 7
+#: Words compared on both sides of a chunk.
+AROUND = 40
+#: Bits that mark documents; a map of all of them takes 16 MB.
+MARKS = 2**27
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
+#: A line ends after white space, and after each character of scripts without spaces.
+_LINE_END = "(?<=[\\s぀-ヿ㐀-鿿])"
 
 
-def lines_of(text: str | None) -> list[str]:
-    """The words of a text; joined, they give the text, if it isn't all white space."""
-    text = text or ""
-    return (_WORDS if text.isascii() or not _HAS_UNSPACED.search(text) else _MIXED_WORDS).findall(text)
+def lines_of(text: Column) -> Column:
+    """The words of a text with the white space after them; joined, they give the text."""
+    return F.split(text, _LINE_END, -1)
 
 
-def chunk_hashes(lines: list[str]) -> np.ndarray:
-    """The rolling hash of every ``CHUNK`` neighbouring lines."""
-    n = len(lines)
-    if n < CHUNK:
-        return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(crc32, map(str.encode, lines)), np.uint64, n)
-    codes = (codes + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-    codes ^= codes >> np.uint64(32)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * _powers(_BASE, n))])
-    hashes = (sums[CHUNK:] - sums[:-CHUNK]) * _powers(_INVERSE, n - CHUNK + 1)
-    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(_BASE)
+def _given(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once for all its uses."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, base, np.uint64)]))
+def chunks(text: Column) -> Column:
+    """The chunks of a text: ``place`` of the first line, from 0, and ``hash`` of all lines."""
 
+    def begins(lines: Column, at: Column) -> Column:
+        return F.pmod(F.xxhash64(F.get(lines, at), F.get(lines, at + 1)), F.lit(BEGINNINGS)) == 0
 
-def chosen_chunks(hashes: np.ndarray) -> np.ndarray:
-    """The distinct hashes that are the smallest of some ``NEARBY`` neighbours."""
-    if len(hashes) <= NEARBY:
-        return hashes[:0] if not len(hashes) else np.array([hashes.min()])
-    return np.unique(np.lib.stride_tricks.sliding_window_view(hashes, NEARBY).min(1))
+    def found(lines: Column) -> Column:
+        places = F.when(F.size(lines) >= CHUNK, F.sequence(F.lit(0), F.size(lines) - CHUNK)).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            F.filter(places, lambda at: begins(lines, at)),
+            lambda at: F.struct(at.alias("place"), F.xxhash64(F.slice(lines, at + 1, CHUNK)).alias("hash")),
+        )
 
+    return _given(lines_of(text), found)
 
-def _bare(text: str | None) -> tuple[list[str], list[str]]:
-    lines = lines_of(text)
-    return lines, list(map(str.strip, lines))
 
+def _mark(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(MARKS)) + 1
 
-def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, hash`` of all chosen chunks, from ``id, text``."""
-    for whole in batches:
-        for k in range(0, whole.num_rows, ROWS_AT_A_TIME):
-            batch = whole.slice(k, ROWS_AT_A_TIME)
-            found = [chosen_chunks(chunk_hashes(_bare(t.as_py())[1])) for t in batch.column(1)]
-            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found).view(np.int64))], ["id", "hash"])
 
+def _split_by_marks(table: DataFrame, key: str, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table's rows that may have a ``key`` of ``chosen``, and those that surely don't."""
+    marks = chosen.select(_mark(key).alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")
+    )
+    marks = stored(marks, "document-marks")
+    bit = F.bitmap_bit_position(_mark(key))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
+    # At most MARKS bits, however many documents there are, so a broadcast is safe.
+    marked = table.join(F.broadcast(marks), F.bitmap_bucket_number(_mark(key)) == F.col("bucket"), "left")
+    return tuple(marked.where(side).select(table.columns) for side in (is_set, ~is_set))
+
+
+def _agreement(own: Column, theirs: Column) -> Column:
+    """How many words agree from the beginning of both arrays on."""
+    n = F.least(F.size(own), F.size(theirs))
+    same = F.zip_with(F.slice(own, 1, n), F.slice(theirs, 1, n), lambda a, b: F.rtrim(a) == F.rtrim(b))
+    differs = F.array_position(same, F.lit(False))
+    return F.when(differs == 0, n).otherwise(differs - 1).cast("int")
+
+
+def _around(lines: Column, place: Column) -> Column:
+    """The words before a place, nearest first, and those from it on."""
+    before = F.least(place, F.lit(AROUND))
+    return F.struct(
+        F.reverse(F.slice(lines, place - before + 1, before)).alias("before"),
+        F.slice(lines, place + 1, CHUNK + AROUND).alias("after"),
+    )
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of given chunks and ``NEARBY`` words on both sides, from ``id, text, hashes``.
 
-    ``ahead`` is how many of the ``words`` stand before the chunk.
-    """
-    for whole in batches:
-        for k in range(0, whole.num_rows, ROWS_AT_A_TIME):
-            rows = []
-            for row in whole.slice(k, ROWS_AT_A_TIME).to_pylist():
-                words = _bare(row["text"])[1]
-                hashes, places = np.unique(chunk_hashes(words).view(np.int64), return_index=True)
-                # Of several texts with one id, only some may have the chunk.
-                for wanted in np.intersect1d(hashes, row["hashes"]):
-                    place = int(places[np.searchsorted(hashes, wanted)])
-                    ahead = min(place, NEARBY)
-                    rows.append((int(wanted), row["id"], ahead, " ".join(words[place - ahead : place + CHUNK + NEARBY])))
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.string()))], ["hash", "first", "ahead", "words"])
-
-
-def _marked(words: list[str], known: list[dict]) -> np.ndarray:
-    """Which words belong to passages that agree with a known chunk, as far as its surroundings reach."""
-    gone = np.zeros(len(words), bool)
-    hashes = chunk_hashes(words).view(np.int64)
-    by_hash: dict[int, list[dict]] = {}
-    for chunk in known:
-        by_hash.setdefault(chunk["hash"], []).append(chunk)
-    for place in np.flatnonzero(np.isin(hashes, list(by_hash))).tolist():
-        for chunk in by_hash[int(hashes[place])]:
-            theirs, ahead = chunk["words"].split(" "), chunk["ahead"]
-            if theirs[ahead : ahead + CHUNK] != words[place : place + CHUNK]:
-                continue
-            start, end = 0, CHUNK
-            while start < min(ahead, place) and theirs[ahead - start - 1] == words[place - start - 1]:
-                start += 1
-            while end < min(len(theirs) - ahead, len(words) - place) and theirs[ahead + end] == words[place + end]:
-                end += 1
-            gone[place - start : place + end] = True
-    return gone
-
-
-def _document_id(docs: DataFrame) -> Column:
-    return F.coalesce(docs["doc_id"].cast("long"), F.lit(-(2**63)))
+def _without(lines: Column, passages: Column) -> Column:
+    """The lines outside the passages, which are sorted by ``start``."""
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    gap = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end")))
+    kept = F.aggregate(
+        F.concat(passages, gap(F.size(lines), F.size(lines))),
+        F.struct(F.lit(0).alias("end"), none.alias("kept")),
+        lambda done, p: F.struct(
+            F.greatest(done["end"], p["end"]).alias("end"),
+            F.when(p["start"] > done["end"], F.concat(done["kept"], gap(done["end"], p["start"]))).otherwise(done["kept"]).alias("kept"),
+        ),
+        lambda done: done["kept"],
+    )
+    return F.flatten(F.transform(kept, lambda g: F.slice(lines, g["start"] + 1, g["end"] - g["start"])))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """All documents with ``text`` freed of repeated passages, and ``removed``, the number of words that took.
 
-    A passage of at least 51 words is removed if an earlier document (by
-    ``doc_id``, NULL first) has the same words, whatever white space is between
-    them; one of 20 to 50 words may be. Repetition inside one document stays. A
-    text that loses passages also loses line breaks at its ends. A text that
-    recurs as a whole becomes empty if it is long enough; its row stays. NULL
-    texts stay NULL. Rows that share an id count as one document.
+    A passage is removed if an earlier document (by ``doc_id``, NULL first) has
+    the same words, at least 20, and a chunk begins in it; with 51 words nearly
+    every passage has one. Repetition inside one document stays. A text that
+    loses passages also loses line breaks at its ends. A text that recurs as a
+    whole becomes empty if it is long enough; its row stays. NULL texts stay
+    NULL. Rows that share an id count as one document.
     """
-    texts = docs.select(_document_id(docs).alias("id"), docs["text"].alias("text"))
-    chosen = stored(texts.mapInArrow(_chosen, "id long, hash long"), "chosen-chunks")
-    repeated = chosen.groupBy("hash").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id < last")
-    wanted = repeated.groupBy("id").agg(F.collect_list("hash").alias("hashes"))
-    first = stored(
-        texts.join(wanted, "id").select("id", "text", "hashes")
-        .mapInArrow(_surroundings, "hash long, first long, ahead int, words string").dropDuplicates(["hash"]),
+    id_ = F.coalesce(docs["doc_id"].cast("long"), F.lit(-(2**63)))
+    others = [docs[c] for c in docs.columns if c not in ("text", "removed")]
+    texts = docs.select(id_.alias("id"), F.hash(docs["text"]).alias("version"), F.struct(*others).alias("doc"), docs["text"].alias("text"))
+    found = stored(texts.select("id", "version", F.inline(chunks(F.col("text")))), "chunks")
+    place = F.struct("id", "version", "place")
+    repeated = found.groupBy("hash").agg(F.min(place).alias("first"), F.max("id").alias("last")).where("first.id < last").drop("last")
+    same = stored(found.join(repeated, "hash").where("id > first.id").select("id", "version", "place", "hash", "first"), "repeated-chunks")
+
+    firsts = same.select("hash", "first.*").distinct()
+    givers, _ = _split_by_marks(texts.select("id", "version", "text"), "id", firsts)
+    given = givers.join(firsts.groupBy("id", "version").agg(F.collect_list(F.struct("hash", "place")).alias("at")), ["id", "version"])
+    known = stored(
+        given.select(F.inline(_given(lines_of(F.col("text")), lambda lines: F.transform(
+            "at", lambda a: F.struct(a["hash"].alias("hash"), _around(lines, a["place"]).alias("theirs"))
+        )))).dropDuplicates(["hash"]),
         "first-chunks",
     )
-    later = chosen.join(first, "hash").where("id != first").groupBy("id").agg(F.collect_list(F.struct("hash", "ahead", "words")).alias("known"))
-
-    names = [c for c in docs.columns if c not in ("text", "removed")]
-    key, known = "".join(names) + "_id", "".join(names) + "_known"
-    kept = [docs[c] for c in names]
-    joined = docs.select(*kept, docs["text"], _document_id(docs).alias(key)).join(later.toDF(key, known), key, "left")
-    joined = joined.select(*names, "text", known)
-    schema = StructType([*joined.schema.fields[: len(names)], StructField("text", StringType()), StructField("removed", LongType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = to_arrow_schema(schema)
-        for whole in batches:
-            for k in range(0, whole.num_rows, ROWS_AT_A_TIME):
-                batch = whole.slice(k, ROWS_AT_A_TIME)
-                result, removed = batch.column(len(names)).to_pylist(), [0] * batch.num_rows
-                for i in np.flatnonzero(np.asarray(batch.column(len(names) + 1).is_valid())):
-                    lines, words = _bare(result[i])
-                    gone = _marked(words, batch.column(len(names) + 1)[i].as_py())
-                    removed[i] = int(gone.sum())
-                    if removed[i]:
-                        result[i] = "".join(line for line, out in zip(lines, gone) if not out).strip("\n")
-                yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], pa.array(result, pa.string()), pa.array(removed, pa.int64())], schema=types)
-
-    return joined.mapInArrow(run, schema)
+    takers, untouched = _split_by_marks(texts, "id", same)
+    repeats = same.join(known, "hash").groupBy("id", "version").agg(F.collect_list(F.struct("place", "theirs")).alias("repeats"))
+
+    def edited(lines: Column) -> Column:
+        def passage(place: Column, own: Column, theirs: Column) -> Column:
+            return F.struct(
+                (place - _agreement(own["before"], theirs["before"])).alias("start"),
+                (place + _agreement(own["after"], theirs["after"])).alias("end"),
+                (_agreement(own["after"], theirs["after"]) >= CHUNK).alias("same"),
+            )
+
+        passages = F.transform("repeats", lambda r: passage(r["place"], _around(lines, r["place"]), r["theirs"]))
+        spans = F.transform(F.filter(passages, lambda p: p["same"]), lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
+        return _given(_without(lines, F.array_sort(spans)), lambda left: F.struct(
+            F.trim(F.array_join(left, ""), F.lit("\n")).alias("text"), (F.size(lines) - F.size(left)).alias("removed")
+        ))
+
+    changed = (
+        takers.join(repeats, ["id", "version"], "left")
+        .withColumn("edited", F.when(F.col("repeats").isNotNull(), _given(lines_of(F.col("text")), edited)))
+        .withColumn("removed", F.coalesce("edited.removed", F.lit(0)))
+        .select("doc.*", F.when(F.col("removed") > 0, F.col("edited.text")).otherwise(F.col("text")).alias("text"), "removed")
+    )
+    return changed.union(untouched.select("doc.*", "text", F.lit(0)))
