@@ -14,7 +14,7 @@ which has the same size for any corpus, says that their document may take part.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracetick.llm.texts import stored
@@ -22,8 +22,10 @@ from tracetick.llm.texts import stored
 #: Words of a chunk, and the share of words that begin one. Of passages of 51
 #: words, one in 120 has none; of 70 words, one in 2,000.
 CHUNK, BEGINNINGS = 20, 7
-#: Words compared on both sides of a chunk.
+#: Words compared on both sides of repeated chunks.
 AROUND = 40
+#: Stands between words that travel as one string; a control character that separates units.
+SEAM = "\x1f"
 #: Bits that mark documents; a map of all of them takes 16 MB.
 MARKS = 2**27
 
@@ -78,17 +80,31 @@ def _split_by_marks(table: DataFrame, key: str, chosen: DataFrame) -> tuple[Data
 def _agreement(own: Column, theirs: Column) -> Column:
     """How many words agree from the beginning of both arrays on."""
     n = F.least(F.size(own), F.size(theirs))
-    same = F.zip_with(F.slice(own, 1, n), F.slice(theirs, 1, n), lambda a, b: F.rtrim(a) == F.rtrim(b))
+    bare = lambda word: F.rtrim(word, F.lit(" \n\t\r\f\x0b"))
+    same = F.zip_with(F.slice(own, 1, n), F.slice(theirs, 1, n), lambda a, b: bare(a) == bare(b))
     differs = F.array_position(same, F.lit(False))
     return F.when(differs == 0, n).otherwise(differs - 1).cast("int")
 
 
-def _around(lines: Column, place: Column) -> Column:
-    """The words before a place, nearest first, and those from it on."""
-    before = F.least(place, F.lit(AROUND))
-    return F.struct(
-        F.reverse(F.slice(lines, place - before + 1, before)).alias("before"),
-        F.slice(lines, place + 1, CHUNK + AROUND).alias("after"),
+def _before(lines: Column, place: Column) -> Column:
+    """Words before a place, nearest first."""
+    n = F.least(place, F.lit(AROUND))
+    return F.reverse(F.slice(lines, place - n + 1, n))
+
+
+def _runs(repeated: DataFrame) -> DataFrame:
+    """Repeated chunks that overlap or touch, in the same order in both documents, as one: ``start`` and ``n`` words."""
+    first = repeated.where("id = first").groupBy("hash").agg(F.min(F.struct("version", "place")).alias("at"))
+    later = repeated.where("id > first").join(first, "hash").select(
+        "id", "version", "place", F.col("first").alias("from_id"), F.col("at.version").alias("from_version"), (F.col("at.place") - F.col("place")).alias("shift")
+    )
+    pair = ["id", "version", "from_id", "from_version", "shift"]
+    in_order = Window.partitionBy(pair).orderBy("place")
+    begins = F.coalesce(F.col("place") - F.lag("place").over(in_order) > CHUNK, F.lit(True)).cast("int")
+    return (
+        later.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order))
+        .groupBy(*pair, "run").agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + CHUNK).alias("n"))
+        .select("id", "version", "start", "from_id", "from_version", (F.col("start") + F.col("shift")).alias("from_start"), "n")
     )
 
 
@@ -122,32 +138,36 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     others = [docs[c] for c in docs.columns if c not in ("text", "removed")]
     texts = docs.select(id_.alias("id"), F.hash(docs["text"]).alias("version"), F.struct(*others).alias("doc"), docs["text"].alias("text"))
     found = stored(texts.select("id", "version", F.inline(chunks(F.col("text")))), "chunks")
-    place = F.struct("id", "version", "place")
-    repeated = found.groupBy("hash").agg(F.min(place).alias("first"), F.max("id").alias("last")).where("first.id < last").drop("last")
-    same = stored(found.join(repeated, "hash").where("id > first.id").select("id", "version", "place", "hash", "first"), "repeated-chunks")
-
-    firsts = same.select("hash", "first.*").distinct()
-    givers, _ = _split_by_marks(texts.select("id", "version", "text"), "id", firsts)
-    given = givers.join(firsts.groupBy("id", "version").agg(F.collect_list(F.struct("hash", "place")).alias("at")), ["id", "version"])
-    known = stored(
-        given.select(F.inline(_given(lines_of(F.col("text")), lambda lines: F.transform(
-            "at", lambda a: F.struct(a["hash"].alias("hash"), _around(lines, a["place"]).alias("theirs"))
-        )))).dropDuplicates(["hash"]),
-        "first-chunks",
+    repeated = found.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    runs = stored(_runs(stored(found.join(repeated, "hash"), "repeated-chunks")), "repeated-runs")
+
+    # What the first document has there, and a few words on both sides.
+    source = ["from_id", "from_version"]
+    wanted = runs.select(*source, "from_start", "n").distinct().groupBy(source).agg(F.collect_set(F.struct("from_start", "n")).alias("places"))
+    givers, _ = _split_by_marks(texts.select("id", "version", "text"), "id", wanted.withColumnRenamed("from_id", "id"))
+
+    def taken(lines: Column) -> Column:
+        return F.transform("places", lambda p: F.struct(
+            p["from_start"].alias("from_start"), p["n"].alias("n"),
+            F.array_join(_before(lines, p["from_start"]), SEAM).alias("before"),
+            F.array_join(F.slice(lines, p["from_start"] + 1, p["n"] + AROUND), SEAM).alias("after"),
+        ))
+
+    known = givers.toDF(*source, "text").dropDuplicates(source).join(wanted, source).select(*source, F.inline(_given(lines_of(F.col("text")), taken)))
+    repeats = (
+        runs.join(known, [*source, "from_start", "n"]).groupBy("id", "version")
+        .agg(F.collect_list(F.struct("start", "n", "before", "after")).alias("repeats"))
     )
-    takers, untouched = _split_by_marks(texts, "id", same)
-    repeats = same.join(known, "hash").groupBy("id", "version").agg(F.collect_list(F.struct("place", "theirs")).alias("repeats"))
+    takers, untouched = _split_by_marks(texts, "id", runs)
 
     def edited(lines: Column) -> Column:
-        def passage(place: Column, own: Column, theirs: Column) -> Column:
-            return F.struct(
-                (place - _agreement(own["before"], theirs["before"])).alias("start"),
-                (place + _agreement(own["after"], theirs["after"])).alias("end"),
-                (_agreement(own["after"], theirs["after"]) >= CHUNK).alias("same"),
-            )
-
-        passages = F.transform("repeats", lambda r: passage(r["place"], _around(lines, r["place"]), r["theirs"]))
-        spans = F.transform(F.filter(passages, lambda p: p["same"]), lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
+        def passage(run: Column) -> Column:
+            before = _agreement(_before(lines, run["start"]), F.split(run["before"], SEAM, -1))
+            after = _agreement(F.slice(lines, run["start"] + 1, run["n"] + AROUND), F.split(run["after"], SEAM, -1))
+            return F.struct((run["start"] - before).alias("start"), (run["start"] + after).alias("end"), (after >= CHUNK).alias("same"))
+
+        same = F.filter(F.transform("repeats", passage), lambda p: p["same"])
+        spans = F.transform(same, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
         return _given(_without(lines, F.array_sort(spans)), lambda left: F.struct(
             F.trim(F.array_join(left, ""), F.lit("\n")).alias("text"), (F.size(lines) - F.size(left)).alias("removed")
         ))
