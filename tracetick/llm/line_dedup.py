@@ -29,13 +29,18 @@ SEAM = "\x1f"
 #: Bits that mark documents; a map of all of them takes 16 MB.
 MARKS = 2**27
 
-#: A line ends after white space, and after each character of scripts without spaces.
-_LINE_END = "(?<=[\\s぀-ヿ㐀-鿿])"
+#: Scripts without spaces, in which each character is a line.
+_UNSPACED = "[぀-ヿ㐀-鿿]"
 
 
 def lines_of(text: Column) -> Column:
-    """The words of a text with the white space after them; joined, they give the text."""
-    return F.split(text, _LINE_END, -1)
+    """The words of a text with the space or line break after them; joined, they give the text."""
+    # Marking the ends and splitting at the marks takes a third of the time of a regular expression.
+    marked = F.when(F.rlike(text, F.lit(_UNSPACED)), F.regexp_replace(text, f"({_UNSPACED})", f"$1{SEAM}")).otherwise(text)
+    for end in (" ", "\n"):
+        marked = F.replace(marked, F.lit(end), F.lit(end + SEAM))
+    by_pattern = F.split(text, f"(?<=[ \n]|{_UNSPACED})", -1)
+    return F.when(F.contains(text, F.lit(SEAM)), by_pattern).otherwise(F.split(marked, SEAM, -1))
 
 
 def _given(value: Column, use) -> Column:
@@ -79,11 +84,10 @@ def _split_by_marks(table: DataFrame, key: str, chosen: DataFrame) -> tuple[Data
 
 def _agreement(own: Column, theirs: Column) -> Column:
     """How many words agree from the beginning of both arrays on."""
-    n = F.least(F.size(own), F.size(theirs))
-    bare = lambda word: F.rtrim(word, F.lit(" \n\t\r\f\x0b"))
-    same = F.zip_with(F.slice(own, 1, n), F.slice(theirs, 1, n), lambda a, b: bare(a) == bare(b))
-    differs = F.array_position(same, F.lit(False))
-    return F.when(differs == 0, n).otherwise(differs - 1).cast("int")
+    bare = lambda word: F.rtrim(word, F.lit(" \n"))
+    # The shorter array is filled up with NULLs, which differ from any word.
+    same = F.zip_with(own, theirs, lambda a, b: bare(a).eqNullSafe(bare(b)))
+    return (F.array_position(F.concat(same, F.array(F.lit(False))), F.lit(False)) - 1).cast("int")
 
 
 def _before(lines: Column, place: Column) -> Column:
@@ -161,21 +165,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     takers, untouched = _split_by_marks(texts, "id", runs)
 
     def edited(lines: Column) -> Column:
-        def passage(run: Column) -> Column:
-            before = _agreement(_before(lines, run["start"]), F.split(run["before"], SEAM, -1))
-            after = _agreement(F.slice(lines, run["start"] + 1, run["n"] + AROUND), F.split(run["after"], SEAM, -1))
-            return F.struct((run["start"] - before).alias("start"), (run["start"] + after).alias("end"), (after >= CHUNK).alias("same"))
-
-        same = F.filter(F.transform("repeats", passage), lambda p: p["same"])
-        spans = F.transform(same, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
+        compared = F.transform("repeats", lambda run: F.struct(
+            run["start"].alias("start"),
+            _agreement(_before(lines, run["start"]), F.split(run["before"], SEAM, -1)).alias("before"),
+            _agreement(F.slice(lines, run["start"] + 1, run["n"] + AROUND), F.split(run["after"], SEAM, -1)).alias("after"),
+        ))
+        spans = F.transform(
+            F.filter(compared, lambda c: c["after"] >= CHUNK),
+            lambda c: F.struct((c["start"] - c["before"]).alias("start"), (c["start"] + c["after"]).alias("end")),
+        )
         return _given(_without(lines, F.array_sort(spans)), lambda left: F.struct(
             F.trim(F.array_join(left, ""), F.lit("\n")).alias("text"), (F.size(lines) - F.size(left)).alias("removed")
         ))
 
+    # Exploding an array of one element keeps Spark from editing again for each use of the result.
     changed = (
         takers.join(repeats, ["id", "version"], "left")
-        .withColumn("edited", F.when(F.col("repeats").isNotNull(), _given(lines_of(F.col("text")), edited)))
-        .withColumn("removed", F.coalesce("edited.removed", F.lit(0)))
-        .select("doc.*", F.when(F.col("removed") > 0, F.col("edited.text")).otherwise(F.col("text")).alias("text"), "removed")
+        .select("doc", "text", F.explode(F.array(F.when(F.col("repeats").isNotNull(), _given(lines_of(F.col("text")), edited)))).alias("edited"))
+        .select(
+            "doc.*", F.when(F.col("edited.removed") > 0, F.col("edited.text")).otherwise(F.col("text")).alias("text"),
+            F.coalesce("edited.removed", F.lit(0)).alias("removed"),
+        )
     )
     return changed.union(untouched.select("doc.*", "text", F.lit(0)))
