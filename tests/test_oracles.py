@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, duck
-from tracetick.plans import analysis, events, jobs, parts, series
+from tracetick.plans import analysis, events, facts, jobs, parts, series
 
 CASES = [
     ("cluster_usage_series", series.cluster_usage_series, series.CLUSTER_USAGE_SERIES_SQL.format(step=600_000_000)),
@@ -68,6 +68,10 @@ CASES = [
     ("scheduling_class_series", events.scheduling_class_series, events.SCHEDULING_CLASS_SERIES_SQL),
     ("user_usage_ranking", events.user_usage_ranking, events.USER_USAGE_RANKING_SQL),
     ("machine_utilization_series", events.machine_utilization_series, events.MACHINE_UTILIZATION_SERIES_SQL),
+    ("usage_fact_build", facts.usage_fact_build, facts.USAGE_FACT_BUILD_SQL),
+    ("cluster_headroom_series", facts.cluster_headroom_series, facts.CLUSTER_HEADROOM_SERIES_SQL),
+    ("neighbour_interference", facts.neighbour_interference, facts.NEIGHBOUR_INTERFERENCE_SQL),
+    ("job_wait_report", facts.job_wait_report, facts.JOB_WAIT_REPORT_SQL),
 ]
 
 

@@ -10,7 +10,9 @@ import os
 
 import pytest
 
-from tracetick.plans import analysis, events, jobs, parts, series
+from tracetick.operators.quality import bad_lines, good_lines, parse_usage_lines
+from tracetick.plans import analysis, events, facts, jobs, parts, series
+from tracetick.sources.usage import read_usage_lines
 
 JOBS = [
     series.time_grid_job,
@@ -46,6 +48,9 @@ JOBS = [
     events.scheduling_class_series,
     events.user_usage_ranking,
     events.machine_utilization_series,
+    facts.cluster_headroom_series,
+    facts.neighbour_interference,
+    facts.job_wait_report,
 ]
 
 FORBIDDEN = ["NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]
@@ -57,3 +62,11 @@ def test_plan_has_no_nested_loop_or_python(spark, job):
     plan = job(spark, data)._jdf.queryExecution().executedPlan().toString()
     for word in FORBIDDEN:
         assert word not in plan, f"{job.__name__} plans {word}"
+
+
+def test_each_line_is_split_once(spark):
+    """A filter on the reason must not repeat the parsing for each of its conditions."""
+    lines = read_usage_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    for part in (good_lines, bad_lines):
+        plan = part(parse_usage_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1

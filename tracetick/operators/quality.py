@@ -132,7 +132,8 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
     staged = lines.select(*keep, text.alias("_text")).select(
         *keep,
         "_text",
-        F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x)).alias("_tok"),
+        # Filters on the result can't pass an explode, so each line is split once.
+        F.explode(F.array(F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x)))).alias("_tok"),
     )
     typed_cols = []
     ok_cols = []

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 def catalog() -> dict[str, Callable]:
     """Every batch job by name (streaming jobs take source folders; see ``tracetick.streaming``)."""
-    from tracetick.plans import analysis, events, jobs, parts, series
+    from tracetick.plans import analysis, events, facts, jobs, parts, series
 
     return {
         "cluster_usage_series": series.cluster_usage_series,
@@ -82,4 +82,8 @@ def catalog() -> dict[str, Callable]:
         "machine_utilization_series": events.machine_utilization_series,
         "job_machine_components": events.job_machine_components,
         "job_outcome_classifier": events.job_outcome_classifier,
+        "usage_fact_build": facts.usage_fact_build,
+        "cluster_headroom_series": facts.cluster_headroom_series,
+        "neighbour_interference": facts.neighbour_interference,
+        "job_wait_report": facts.job_wait_report,
     }

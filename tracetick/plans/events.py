@@ -26,6 +26,7 @@ from tracetick.operators.graph import job_components
 from tracetick.operators.grid import Grid, explode_ticks, seconds, trace_grid
 from tracetick.operators.jobs import job_usage_seconds
 from tracetick.operators.learn import job_profiles, train_outcome_model
+from tracetick.operators.machines import with_values_at
 from tracetick.schema import FAIL, FINISH, KILL, TERMINAL_EVENTS
 from tracetick.session import fresh_dir, join
 from tracetick.sources.sinks import next_version
@@ -163,9 +164,8 @@ def user_usage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_utilization_series(spark: SparkSession, data_dir: str, step_s: int = 600) -> DataFrame:
     """Per machine and tick: CPU used over the machine's CPU capacity at that tick.
 
-    Capacity is an as-of lookup: each machine's event versions generate the
-    grid ticks they are valid for, which turns the as-of join into an equi
-    join on (machine, tick) with no range condition.
+    Capacity is looked up in the machine's history, so only machines and ticks
+    with usage are touched.
     """
     usage = read_usage(spark, data_dir).where(F.col("machine_id").isNotNull())
     grid = trace_grid(read_usage(spark, data_dir), seconds(step_s)) or Grid(0, 0, seconds(step_s))
@@ -174,11 +174,8 @@ def machine_utilization_series(spark: SparkSession, data_dir: str, step_s: int =
         .groupBy("machine_id", "time_stamp")
         .agg(F.sum(F.col("mean_cpu_usage").cast("double")).alias("cpu_sum"))
     )
-    versions = capacity_events(read_machine_events(spark, data_dir)).withColumn(
-        "valid_to", F.coalesce(F.col("valid_to"), F.lit(grid.hi))
-    )
-    cap = explode_ticks(versions, grid, "valid_from", "valid_to").select("machine_id", "time_stamp", "cpus")
-    return per_tick.join(cap, ["machine_id", "time_stamp"], "left").select(
+    versions = capacity_events(read_machine_events(spark, data_dir)).withColumnRenamed("valid_from", "since")
+    return with_values_at(per_tick, versions, "time_stamp", ["cpus"]).select(
         "time_stamp",
         "machine_id",
         "cpu_sum",
