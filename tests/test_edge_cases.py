@@ -10,7 +10,7 @@ from tracetick.operators.graph import job_components
 from tracetick.operators.quality import parse_usage_lines
 from tracetick.operators.runs import RUN_BLOCK, flagged_runs
 from tracetick.operators.series import append_series
-from tracetick.plans import analysis, events, jobs, series
+from tracetick.plans import analysis, events, facts, jobs, series
 from tracetick.sources.usage import read_usage
 
 
@@ -100,3 +100,14 @@ def test_series_of_a_folder_of_raw_files(spark, tmp_path):
     # A saved index is used as it is: a file that it doesn't know leaves the grid unchanged.
     (files / "c.csv").write_text(line(0, 6_000_000_000, 9, 1))
     assert series.folder_usage_series(spark, str(files), job_id=7, index_dir=index).count() == 6
+
+
+def test_jobs_on_an_empty_trace(spark, data_dir, tmp_path):
+    for table in ("task_usage", "job_events", "machine_events"):
+        spark.read.parquet(f"{data_dir}/{table}.parquet").where("false").write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (
+        analysis.sampled_cluster_series, analysis.cluster_cpu_forecast, analysis.usage_anomaly_scores, analysis.machine_anomaly_scores,
+        facts.usage_fact_build, facts.cluster_headroom_series, facts.neighbour_interference, facts.job_wait_report,
+    ):
+        found = job(spark, str(tmp_path))
+        assert found.columns == job(spark, data_dir).columns and found.count() == 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracetick.functions.time import trace_day
-from tracetick.operators.grid import seconds, trace_grid
+from tracetick.operators.grid import Grid, seconds, trace_grid
 from tracetick.operators.learn import (
     cluster_profiles,
     daily_anomaly_scores,
@@ -190,11 +190,9 @@ def sampled_cluster_series(
     exact series; ``n_sampled`` tells how many records back each estimate.
     """
     usage = read_usage(spark, data_dir)
-    grid = trace_grid(usage, seconds(step_s))
+    grid = trace_grid(usage, seconds(step_s)) or Grid(0, 0, seconds(step_s))
     sample = usage.sample(withReplacement=False, fraction=float(fraction), seed=seed)
-    series = keyed_series(sample, grid, [], count_records="n_sampled") if grid else None
-    if series is None:
-        return spark.createDataFrame([], "time_stamp long")
+    series = keyed_series(sample, grid, [], count_records="n_sampled")
     scale = 1.0 / float(fraction)
     return series.select(
         *[(F.col(sum_name(m)) * F.lit(scale)).alias(sum_name(m)) for m in SERIES_METRICS],
@@ -208,27 +206,23 @@ def cluster_cpu_forecast(
 ) -> DataFrame:
     """Forecast cluster CPU for the days after a training window from daily pattern and trend."""
     series, grid = _series(spark, data_dir, step_s, ["mean_cpu_usage"])
-    if grid is None:
-        return spark.createDataFrame([], "time_stamp long")
     from tracetick.schema import DAY_US
 
-    train_end = grid.lo + train_days * DAY_US
-    return seasonal_forecast(series, "sum_mean_cpu_usage", train_end, grid.step)
+    train_end = (grid.lo if grid else 0) + train_days * DAY_US
+    return seasonal_forecast(series, "sum_mean_cpu_usage", train_end, seconds(step_s))
 
 
 def usage_anomaly_scores(spark: SparkSession, data_dir: str, step_s: int = 600) -> DataFrame:
     """Z-score of each tick's cluster CPU against its usual value at that time of day."""
-    series, grid = _series(spark, data_dir, step_s, ["mean_cpu_usage"])
-    if grid is None:
-        return spark.createDataFrame([], "time_stamp long")
+    series, _ = _series(spark, data_dir, step_s, ["mean_cpu_usage"])
     return daily_anomaly_scores(series, "sum_mean_cpu_usage")
 
 
 def machine_anomaly_scores(spark: SparkSession, data_dir: str, step_s: int = 600) -> DataFrame:
     """Z-score of each machine's per-tick CPU against that machine's daily pattern."""
-    usage = read_usage(spark, data_dir).where(F.col("machine_id").isNotNull())
-    grid = trace_grid(usage, seconds(step_s))
-    per_machine = keyed_series(usage, grid, ["machine_id"], ["mean_cpu_usage"])
+    usage = read_usage(spark, data_dir)
+    grid = trace_grid(usage, seconds(step_s)) or Grid(0, 0, seconds(step_s))
+    per_machine = keyed_series(usage.where(F.col("machine_id").isNotNull()), grid, ["machine_id"], ["mean_cpu_usage"])
     return daily_anomaly_scores(per_machine, "sum_mean_cpu_usage", keys=["machine_id"])
 
 
