@@ -34,7 +34,7 @@ from tracetick.llm.texts import ROWS_AT_A_TIME, stored
 #: Pairs whose counts are sent to the executors at a time: about 50 MB.
 PAIRS_PER_PASS = 4_000_000
 #: Tokens aligned at a time, and links held at a time, by one task.
-MAX_TOKENS, MAX_LINKS = 200_000, 2_000_000
+MAX_TOKENS, MAX_LINKS = 50_000, 1_000_000
 #: Pairs that a task gathers before it hands them on.
 MAX_GATHERED = 2_000_000
 
@@ -185,12 +185,13 @@ def _written(marks: str, n: int) -> np.ndarray:
 def _aligned(batches: Iterator[pa.RecordBatch], left: Vocabulary, right: Vocabulary) -> Iterator[tuple[pa.RecordBatch, AlignedTexts]]:
     """Encoded rows, some at a time, with their groups."""
     for whole in batches:
-        a, b = ([np.frombuffer(x, v.packed) for x in whole.column(name).to_pylist()] for name, v in (("a", left), ("b", right)))
-        part = np.cumsum([len(x) for x in a]) // MAX_TOKENS
-        ends = [*(np.flatnonzero(np.diff(part)) + 1).tolist(), whole.num_rows]
-        for i, j in zip([0, *ends], ends):
-            if j > i:
-                yield whole.slice(i, j - i), AlignedTexts(a[i:j], b[i:j], left, right)
+        for k in range(0, whole.num_rows, ROWS_AT_A_TIME):
+            batch = whole.slice(k, ROWS_AT_A_TIME)
+            a, b = ([np.frombuffer(x, v.packed) for x in batch.column(name).to_pylist()] for name, v in (("a", left), ("b", right)))
+            part = np.cumsum([len(x) for x in a]) // MAX_TOKENS
+            ends = [*(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for i, j in zip([0, *ends], ends):
+                yield batch.slice(i, j - i), AlignedTexts(a[i:j], b[i:j], left, right)
 
 
 def linked_pairs(encoded: DataFrame, bpe_json: bytes, piece_model: bytes) -> DataFrame:
