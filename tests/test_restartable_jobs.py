@@ -100,6 +100,29 @@ def test_stream_hourly_load_equals_batch(spark, landed):
         assert abs(rows_got[h][1] - m) <= 1e-9 * max(1.0, abs(m))
 
 
+def test_batch_that_runs_again_changes_nothing(spark, landed, tmp_path):
+    usage, names = landed[1], landed[2]
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    _land(usage, src, names)
+    S.stream_job_catalog(spark, src, table, ckpt, files_per_batch=7)
+    # Without its commit mark, the last batch counts as failed after it was written.
+    commits = tmp_path / "ckpt" / "commits"
+    last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+    for mark in (commits / str(last), commits / f".{last}.crc"):
+        mark.unlink(missing_ok=True)
+    rows = spark.read.parquet(table).count()
+    again = S.stream_job_catalog(spark, src, table, ckpt, files_per_batch=7)
+    assert spark.read.parquet(table).count() > rows
+    want = job_catalog(usage)
+    assert _same(again, want, want.columns)
+
+
+def test_stream_without_files_is_empty(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    got = S.stream_part_index(spark, str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "c"))
+    assert got.columns == ["part", "start_s", "end_s"] and got.count() == 0
+
+
 def test_stream_job_state_ignores_repeats_and_order(spark, landed, tmp_path):
     data = landed[0]
     events = read_job_events(spark, data)

@@ -7,15 +7,12 @@ set: records may arrive in any order and with any delay, and a late record
 revises the aggregate it belongs to. State is keyed by tick, hour, file or
 job, so it grows with the grid or the catalog, not with the records.
 
-Aggregates leave the stream in update mode through ``VersionedTable``, which
-logs each micro-batch's changed keys under the batch id; a batch replayed
-after a failure adds another attempt of the same rows and readers use one,
-so the table is exactly-once, and reading takes each key's newest value.
+Aggregates leave the stream in update mode: each micro-batch appends the keys
+it changed to a Parquet table, and readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +30,7 @@ from tracetick.schema import (
     sum_name,
 )
 from tracetick.session import join
-from tracetick.sources.sinks import list_names, path_exists
+from tracetick.sources.sinks import path_exists
 
 # Ticks of the streaming grid: origin + k * step, fixed before data arrives.
 STREAM_ORIGIN_US = 900_000_000
@@ -44,93 +41,6 @@ OPEN_END_US = 1 << 60
 TICKS_BEFORE_ORIGIN = 10**9
 
 
-class VersionedTable:
-    """A keyed table kept current by micro-batches, as a log of per-batch updates.
-
-    ``merge`` is a ``foreachBatch`` function. In update mode a batch holds the
-    new values of the keys it changed, and ``merge`` writes just those rows,
-    tagged with the batch id, to a new attempt folder
-    ``updates/batch=<id>/attempt=<uuid>``. A batch replayed after a failure
-    writes another attempt with the same rows; readers take one committed
-    attempt per batch, so the log is exactly-once and nothing is written
-    over. A batch costs its changed keys rather than the whole table.
-    ``read`` takes each key's row from its newest batch, a distributed
-    ``max_by`` per key (NULL keys compare equal). ``compact`` folds the log
-    into a snapshot so reads stay short; older folders are left in place for
-    the table's retention policy to expire.
-    """
-
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
-        self.keys = list(keys)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
-            .write.parquet(
-                join(self.path, "updates", f"batch={int(batch_id):012d}", f"attempt={uuid.uuid4().hex}")
-            )
-        )
-
-    def _committed(self, spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-        """Committed entries under ``folder``: number -> one committed attempt's path."""
-        base = join(self.path, folder)
-        out = {}
-        for n in sorted(list_names(spark, base)):
-            if not n.startswith(prefix):
-                continue
-            attempts = sorted(
-                a for a in list_names(spark, join(base, n))
-                if a.startswith("attempt=") and path_exists(spark, join(base, n, a, "_SUCCESS"))
-            )
-            if attempts:
-                out[int(n.split("=", 1)[1])] = join(base, n, attempts[0])
-        return out
-
-    def _log(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
-        """The newest snapshot and the batches after it; also the newest batch id."""
-        snaps = self._committed(spark, "snapshot", "upto=")
-        upto = max(snaps) if snaps else -1
-        parts = [spark.read.parquet(snaps[upto])] if snaps else []
-        batches = {b: p for b, p in self._committed(spark, "updates", "batch=").items() if b > upto}
-        parts += [spark.read.parquet(p) for _, p in sorted(batches.items())]
-        if not parts:
-            return None, upto
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out, max([upto, *batches])
-
-    def _latest(self, log: DataFrame, keep_batch: bool) -> DataFrame:
-        values = [c for c in log.columns if c not in self.keys and c != "_batch"]
-        carried = values + (["_batch"] if keep_batch else [])
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in carried]), F.col("_batch")).alias("_v")
-        )
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in carried])
-
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        log, _ = self._log(spark)
-        if log is None:
-            if schema is None:
-                raise FileNotFoundError(f"no committed batch under {self.path}")
-            return spark.createDataFrame([], schema)
-        return self._latest(log, keep_batch=False)
-
-    def compact(self, spark: SparkSession) -> None:
-        """Fold the log into a snapshot named by the newest batch it covers.
-
-        The snapshot counts only once committed, so a stop at any point leaves
-        the previous snapshot and the log in force. Run it while no stream
-        writes to the table.
-        """
-        log, upto = self._log(spark)
-        if log is None or upto < 0 or upto in self._committed(spark, "snapshot", "upto="):
-            return
-        target = join(self.path, "snapshot", f"upto={upto:012d}", f"attempt={uuid.uuid4().hex}")
-        self._latest(log, keep_batch=True).write.parquet(target)
-
-
 def read_usage_stream(spark: SparkSession, source: str, files_per_batch: int = 8) -> DataFrame:
     """Usage files (Parquet, 21 columns) landing under ``source``, as a stream."""
     return (
@@ -146,10 +56,26 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _run_merge(agg: DataFrame, table: VersionedTable, checkpoint: str) -> None:
-    """Run an update-mode aggregate into ``table``, then compact the table's log."""
-    _run(agg.writeStream.outputMode("update").foreachBatch(table.merge), checkpoint)
-    table.compact(agg.sparkSession)
+def newest_rows(agg: DataFrame, keys: Sequence[str], table: str, checkpoint: str) -> DataFrame:
+    """Run an aggregate over all files at hand; return the newest row of each key.
+
+    Every micro-batch appends the rows of the keys it changed, with its number,
+    to the Parquet table at ``table``. A batch that runs again after a failure
+    appends the same rows once more, which changes nothing: of each key, one row
+    of its newest batch counts. The table belongs to its checkpoint, as a new
+    checkpoint counts batches from 0 again. NULL keys are equal.
+    """
+    spark, values = agg.sparkSession, [c for c in agg.columns if c not in keys]
+
+    def append(batch: DataFrame, number: int) -> None:
+        batch.withColumn("batch", F.lit(number).cast("long")).write.mode("append").parquet(table)
+
+    _run(agg.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], agg.schema)
+    rows = spark.read.schema(agg.withColumn("batch", F.lit(0).cast("long")).schema).parquet(table)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 def stream_usage_series(
@@ -171,11 +97,8 @@ def stream_usage_series(
     agg = ticks.groupBy("time_stamp").agg(
         *[F.sum(F.col(m).cast("double")).alias(sum_name(m)) for m in SERIES_METRICS]
     )
-    out = VersionedTable(table, ["time_stamp"])
-    _run_merge(agg, out, checkpoint)
-    cols = [sum_name(m) for m in SERIES_METRICS] + ["time_stamp"]
-    schema = ", ".join(f"{c} double" for c in cols[:-1]) + ", time_stamp long"
-    return out.read(spark, schema).select(*cols)
+    series = newest_rows(agg, ["time_stamp"], table, checkpoint)
+    return series.select(*[sum_name(m) for m in SERIES_METRICS], "time_stamp")
 
 
 def stream_job_catalog(
@@ -186,9 +109,7 @@ def stream_job_catalog(
     agg = usage.groupBy("job_id", trace_day("start_time").alias("trace_day")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
-    out = VersionedTable(table, ["job_id", "trace_day"])
-    _run_merge(agg, out, checkpoint)
-    pieces = out.read(spark, "job_id long, trace_day long, n_records long")
+    pieces = newest_rows(agg, ["job_id", "trace_day"], table, checkpoint)
     return pieces.groupBy("job_id").agg(
         F.sum("n_records").cast("long").alias("n_records"),
         F.count("trace_day").alias("n_running_days"),
@@ -203,9 +124,7 @@ def stream_part_index(
     agg = usage.groupBy("part").agg(
         F.min("start_time").alias("min_start"), F.max("end_time").alias("max_end")
     )
-    out = VersionedTable(table, ["part"])
-    _run_merge(agg, out, checkpoint)
-    idx = out.read(spark, "part string, min_start long, max_end long")
+    idx = newest_rows(agg, ["part"], table, checkpoint)
     return idx.select("part", to_seconds("min_start").alias("start_s"), to_seconds("max_end").alias("end_s"))
 
 
@@ -236,9 +155,7 @@ def stream_hourly_load(
         F.coalesce(F.sum(part("mean_cpu_usage")), F.lit(0.0)).alias("avg_cpu"),
         F.coalesce(F.sum(part("canonical_memory_usage")), F.lit(0.0)).alias("avg_memory"),
     )
-    out = VersionedTable(table, ["hour_start"])
-    _run_merge(agg, out, checkpoint)
-    return out.read(spark, "hour_start long, avg_cpu double, avg_memory double")
+    return newest_rows(agg, ["hour_start"], table, checkpoint)
 
 
 def stream_job_state(
@@ -260,9 +177,7 @@ def stream_job_state(
     agg = states_from_partials(state_partials(events)).select(
         "job_id", "state", "state_time", "n_submits"
     )
-    out = VersionedTable(table, ["job_id"])
-    _run_merge(agg, out, checkpoint)
-    return out.read(spark, "job_id long, state string, state_time long, n_submits long")
+    return newest_rows(agg, ["job_id"], table, checkpoint)
 
 
 def stream_usage_ingest(
