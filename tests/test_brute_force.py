@@ -12,6 +12,7 @@ from tracetick.operators.grid import trace_grid
 from tracetick.operators.jobs import job_catalog
 from tracetick.operators.runs import ewma
 from tracetick.operators.series import usage_series
+from tracetick.operators.stats import dense_ranks
 from tracetick.plans import analysis, events, jobs, parts
 from tracetick.sources.usage import read_job_events, read_machine_events, read_usage, read_usage_lines
 
@@ -412,3 +413,15 @@ def test_saved_index_reload_truncates_and_keeps_line_order(spark, tmp_path):
         (2, None, None, None, None),
         (3, 5011.0, None, 5_011_000_000, None),
     ]
+
+
+def test_dense_ranks_over_ranges(spark):
+    # A third of the rows share one value; others are unique, repeated, NULL or NaN.
+    values = [0.0] * 300 + [float(i % 170) ** 2 for i in range(600)] + [None, None, math.nan, -1.5]
+    table = spark.createDataFrame(list(enumerate(values)), "id long, x double")
+    order = lambda x: (1, 0.0) if x is None else (0, -math.inf if x != x else -x)
+    places = {x: i for i, x in enumerate(sorted({order(x) for x in values}), 1)}
+    for ranges in (1, 7, 256):
+        got = {r["id"]: r["rank"] for r in dense_ranks(table, "x", "rank", ranges).collect()}
+        assert got == {i: places[order(x)] for i, x in enumerate(values)}
+    assert dense_ranks(table.where("false"), "x", "rank").count() == 0

@@ -70,6 +70,29 @@ def approx_quantiles(
     )
 
 
+def dense_ranks(table: DataFrame, column: str, name: str, ranges: int = 256) -> DataFrame:
+    """Add the dense rank of a numeric column, the largest value first and NULL last.
+
+    The distinct values are cut into ranges at their approximate quantiles.
+    Each range is ranked by itself and starts after the values of the ranges
+    above it, so no task sorts more than about one range. Equal values share a
+    range and a rank. The table is read several times: store a costly one first.
+    """
+    values = table.select(F.col(column).alias("_value")).distinct()
+    shares = [i / ranges for i in range(1, ranges)]
+    borders = values.agg(F.percentile_approx("_value", shares, 100 * ranges)).first()[0]
+    borders = F.array(*[F.lit(b) for b in sorted(set(borders or [0]))])
+    above = F.size(F.filter(borders, lambda b: b > F.col("_value")))
+    placed = values.withColumn("_range", F.when(F.col("_value").isNull(), ranges).otherwise(above))
+    # One row for each range.
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(F.col("_value").desc()))
+    ranks = placed.join(F.broadcast(starts), "_range").select("_value", (F.col("_start") + within).alias(name))
+    return table.join(ranks, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
+
+
 def frequent_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their row counts.
 

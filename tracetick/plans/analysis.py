@@ -23,7 +23,7 @@ from tracetick.operators.runs import ewma, flagged_runs, task_runs
 from tracetick.operators.series import activity_series, keyed_series, usage_series
 from tracetick.operators.stats import approx_quantiles, frequent_keys, nearest_rank_percentiles
 from tracetick.schema import HOUR_US, METRICS, SERIES_METRICS, USAGE_COLUMNS, sum_name
-from tracetick.session import fresh_dir
+from tracetick.session import checkpoint_root, fresh_dir
 from tracetick.sources.sinks import write_partitioned_by_day
 from tracetick.sources.usage import read_usage
 
@@ -228,7 +228,9 @@ def machine_anomaly_scores(spark: SparkSession, data_dir: str, step_s: int = 600
 
 def job_profile_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Workload classes: k-means over each job's usage profile."""
-    profiles = job_profiles(read_usage(spark, data_dir))
+    # Each step of the clustering reads the profiles again.
+    checkpoint_root(spark)
+    profiles = job_profiles(read_usage(spark, data_dir)).checkpoint()
     return cluster_profiles(profiles, k=k).select(
         "job_id", "cluster", "avg_cpu", "avg_memory", "avg_disk", "duration_s", "n_records", "n_tasks"
     )

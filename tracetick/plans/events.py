@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracetick.operators.events import (
@@ -27,8 +27,9 @@ from tracetick.operators.grid import Grid, explode_ticks, seconds, trace_grid
 from tracetick.operators.jobs import job_usage_seconds
 from tracetick.operators.learn import job_profiles, train_outcome_model
 from tracetick.operators.machines import with_values_at
+from tracetick.operators.stats import dense_ranks
 from tracetick.schema import FAIL, FINISH, KILL, TERMINAL_EVENTS
-from tracetick.session import fresh_dir, join
+from tracetick.session import checkpoint_root, fresh_dir, join
 from tracetick.sources.sinks import next_version
 from tracetick.sources.usage import read_job_events, read_machine_events, read_usage
 
@@ -141,11 +142,8 @@ def scheduling_class_series(spark: SparkSession, data_dir: str, step_s: int = 60
 
 
 def user_usage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users ranked by the time-weighted CPU of their jobs (dense rank).
-
-    The rank orders one row per user, a table whose size is the number of
-    users, not of records.
-    """
+    """Users ranked by the time-weighted CPU of their jobs (dense rank)."""
+    checkpoint_root(spark)
     per_job = job_usage_seconds(read_usage(spark, data_dir))
     owners = first_attribute(read_job_events(spark, data_dir), "user_name").where(
         F.col("user_name").isNotNull()
@@ -153,12 +151,8 @@ def user_usage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     per_user = per_job.join(owners, "job_id").groupBy("user_name").agg(
         F.count(F.lit(1)).alias("n_jobs"), F.sum("cpu_seconds").alias("cpu_seconds")
     )
-    return per_user.select(
-        "user_name",
-        "n_jobs",
-        "cpu_seconds",
-        F.dense_rank().over(Window.orderBy(F.col("cpu_seconds").desc())).cast("int").alias("rank_no"),
-    )
+    ranked = dense_ranks(per_user.checkpoint(), "cpu_seconds", "rank_no")
+    return ranked.select("user_name", "n_jobs", "cpu_seconds", F.col("rank_no").cast("int"))
 
 
 def machine_utilization_series(spark: SparkSession, data_dir: str, step_s: int = 600) -> DataFrame:
@@ -205,7 +199,9 @@ def job_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = last_term.where(F.col("_code").isin(FAIL, KILL, FINISH)).select(
         "job_id", F.when(F.col("_code") == FINISH, 0.0).otherwise(1.0).alias("label")
     )
-    data = profiles.join(labels, "job_id")
+    # Each step of the training reads the profiles again.
+    checkpoint_root(spark)
+    data = profiles.join(labels, "job_id").checkpoint()
     feats = ["log_avg_cpu", "log_avg_memory", "log_avg_disk", "log_duration_s", "log_n_records", "log_n_tasks"]
     return train_outcome_model(data, feats)
 
