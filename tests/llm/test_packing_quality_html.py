@@ -74,6 +74,32 @@ def test_page_layout():
     assert visible_text(page).split("\n") == expected
 
 
+def test_what_styles_hide():
+    page = """<style>/* .a {display:none} */ @import "x"; .ad, #top.x { display: none } p.ad { display: block }
+    @media print { .b { display: none } } li { visibility: hidden } li.c { visibility: visible !important }
+    div > i { display: none } .late { display: none } .late { display: inline }</style>
+    <style media="print">b { display: none }</style><!-- <style>b { display: none }</style> -->
+    <div class="a">1</div><div class="big ad">no</div><div id="top" class="x">no</div><p class="ad">2</p><div class="b">3</div>
+    <ul><li>no<li class="c" style="visibility: hidden">4<li>no <span style="visibility: visible">5</span></ul>
+    <div style="visibility: hidden">no<p style="visibility: visible">6</p>no</div>
+    <div style="display: none">no<p style="display: block; visibility: visible">no</p></div>
+    <div class="ad" style="display: block">7</div><i>8</i> <b>9</b> <i class="late">10</i> <i class="end">no</i>
+    <style>.end { display: none"""
+    assert [line.strip("- ") for line in visible_text(page).split("\n") if line] == ["1", "2", "3", "4", "5", "6", "7", "8 9 10"]
+
+
+def test_cells_of_nested_tables_stay_aligned():
+    inner = "<table><tr><td>a<td>b<tr><td>long<td>c</table>"
+    page = "<table><tr><td>" * 60 + inner + "</table>" * 60
+    assert visible_text(page).split("\n") == ["a     b", "long  c"]
+
+
+def test_pages_that_repeat_or_have_a_text_column(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "old"), (1, "<p>a", "old"), (None, "b", None)], "page_id long, html string, text string")
+    assert sorted(r["text"] for r in page_texts(pages).collect()) == ["a", "a", "b"]
+    assert page_texts(pages.where("false")).count() == 0
+
+
 def test_broken_pages(spark):
     pages = [(1, None), (2, ""), (3, "<"), (4, "</p></table><td>x"), (5, "<div>" * 3000 + "deep"), (6, "<ul><li>" * 500 + "deep"), (7, "a<!-- b")]
     found = {r["page_id"]: r["text"] for r in page_texts(spark.createDataFrame(pages, "page_id long, html string")).collect()}

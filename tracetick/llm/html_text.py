@@ -4,7 +4,8 @@ The page is read once. Open elements form a stack, on which missing end tags
 and table rows are implied. Every element writes into a flow of lines: blocks
 start lines of their own, list items get a mark and an indent, and the cells
 of a table are aligned in columns when it closes. Elements that a browser does
-not show write nothing.
+not show write nothing, be it for their kind, their attributes or the style
+rules of the page.
 """
 
 from __future__ import annotations
@@ -45,14 +46,85 @@ ENDS = {tag: (set(a.split()), set(b.split())) for tag, (a, b) in ENDS.items()}
 #: Blocks also end an open paragraph, unless one of these lies between.
 KEEPS_PARAGRAPH = set("table td th caption button object li dd dt".split())
 
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: Comments and elements without markup inside; one that never ends reaches to the end of the page.
+RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(style|script|textarea|title)\b([^<>]*)>(.*?)(?:</\1|\Z)", re.I | re.S)
+CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+OTHER_MEDIA = re.compile(r"\bmedia\s*=\s*[\"']?\s*(?!all\b|screen\b)\w", re.I)
+#: An element's name, classes and id, all optional.
+SELECTOR = re.compile(r"(?=.)(\*|[a-z][\w-]*)?((?:[.#][\w-]+)*)", re.I)
+DECLARATION = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
 SPACE = re.compile(r"[ \t\n\f\r]+")
-#: Deeper lists and tables flow into the one around them.
-MAX_NESTED = 20
+#: Deeper lists, cells and tables flow into the one around them, as each level copies the lines inside.
+MAX_NESTED = 256
 #: Wider cells run over their column instead of widening it.
 MAX_COLUMN = 40
 
 
+def declarations(css: str, inline: bool, weight: tuple = ()) -> dict[str, tuple]:
+    """The last ``display`` and ``visibility`` of a style, each as (rank, value); important ones rank higher."""
+    found: dict[str, tuple] = {}
+    for name, value, important in DECLARATION.findall(css):
+        ranked = ((bool(important), inline, weight), value.lower())
+        if name.lower() not in found or ranked[0] >= found[name.lower()][0]:
+            found[name.lower()] = ranked
+    return found
+
+
+class StyleRules:
+    """The rules of a page's ``<style>`` elements that show or hide elements.
+
+    Selectors of one element by name, classes and id count, wherever the rule
+    stands. Those with combinators, attributes or states, and rules inside
+    ``@`` blocks or for other media than a screen, don't.
+    """
+
+    def __init__(self, html: str) -> None:
+        self._rules: dict[frozenset[str], dict[str, tuple]] = {}
+        self._by_name: dict[str, list[frozenset[str]]] = {}
+        self._read_so_far = 0
+        for tag, attributes, css in RAW.findall(html):
+            if tag.lower() == "style" and not OTHER_MEDIA.search(attributes):
+                self._read(CSS_COMMENT.sub(" ", css))
+
+    def _read(self, css: str) -> None:
+        selectors, depth = "", 0
+        for text, brace in re.findall(r"([^{}]*)([{}]|\Z)", css):
+            if brace == "{":
+                selectors = selectors if depth else text.rpartition(";")[2]
+                depth += 1
+                continue
+            if depth == 1 and "@" not in selectors and DECLARATION.search(text):
+                for selector in selectors.split(","):
+                    self._add(selector.strip(), text)
+            depth = max(depth - 1, 0)
+
+    def _add(self, selector: str, css: str) -> None:
+        parts = SELECTOR.fullmatch(selector)
+        if not parts:
+            return
+        marks = re.findall(r"[.#][\w-]+", parts[2])
+        names = frozenset([*marks, (parts[1] or "*").lower()])
+        ids = sum(m[0] == "#" for m in marks)
+        self._read_so_far += 1
+        weight = (ids, len(marks) - ids, (parts[1] or "*") != "*", self._read_so_far)
+        if names not in self._rules:
+            self._by_name.setdefault(marks[-1] if marks else (parts[1] or "*").lower(), []).append(names)
+        old = self._rules.get(names, {})
+        new = declarations(css, False, weight)
+        self._rules[names] = old | {k: v for k, v in new.items() if k not in old or v[0][0] >= old[k][0][0]}
+
+    def style(self, tag: str, given: dict[str, str | None]) -> dict[str, str]:
+        """The ``display`` and ``visibility`` that an element's rules and attributes give it."""
+        best = declarations(given.get("style") or "", True)
+        if self._rules:
+            names = {tag, "*", f"#{given.get('id')}", *(f".{c}" for c in (given.get("class") or "").split())}
+            for needed in (r for n in names for r in self._by_name.get(n, ()) if r <= names):
+                for name, ranked in self._rules[needed].items():
+                    best[name] = max(best.get(name, ranked), ranked)
+        found = {name: value for name, (_, value) in best.items()}
+        return {"display": "none"} | found if "hidden" in given else found
+
+
 class Flow:
     """Lines of text with collapsed white space."""
 
@@ -117,13 +189,18 @@ class Flow:
 class Element:
     tag: str
     flow: Flow
-    shown: bool
+    displayed: bool
+    visible: bool
     as_is: bool
     own_flow: bool = False
     mark: str = ""
     items: int = 0
     rows: list[list[list[str]]] = field(default_factory=list)
 
+    @property
+    def shown(self) -> bool:
+        return self.displayed and self.visible
+
 
 def aligned(rows: list[list[list[str]]]) -> list[str]:
     """The lines of a table whose cells, each a list of lines, stand in columns."""
@@ -141,26 +218,29 @@ def aligned(rows: list[list[list[str]]]) -> list[str]:
 
 
 class PageReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, rules: StyleRules) -> None:
         super().__init__(convert_charrefs=True)
         self.page = Flow()
-        self._open = [Element("", self.page, True, False)]
+        self._rules = rules
+        self._open = [Element("", self.page, True, True, False)]
         self._nested = 0
         self._count: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._imply(tag)
         top = self._open[-1]
-        if tag in BLOCKS and top.shown:
+        if tag in BLOCKS and top.displayed:
             in_list = tag in ("ul", "ol") and any(e.tag == "li" for e in self._open[-2:])
             top.flow.block(0 if in_list else BLOCKS[tag])
         if tag == "br" and top.shown:
             top.flow.new_line()
         if tag in VOID:
             return
-        given = dict(attrs)
-        hidden = tag in NEVER_SHOWN or "hidden" in given or HIDING_STYLE.search(given.get("style") or "")
-        element = Element(tag, top.flow, top.shown and not hidden, top.as_is or tag in ("pre", "textarea"))
+        style = self._rules.style(tag, dict(attrs))
+        displayed = top.displayed and tag not in NEVER_SHOWN and style.get("display") != "none"
+        # Unlike display, visibility can be given back to what is inside.
+        visible = style["visibility"] not in ("hidden", "collapse") if style.get("visibility", "inherit") != "inherit" else top.visible
+        element = Element(tag, top.flow, displayed, visible, top.as_is or tag in ("pre", "textarea"))
         if tag == "li":
             parent = next((e for e in reversed(self._open) if e.tag in ("ul", "ol")), None)
             if parent:
@@ -223,18 +303,19 @@ class PageReader(HTMLParser):
             self._count[element.tag] -= 1
             around, gap = self._open[-1], BLOCKS.get(element.tag, 0)
             if not element.own_flow:
-                if element.tag in BLOCKS and element.shown:
+                if element.tag in BLOCKS and element.displayed:
                     around.flow.block(gap)
                 continue
             self._nested -= 1
             lines = element.flow.finished()
-            if not element.shown:
+            if not element.displayed or not (lines or element.rows or element.visible or element.tag in ("td", "th")):
                 continue
             if element.tag in ("td", "th") and (table := self._table()) and table.own_flow and table.rows:
                 table.rows[-1].append(lines)
             elif element.tag == "li":
                 pad = " " * len(element.mark)
-                around.flow.write([(pad if i else element.mark) + x if x else x for i, x in enumerate(lines or [""])])
+                mark = element.mark if element.visible else pad
+                around.flow.write([(pad if i else mark) + x if x else x for i, x in enumerate(lines or [""])])
             elif element.tag == "table":
                 around.flow.write(lines + aligned(element.rows), gap)
             else:
@@ -247,7 +328,7 @@ class PageReader(HTMLParser):
 
 
 def visible_text(html: str) -> str:
-    reader = PageReader()
+    reader = PageReader(StyleRules(html))
     reader.feed(html)
     return reader.finished()
 
@@ -256,5 +337,7 @@ def page_texts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The pages (or their ``keep`` columns) with ``text``, all that a reader sees of ``html``.
 
     NULL and empty pages, and those with nothing to show, give empty text.
+    Repeated pages stay, each with its text. A ``text`` column of the pages is
+    replaced.
     """
     return map_texts(pages, "text string", lambda: lambda html: (visible_text(html),), keep=keep, text="html")
