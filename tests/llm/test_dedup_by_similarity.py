@@ -129,6 +129,32 @@ def test_pairs_in_a_family_with_a_common_template(spark):
     assert len(set(class_of.values())) > 50
 
 
+def groups_of_four():
+    """Made-up texts of 50 groups, each with rare runs that texts of other groups have too."""
+    # Groups of four texts are over 0.82 alike. Each text has 11 edits in common with one text each of other
+    # groups, to which it is under 0.79 alike, so its rarest runs lead to none of its own group.
+    rng = random.Random(13)
+    texts = {(g, m): [f"w{i}" for i in range(1200)] for g in range(50) for m in range(4)}
+    for g in range(50):
+        for slot in rng.sample(range(121, 199), 8):
+            word = f"edited{rng.randrange(10**9)}"
+            for m in range(4):
+                texts[g, m][slot * 6 + 3] = word
+    groups = list(range(50))
+    for k in range(11):
+        rng.shuffle(groups)
+        for one, other in zip(groups[:25], groups[25:]):
+            for m in range(4):
+                at = rng.randrange(11 * k, 11 * k + 11) * 6 + 3
+                texts[one, m][at] = texts[other, m][at] = f"edited{rng.randrange(10**9)}"
+    return [(g * 4 + m, " ".join(words)) for (g, m), words in texts.items()]
+
+
+def test_rare_runs_shared_with_other_texts(spark):
+    found = near_duplicates(spark.createDataFrame(groups_of_four(), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 4 * 4 for i in range(200)}
+
+
 def test_alignment_minds_the_order():
     a = np.arange(100, dtype=np.uint16)
     runs = labelled_runs(a)

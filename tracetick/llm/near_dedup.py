@@ -6,13 +6,13 @@ with the smallest values; put back in the order of the text, they form a key.
 Two texts share a key when they have the same runs in the same order, which is
 likely for small edits only.
 
-Texts that share a key are first compared with three leaders of that key, which
-links most of a large group at once. Texts that share a key and aren't in one
-class after that are keyed again, by those of their runs that the fewest others
-have, and compared with two leaders of each such run. So comparisons grow with
-the number of texts, however large a group is. A comparison aligns the runs of
-both texts in order, within the band that a similarity at the threshold can't
-leave. Texts linked by an alignment form classes.
+Each text is first compared with the one in the middle of its largest key,
+which links most of a large group at once. Texts that share a key and aren't in
+one class after that are joined by prefixes: of each text, only so many of its
+rarest runs as any similar text must share one of. This finds every similar pair
+among them, however large a group is, and pairs within a class aren't compared
+again. A comparison aligns the runs of both texts in order, within the band that
+a similarity at the threshold can't leave. Texts linked by an alignment form classes.
 """
 
 from __future__ import annotations
@@ -36,8 +36,6 @@ SIMILARITY = 0.8
 #: Keys of each text, and the runs that make up a key. At a similarity of 0.8,
 #: one key agrees with a chance of 0.41, and at least one of 16 with 0.9998.
 SKETCHES, RUNS_PER_KEY = 16, 4
-#: One run in so many is looked at to find rare ones, and the rarest of a text that are used.
-RUN_SHARE, RARE_RUNS = 4, 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) | np.uint64(1)
@@ -132,22 +130,25 @@ def _links(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return compared.mapInArrow(_linked, "a long, b long")
 
 
-def _run_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of ``text_id, class_id, words``, each text's runs in a fixed share of all hashes."""
+def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of ``text_id, class_id, words``, each text's runs and their number."""
     for batch in batches:
         for i in range(0, batch.num_rows, ROWS_AT_A_TIME):
             part = batch.slice(i, ROWS_AT_A_TIME)
-            runs = [labelled_runs(np.frombuffer(words, np.uint16)) for words in part.column(2).to_pylist()]
-            runs = [r[_mixed(r) % np.uint64(RUN_SHARE) == 0].view(np.int64) for r in runs]
-            row = pa.array(np.repeat(np.arange(len(runs)), [len(r) for r in runs]))
-            yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), pa.array(np.concatenate(runs))], ["text_id", "class_id", "run"])
+            runs = [labelled_runs(np.frombuffer(words, np.uint16)).view(np.int64) for words in part.column(2).to_pylist()]
+            sizes = np.array([len(r) for r in runs])
+            row = pa.array(np.repeat(np.arange(len(runs)), sizes))
+            columns = [part.column(0).take(row), part.column(1).take(row), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(runs))]
+            yield pa.RecordBatch.from_arrays(columns, ["text_id", "class_id", "size", "run"])
 
 
-def _pairs_by_rare_runs(shared: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of texts that share a key but no class, each text with the leaders of its rarest runs.
+def _pairs_across_classes(shared: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different classes, among them all similar texts that share a key.
 
-    In a family with a common template, two texts that are closer to each other
-    than to the rest have runs in common that few others have.
+    All texts put their runs in one order, the rarest first. From the first run
+    that two similar texts have in common, both must have enough runs left for
+    the similarity. So only a text's first runs can lead to a similar one, and
+    few others have those.
     """
     placed = shared.select("key", "text_id").join(classes.toDF("text_id", "class_id"), "text_id", "left").select(
         "key", "text_id", F.coalesce("class_id", "text_id").alias("class_id")
@@ -156,23 +157,22 @@ def _pairs_by_rare_runs(shared: DataFrame, classes: DataFrame, words: DataFrame)
     unsettled = placed.join(divided, "key").select("text_id", "class_id").distinct()
     runs = stored(
         unsettled.join(words.toDF("text_id", "words"), "text_id").select("text_id", "class_id", "words")
-        .mapInArrow(_run_sample, "text_id long, class_id long, run long"),
+        .mapInArrow(_all_runs, "text_id long, class_id long, size long, run long"),
         "unsettled-runs",
     )
-    # Runs within one class can't link it to another.
-    common = (
-        runs.groupBy("run").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
-        .where("least < most").select("run", "n")
-    )
-    rarest = F.row_number().over(Window.partitionBy("text_id").orderBy("n", "run"))
-    rare = stored(runs.join(common, "run").withColumn("place", rarest).where(F.col("place") <= RARE_RUNS), "rare-runs")
-    mixed = F.struct(F.xxhash64("text_id", "run").alias("order"), "text_id", "class_id")
-    leaders = rare.groupBy("run").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high")).select(
-        "run", F.explode(F.array("low", "high")).alias("leader")
+    # Runs within one class can't link it to another; they come before all others.
+    holders = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    common = holders.where("least < most").select("run", "n")
+    from_last = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("n"), F.desc("run")))
+    first = stored(
+        runs.join(common, "run").withColumn("left", from_last).where(F.col("left") >= SIMILARITY * F.col("size") - 1e-9).drop("n"),
+        "first-runs",
     )
+    x, y = first.alias("x"), first.alias("y")
+    enough = F.least("x.left", "y.left") >= SIMILARITY / (1 + SIMILARITY) * (F.col("x.size") + F.col("y.size")) - 1e-9
     return (
-        rare.join(leaders, "run").where("class_id != leader.class_id")
-        .select(F.greatest("text_id", "leader.text_id").alias("a"), F.least("text_id", "leader.text_id").alias("b")).distinct()
+        x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.text_id") > F.col("y.text_id")) & (F.col("x.class_id") != F.col("y.class_id")) & enough)
+        .select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
     )
 
 
@@ -195,24 +195,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = stored(firsts.select("text_id", F.explode("keys").alias("key")), "order-keys")
 
     # A text that shares keys with many others stands in the middle of its
-    # group, so even the outermost texts are likely to be similar to it. Two
-    # more leaders are picked by ids mixed with the key, others for every key.
+    # group, so even the outermost texts are likely to be similar to it. Each
+    # text is compared with the one in the middle of its largest key.
     sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(keyed.join(sizes, "key"), "shared-keys")
     middle = shared.groupBy("text_id").agg(F.sum("n").alias("mates"))
-    mixed = F.col("text_id").bitwiseXOR(F.col("key"))
-    leaders = (
-        shared.join(middle, "text_id").groupBy("key")
-        .agg(F.max(F.struct("mates", "text_id"))["text_id"].alias("mid"), F.min(mixed).alias("low"), F.max(mixed).alias("high"))
-        .select("key", F.explode(F.array("mid", F.col("low").bitwiseXOR(F.col("key")), F.col("high").bitwiseXOR(F.col("key")))).alias("leader"))
-    )
-    pairs = (
-        shared.join(leaders, "key").where("text_id != leader")
-        .select(F.greatest("text_id", "leader").alias("a"), F.least("text_id", "leader").alias("b")).distinct()
+    leaders = shared.join(middle, "text_id").groupBy("key").agg(F.max(F.struct("mates", "text_id")).alias("leader"))
+    led = shared.join(leaders, "key").where("text_id != leader.text_id").groupBy("text_id").agg(
+        F.max(F.struct("n", "leader"))["leader"]["text_id"].alias("leader")
     )
+    pairs = led.select(F.greatest("text_id", "leader").alias("a"), F.least("text_id", "leader").alias("b")).distinct()
     words = sketched.select("doc_id", "words")
     classes = connected_components(_links(pairs, words))
-    missed = _links(_pairs_by_rare_runs(shared, classes, words), words)
+    missed = _links(_pairs_across_classes(shared, classes, words), words)
     classes = connected_components(classes.toDF("a", "b").union(missed))
 
     named = texts.join(classes.toDF("text_id", "component"), "text_id", "left").select(
