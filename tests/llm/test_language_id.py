@@ -72,3 +72,14 @@ def test_odd_rows(spark, odd_docs, no_docs):
     untaught = fit_languages(no_docs.withColumn("lang", F.lit("en")))
     assert {r["lang_pred"] for r in predicted_languages(odd_docs, untaught).collect()} == {"und"}
     assert predicted_languages(no_docs, fitted).count() == 0
+
+
+def test_every_text_teaches(spark):
+    # Made-up texts: one in 300 of each language has words that no other has.
+    usual = {"aa": "lemo sati rudo", "bb": "kefi zunu tobi"}
+    rare = {"aa": "vrixxoq", "bb": "jwyqqeh"}
+    rows = [(i * 2 + k, lang, rare[lang] if i % 300 == 7 else usual[lang]) for i in range(3000) for k, lang in enumerate(usual)]
+    fitted = fit_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    bits = cross_entropy(fitted.models, [characters(rare[lang]) for lang in usual])
+    samples = {lang: np.concatenate([sequences(characters(t)) for _, of, t in rows if of == lang]) for lang in usual}
+    assert np.allclose(bits, cross_entropy(joined_models(samples), [characters(rare[lang]) for lang in usual]), atol=1e-4)

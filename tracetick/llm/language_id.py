@@ -16,17 +16,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tracetick.llm.texts import ROWS_AT_A_TIME
+from tracetick.llm.texts import ROWS_AT_A_TIME, stored
 
 #: Characters of a sequence: one and the three before it.
 ORDER = 4
 #: Characters scored at a time, so that long texts need no more memory.
 MAX_CHARS = 250_000
+#: Distinct sequences that a task counts before it hands them on.
+MAX_SEQUENCES = 2_000_000
+#: The share of texts whose deviation counts as usual; a few are in another language than they say.
+USUAL_SHARE = 0.9975
 UNKNOWN = "und"
 
 _FACTORS = np.random.default_rng(9).integers(1, 2**63, ORDER, dtype=np.uint64) | np.uint64(1)
@@ -132,9 +136,13 @@ def _known(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarr
 
 
 def joined_models(samples: dict[str, np.ndarray]) -> CharacterModels:
-    """Models of all languages, from the sequences in a sample of each one's texts."""
-    languages = sorted(samples)
-    distinct = {lang: np.unique(samples[lang], axis=0, return_counts=True) for lang in languages}
+    """Models of all languages, from all sequences in each one's texts."""
+    return counted_models({lang: np.unique(rows, axis=0, return_counts=True) for lang, rows in samples.items()})
+
+
+def counted_models(distinct: dict[str, tuple[np.ndarray, np.ndarray]]) -> CharacterModels:
+    """Models of all languages, from the distinct sequences of each one and how often each occurs."""
+    languages = sorted(distinct)
     n_characters = len(np.unique(np.concatenate([rows[:, 0] for rows, _ in distinct.values()]))) + 1
     models = [_one_language(*distinct[lang], n_characters) for lang in languages]
     every = np.unique(np.concatenate([rows for rows, _ in distinct.values()]), axis=0)
@@ -179,7 +187,7 @@ def cross_entropy(models: CharacterModels, texts: list[np.ndarray]) -> np.ndarra
 @dataclass
 class LanguageIdentifier:
     """``sharpness`` turns differences in bits into shares; ``usual`` and ``spread`` are a language's bits
-    per character and how much they vary for a text of one character; ``limit`` is the largest deviation."""
+    per character and how much they vary for a text of one character; ``limit`` is the largest deviation that isn't rejected."""
 
     models: CharacterModels
     sharpness: float
@@ -188,34 +196,107 @@ class LanguageIdentifier:
     limit: float
 
 
-def fit_languages(learn: DataFrame, sample_rows: int = 400) -> LanguageIdentifier | None:
-    """Learn from the whole ``text`` of at most ``sample_rows`` rows of each ``lang``, taken by a hash of ``doc_id``.
+def _sequence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of ``text, lang, held``, how often each sequence occurs in a language: in texts not held back, and in all."""
+    found: dict[str, tuple[np.ndarray, ...]] = {}
+    pending: dict[str, list[tuple[np.ndarray, bool]]] = {}
+
+    def add(lang: str) -> None:
+        parts = pending.pop(lang)
+        rows = np.concatenate([rows for rows, _ in parts])
+        taught = np.repeat([not held for _, held in parts], [len(rows) for rows, _ in parts])
+        counts = np.stack([taught, np.ones(len(rows), int)], 1)
+        if lang in found:
+            rows, counts = np.concatenate([found[lang][0], rows]), np.concatenate([found[lang][1], counts])
+        _, first, of = np.unique(_hashes(rows)[-1], return_index=True, return_inverse=True)
+        found[lang] = rows[first], np.stack([np.bincount(of, c) for c in counts.T], 1).astype(int)
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang in list(pending):
+            add(lang)
+        for lang, (rows, counts) in found.items():
+            newest, oldest = (rows[:, k].astype(np.int64) << 32 | rows[:, k + 1] for k in (0, 2))
+            columns = [pa.array([lang] * len(rows), pa.string()), *map(pa.array, (newest, oldest, counts[:, 0], counts[:, 1]))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "newest", "oldest", "taught", "whole"])
+        found.clear()
+
+    sizes: dict[str, int] = {}
+    for batch in batches:
+        for text, lang, held in zip(*batch.columns):
+            codes, lang = characters(text.as_py()), lang.as_py()
+            if not (codes != 32).any():
+                continue
+            rows = sequences(codes)
+            for k in range(0, len(rows), MAX_CHARS):
+                pending.setdefault(lang, []).append((rows[k : k + MAX_CHARS], held.as_py()))
+                sizes[lang] = sizes.get(lang, 0) + len(pending[lang][-1][0])
+                if sizes[lang] >= MAX_CHARS:
+                    add(lang)
+                    sizes[lang] = 0
+        if sum(len(rows) for rows, _ in found.values()) > MAX_SEQUENCES:
+            yield from counted()
+            sizes.clear()
+    yield from counted()
+
+
+def _calibration(texts: DataFrame, models: CharacterModels) -> tuple[float, np.ndarray, np.ndarray, float]:
+    """``sharpness, usual, spread, limit`` of a ``LanguageIdentifier``, from all of the texts."""
+    tried = [2.0**k for k in range(-2, 8)]
 
-    Three quarters of them make the models, the others the calibration. Rows
-    without a language or without letters teach nothing; None if no row does.
-    The models take about 1 MB for each language and language they are compared
-    with, which suits tens of languages.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, ROWS_AT_A_TIME):
+                batch = whole.slice(k, ROWS_AT_A_TIME)
+                spoken = [(models.languages.index(lang.as_py()), codes) for text, lang in zip(batch.column(0), batch.column(1))
+                          if ((codes := characters(text.as_py())) != 32).any()]
+                if not spoken:
+                    continue
+                truth, every = np.array([i for i, _ in spoken]), np.arange(len(spoken))
+                bits = cross_entropy(models, [codes for _, codes in spoken])
+                loss = np.stack([-np.log(np.maximum(_shares(bits, s)[every, truth], 1e-9)) for s in tried], 1)
+                columns = [pa.array(truth), pa.array(bits[every, truth]), pa.array(np.sqrt([len(codes) for _, codes in spoken])), pa.array(loss.tolist())]
+                yield pa.RecordBatch.from_arrays(columns, ["truth", "own", "root", "loss"])
+
+    scored = stored(texts.select("text", "lang").mapInArrow(run, "truth long, own double, root double, loss array<double>"), "language-bits")
+    losses = scored.agg(*[F.sum(F.col("loss")[i]) for i in range(len(tried))]).first()
+    sharpness = tried[int(np.argmin(losses))]
+    usual = np.full(len(models.languages), scored.agg(F.avg("own")).first()[0])
+    for r in scored.groupBy("truth").agg((F.sum(F.col("own") * F.col("root")) / F.sum("root")).alias("usual")).collect():
+        usual[r["truth"]] = r["usual"]
+    deviation = (F.col("own") - F.array(*[F.lit(float(u)) for u in usual])[F.col("truth")]) * F.col("root")
+    varied = F.stddev_pop(deviation).alias("spread")
+    spread = np.full(len(usual), max(scored.agg(varied).first()[0], 0.5))
+    for r in scored.groupBy("truth").agg(varied).collect():
+        spread[r["truth"]] = max(r["spread"], 0.5)
+    far = deviation / F.array(*[F.lit(float(s)) for s in spread])[F.col("truth")]
+    return sharpness, usual, spread, 1.5 * max(scored.agg(F.percentile_approx(far, USUAL_SHARE)).first()[0], 4.0)
+
+
+def fit_languages(learn: DataFrame) -> LanguageIdentifier | None:
+    """Learn from the whole ``text`` of every row with a ``lang``.
+
+    A quarter of the rows, by a hash of ``doc_id``, is first held back from the
+    models to calibrate them; the final models count all rows. Rows without a
+    language or without letters teach nothing; None if no row does. Counts are
+    summed on the executors. Only distinct sequences of four characters come
+    to the driver, and their number levels off as texts are added.
     """
-    learn = learn.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    in_order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = learn.select("doc_id", "lang").withColumn("n", F.row_number().over(in_order)).where(F.col("n") <= sample_rows)
-    rows = learn.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"]).select("lang", "n", "text").collect()
-    texts = [(r["lang"], r["n"], characters(r["text"])) for r in sorted(rows, key=lambda r: (r["lang"], r["n"], r["text"]))]
-    texts = [(lang, n, codes) for lang, n, codes in texts if (codes != 32).any()]
-    languages = sorted({lang for lang, _, _ in texts})
-    if not languages:
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    learn = learn.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang", held.alias("held"))
+    counts = learn.mapInArrow(_sequence_counts, "lang string, newest long, oldest long, taught long, whole long")
+    table = counts.groupBy("lang", "newest", "oldest").agg(F.sum("taught").alias("taught"), F.sum("whole").alias("whole")).toArrow()
+    if not table.num_rows:
         return None
-    samples = {lang: [sequences(c) for of, n, c in texts if of == lang and n % 4] for lang in languages}
-    samples = {lang: np.concatenate(s or [sequences(c) for of, _, c in texts if of == lang]) for lang, s in samples.items()}
-    models = joined_models(samples)
-    held = [(languages.index(lang), codes) for lang, n, codes in texts if n % 4 == 0] or [(languages.index(lang), c) for lang, _, c in texts]
-    bits, truth = cross_entropy(models, [codes for _, codes in held]), np.array([i for i, _ in held])
-    sharpness = min((2.0**k for k in range(-2, 8)), key=lambda s: -np.log(np.maximum(_shares(bits, s)[np.arange(len(held)), truth], 1e-9)).sum())
-    own, root = bits[np.arange(len(held)), truth], np.sqrt([len(codes) for _, codes in held])
-    usual = np.array([np.average(own[truth == i], weights=root[truth == i]) if (truth == i).any() else own.mean() for i in range(len(languages))])
-    deviation = (own - usual[truth]) * root
-    spread = np.array([max(deviation[truth == i].std(), 0.5) if (truth == i).any() else max(deviation.std(), 0.5) for i in range(len(languages))])
-    return LanguageIdentifier(models, sharpness, usual, spread, 1.5 * max((deviation / spread[truth]).max(), 4.0))
+    newest, oldest, taught, whole = (table[c].to_numpy() for c in ("newest", "oldest", "taught", "whole"))
+    rows = np.stack([newest >> 32, newest & 0xFFFFFFFF, oldest >> 32, oldest & 0xFFFFFFFF], 1)
+    names = table["lang"].combine_chunks().dictionary_encode()
+    of = {lang: names.indices.to_numpy() == i for i, lang in enumerate(names.dictionary.to_pylist())}
+    every = {lang: (rows[at], whole[at]) for lang, at in of.items()}
+    models = counted_models(every)
+    without_held = {lang: (rows[at & (taught > 0)], taught[at & (taught > 0)]) for lang, at in of.items()}
+    without_held = {lang: found if len(found[0]) else every[lang] for lang, found in without_held.items()}
+    texts = learn.where("held") if taught.sum() < whole.sum() else learn
+    return LanguageIdentifier(models, *_calibration(texts, counted_models(without_held)))
 
 
 def _shares(bits: np.ndarray, sharpness: float) -> np.ndarray:
