@@ -183,3 +183,16 @@ def test_stream_series_ticks_on_fixed_origin(spark, tmp_path):
     got = S.stream_usage_series(spark, src, str(tmp_path / "t"), str(tmp_path / "c"))
     cpu = {r["time_stamp"] // US: r["sum_mean_cpu_usage"] for r in got.collect()}
     assert cpu == {300: 1.0, 1500: 6.0}
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    from tracetick.schema import USAGE_TABLE_SCHEMA
+
+    # Made-up records, one in each of 40 files.
+    us = 1_000_000
+    given = {"start_time": 1400 * us, "end_time": 1600 * us, "mean_cpu_usage": 1.0}
+    rows = [tuple((given | {"part": f"p{i}"}).get(f.name) for f in USAGE_TABLE_SCHEMA.fields) for i in range(40)]
+    spark.createDataFrame(rows, USAGE_TABLE_SCHEMA).write.partitionBy("part").parquet(str(tmp_path / "src"))
+    found = S.stream_usage_series(spark, str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "c")).collect()
+    assert [(r["time_stamp"], r["sum_mean_cpu_usage"]) for r in found] == [(1500 * us, 40.0)]
+    assert spark.read.parquet(str(tmp_path / "t")).select("batch").distinct().count() == 1

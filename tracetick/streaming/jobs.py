@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracetick.functions.time import to_seconds, trace_day
 from tracetick.operators.events import state_partials, states_from_partials
@@ -39,15 +40,19 @@ STREAM_STEP_US = 600_000_000
 # origin + k * step for any integer k, below the origin as well as above.
 OPEN_END_US = 1 << 60
 TICKS_BEFORE_ORIGIN = 10**9
+# Every micro-batch has a fixed cost, so many small files are read in one.
+BYTES_PER_BATCH = 128 << 20
 
 
-def read_usage_stream(spark: SparkSession, source: str, files_per_batch: int = 8) -> DataFrame:
+def _read_files(spark: SparkSession, source: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
+    """Parquet files landing under ``source``, so many in a micro-batch or, if None, by their size."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
+
+
+def read_usage_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Usage files (Parquet, 21 columns) landing under ``source``, as a stream."""
-    return (
-        spark.readStream.schema(USAGE_TABLE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    return _read_files(spark, source, USAGE_TABLE_SCHEMA, files_per_batch)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -85,7 +90,7 @@ def stream_usage_series(
     checkpoint: str,
     origin: int = STREAM_ORIGIN_US,
     step: int = STREAM_STEP_US,
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Cluster series from streamed usage files on a fixed-origin grid.
 
@@ -102,7 +107,7 @@ def stream_usage_series(
 
 
 def stream_job_catalog(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Job catalog from streamed usage files: state per (job, day) count."""
     usage = read_usage_stream(spark, source, files_per_batch)
@@ -117,7 +122,7 @@ def stream_job_catalog(
 
 
 def stream_part_index(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Per-file bounds from streamed usage files; a file landing in pieces is one row."""
     usage = read_usage_stream(spark, source, files_per_batch)
@@ -129,7 +134,7 @@ def stream_part_index(
 
 
 def stream_hourly_load(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Time-weighted CPU and memory per trace hour from streamed usage files."""
     usage = read_usage_stream(spark, source, files_per_batch)
@@ -159,7 +164,7 @@ def stream_hourly_load(
 
 
 def stream_job_state(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Latest lifecycle state per job from streamed event files.
 
@@ -169,11 +174,7 @@ def stream_job_state(
     earlier time can change, and SUBMIT events are kept as a set of distinct
     events per job (a handful), whose size is the submit count.
     """
-    events = (
-        spark.readStream.schema(JOB_EVENTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    events = _read_files(spark, source, JOB_EVENTS_SCHEMA, files_per_batch)
     agg = states_from_partials(state_partials(events)).select(
         "job_id", "state", "state_time", "n_submits"
     )
@@ -181,18 +182,14 @@ def stream_job_state(
 
 
 def stream_usage_ingest(
-    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse streamed raw lines; append typed records and quarantined lines to tables.
 
     Both outputs use Spark's file sink, whose commit log makes appends
     exactly-once across restarts; each has its own checkpoint.
     """
-    lines = (
-        spark.readStream.schema("file string, line_no long, line string")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    lines = _read_files(spark, source, "file string, line_no long, line string", files_per_batch)
     parsed = parse_usage_lines(lines)
     _run(
         good_lines(parsed).writeStream.format("parquet").option("path", join(out, "records")),
