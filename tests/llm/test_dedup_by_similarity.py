@@ -4,9 +4,9 @@ import random
 
 import numpy as np
 
-from tracetick.llm import fingerprints
+from tracetick.llm import fingerprints, near_dedup
 from tracetick.llm.line_dedup import lines_of, without_repeats
-from tracetick.llm.near_dedup import aligned_similarity, labelled_runs, near_duplicates
+from tracetick.llm.near_dedup import aligned_similarity, common_length, labelled_runs, near_duplicates
 
 LINES = [f"line number {i} of a passage that was made up for this test {i * 7}" for i in range(40)]
 
@@ -163,6 +163,39 @@ def test_alignment_minds_the_order():
     assert len(set(labelled_runs(np.zeros(50, np.uint16)).tolist())) == 46
 
 
+def test_common_length_equals_brute_force(monkeypatch):
+    monkeypatch.setattr(near_dedup, "BITS_AT_A_TIME", 7)
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        a, b = (rng.integers(0, 4, rng.integers(0, 30)) for _ in range(2))
+        best = [0] * (len(b) + 1)
+        for x in a:
+            row = [0]
+            for j, y in enumerate(b):
+                row.append(best[j] + 1 if x == y else max(best[j + 1], row[-1]))
+            best = row
+        assert common_length(a, b) == best[-1]
+
+
+def test_large_group_with_a_repeated_phrase(spark, monkeypatch):
+    # Made-up texts: 0 to 60 words of their own, then one phrase 150 times, in half of them from its second word.
+    rng = random.Random(17)
+    rows = []
+    for i in range(300):
+        own = [f"own{rng.randrange(10**9)}" for _ in range(rng.randrange(61))]
+        rows.append((i, " ".join(own + ["again", "and"][i % 2 :] + ["again", "and"] * 150)))
+    compared, links = [], near_dedup._links
+
+    def counted(pairs, words):
+        compared.append(pairs.count())
+        return links(pairs, words)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["class_id"] for r in found} == {0}
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_fingerprints(spark, odd_docs, no_docs):
     rows = [(i, f"The cat {w} sat on the mat of a house and the dog {w} was in the garden with a ball") for i, w in enumerate("xxyz")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").union(odd_docs.select("doc_id", "text"))

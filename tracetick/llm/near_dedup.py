@@ -9,9 +9,10 @@ likely for small edits only.
 Each text is first compared with the one in the middle of its largest key,
 which links most of a large group at once. Texts that share a key and aren't in
 one class after that are joined by prefixes: of each text, only so many of its
-rarest runs as any similar text must share one of. This finds every similar pair
-among them, however large a group is, and pairs within a class aren't compared
-again. A comparison aligns the runs of both texts in order, within the band that
+rarest runs as any similar text must share one of. First each is compared with
+the shortest text that shares such a run, then with all that are still in other
+classes. This finds every similar pair among them, however large a group is, and
+pairs within a class aren't compared again. A comparison aligns the runs of both texts in order, within the band that
 a similarity at the threshold can't leave. Texts linked by an alignment form classes.
 """
 
@@ -36,6 +37,8 @@ SIMILARITY = 0.8
 #: Keys of each text, and the runs that make up a key. At a similarity of 0.8,
 #: one key agrees with a chance of 0.41, and at least one of 16 with 0.9998.
 SKETCHES, RUNS_PER_KEY = 16, 4
+#: Runs of one text that are aligned at once, one bit each.
+BITS_AT_A_TIME = 4096
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) | np.uint64(1)
@@ -46,15 +49,19 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def labelled_runs(words: np.ndarray) -> np.ndarray:
-    """Hashes of a text's runs of five words, all different: each counts its earlier copies.
-
-    A text of fewer words is one run.
-    """
+def plain_runs(words: np.ndarray) -> np.ndarray:
+    """Hashes of a text's runs of five words. A text of fewer words is one run."""
     n = max(1, len(words) - WORDS + 1)
     runs = np.zeros(n, np.uint64)
     for i in range(min(WORDS, len(words))):
         runs = _mixed(runs + words[i : i + n].astype(np.uint64) + np.uint64(1))
+    return runs
+
+
+def labelled_runs(words: np.ndarray) -> np.ndarray:
+    """Hashes of a text's runs of five words, all different: each counts its earlier copies."""
+    runs = plain_runs(words)
+    n = len(runs)
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -99,6 +106,45 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return matched / (len(a) + len(b) - matched)
 
 
+def common_length(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest sequence that is in both arrays in this order, with gaps.
+
+    The arrays may repeat values. One bit stands for each value of ``a``, so a
+    step over ``b`` compares a whole portion of ``a`` at once.
+    """
+    total, carries, steps = 0, bytearray(len(b)), b.tolist()
+    for start in range(0, len(a), BITS_AT_A_TIME):
+        part = a[start : start + BITS_AT_A_TIME].tolist()
+        places: dict[int, int] = {}
+        for i, value in enumerate(part):
+            places[value] = places.get(value, 0) | 1 << i
+        size, full = len(part), (1 << len(part)) - 1
+        open_places = full
+        for j, value in enumerate(steps):
+            here = open_places & places.get(value, 0)
+            if here or carries[j]:
+                added = open_places + here + carries[j]
+                carries[j] = added >> size
+                open_places = (added | open_places - here) & full
+        total += size - open_places.bit_count()
+    return total
+
+
+def similar(a: np.ndarray, b: np.ndarray, runs_a: np.ndarray, runs_b: np.ndarray) -> bool:
+    """Whether two texts align, given their words and labelled runs.
+
+    If one text has a word more before a phrase that repeats, the labels of its
+    runs alternate in another order. Such texts are aligned without labels.
+    """
+    if aligned_similarity(runs_a, runs_b) >= SIMILARITY - 1e-9:
+        return True
+    least = SIMILARITY / (1 + SIMILARITY) * (len(runs_a) + len(runs_b)) - 1e-9
+    if min(len(runs_a), len(runs_b)) < least or len(np.intersect1d(runs_a, runs_b, assume_unique=True)) < least:
+        return False
+    a, b = plain_runs(a), plain_runs(b)
+    return len(np.unique(a)) < len(a) and len(np.unique(b)) < len(b) and common_length(a, b) >= least
+
+
 def _sketcher() -> Callable[[str], tuple]:
     def sketch(text: str) -> tuple:
         words = words_of(text.lower())
@@ -110,14 +156,15 @@ def _sketcher() -> Callable[[str], tuple]:
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of pairs ``a, b, words_a, words_b``, those whose texts align."""
-    last, runs = None, None
+    last, b, runs_b = None, None, None
     for batch in batches:
         keep = []
         for words_a, words_b in zip(batch.column(2), batch.column(3)):
             if (words_b := words_b.as_py()) != last:
-                last, runs = words_b, labelled_runs(np.frombuffer(words_b, np.uint16))
-            other = labelled_runs(np.frombuffer(words_a.as_py(), np.uint16))
-            keep.append(aligned_similarity(other, runs) >= SIMILARITY - 1e-9)
+                last, b = words_b, np.frombuffer(words_b, np.uint16)
+                runs_b = labelled_runs(b)
+            a = np.frombuffer(words_a.as_py(), np.uint16)
+            keep.append(similar(a, b, labelled_runs(a), runs_b))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -142,8 +189,8 @@ def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["text_id", "class_id", "size", "run"])
 
 
-def _pairs_across_classes(shared: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different classes, among them all similar texts that share a key.
+def _first_runs(shared: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
+    """``run, text_id, class_id, size, left`` of the runs by which a text can be similar to one of another class.
 
     All texts put their runs in one order, the rarest first. From the first run
     that two similar texts have in common, both must have enough runs left for
@@ -164,16 +211,45 @@ def _pairs_across_classes(shared: DataFrame, classes: DataFrame, words: DataFram
     holders = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
     common = holders.where("least < most").select("run", "n")
     from_last = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("n"), F.desc("run")))
-    first = stored(
+    return stored(
         runs.join(common, "run").withColumn("left", from_last).where(F.col("left") >= SIMILARITY * F.col("size") - 1e-9).drop("n"),
         "first-runs",
     )
-    x, y = first.alias("x"), first.alias("y")
+
+
+def _joined(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of a text in each table that share a run, differ in class and have enough runs left."""
+    x, y = x.alias("x"), y.alias("y")
     enough = F.least("x.left", "y.left") >= SIMILARITY / (1 + SIMILARITY) * (F.col("x.size") + F.col("y.size")) - 1e-9
     return (
-        x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.text_id") > F.col("y.text_id")) & (F.col("x.class_id") != F.col("y.class_id")) & enough)
-        .select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
+        x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.class_id") != F.col("y.class_id")) & enough)
+        .select(F.greatest("x.text_id", "y.text_id").alias("a"), F.least("x.text_id", "y.text_id").alias("b")).distinct()
+    )
+
+
+def _pairs_with_shortest(first: DataFrame) -> DataFrame:
+    """Each text with the shortest one that has the same first run.
+
+    Texts with a long part in common are the more similar, the less else they
+    have. So the shortest one links most of a group.
+    """
+    shortest = first.groupBy("run").agg(F.min(F.struct("size", "text_id", "class_id", "left")).alias("text"))
+    return _joined(first, shortest.select("run", "text.*"))
+
+
+def _pairs_across_classes(first: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of different classes, among them all similar texts that share a key."""
+    placed = first.drop("class_id").join(classes.toDF("text_id", "class_id"), "text_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "text_id")
+    )
+    # One text of each pair is outside the largest class, so that class isn't joined with itself.
+    largest = (
+        placed.groupBy("run", "class_id").agg(F.count("*").alias("n"))
+        .groupBy("run").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("largest"), F.count("*").alias("classes"))
+        .where("classes > 1").drop("classes")
     )
+    divided = stored(placed.join(largest, "run"), "divided-runs")
+    return _joined(divided, divided.where("class_id != largest"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -207,7 +283,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = led.select(F.greatest("text_id", "leader").alias("a"), F.least("text_id", "leader").alias("b")).distinct()
     words = sketched.select("doc_id", "words")
     classes = connected_components(_links(pairs, words))
-    missed = _links(_pairs_across_classes(shared, classes, words), words)
+    first = _first_runs(shared, classes, words)
+    near = _links(_pairs_with_shortest(first), words)
+    classes = connected_components(classes.toDF("a", "b").union(near))
+    missed = _links(_pairs_across_classes(first, classes), words)
     classes = connected_components(classes.toDF("a", "b").union(missed))
 
     named = texts.join(classes.toDF("text_id", "component"), "text_id", "left").select(
