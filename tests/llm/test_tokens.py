@@ -3,7 +3,9 @@ from __future__ import annotations
 import tiktoken
 
 from tests.conftest import data_root
-from tracetick.llm.byte_bpe import Utf8Stream, decode_ids, default_ranks, encode_texts, parse_ranks, read_rank_file, split_pieces
+from tracetick.llm.byte_bpe import (
+    MergeTransducer, Utf8Stream, decode_ids, default_ranks, encode_texts, parse_ranks, read_rank_file, split_pieces,
+)
 from tracetick.llm.queries import read_table
 from tracetick.llm.token_counts import LongestMatchCounter, token_counts
 
@@ -27,6 +29,17 @@ def test_ids_and_round_trip(spark, odd_docs):
         assert row["ids"] == known.encode_ordinary(row["text"])
 
 
+def test_rare_words_make_few_arcs():
+    # Made-up words that differ after their first bytes.
+    known = ranks()
+    one = MergeTransducer(known)
+    library = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=known, special_tokens={})
+    for i in range(2000):
+        word = f" rareword{i * 7919:x}ation"
+        assert one.encode(word.encode()) == library.encode_ordinary(word)
+    assert len(one._arcs) < 20
+
+
 def test_utf8_in_any_portions():
     text = "aé你🎉z"
     for size in range(1, 8):

@@ -41,6 +41,9 @@ _SPLIT_LATIN = re.compile(
 #: Remembered pieces and arcs; beyond these numbers the memory starts anew.
 MAX_PIECES = 200_000
 MAX_ARCS = 250_000
+#: Most words that come once differ from others after their first bytes. From there on, pieces
+#: of up to ``SHORT`` bytes make no new arcs.
+REMEMBERED_BYTES, SHORT = 7, 64
 
 
 def default_ranks() -> str:
@@ -88,15 +91,39 @@ class MergeTransducer:
     def encode(self, piece: bytes) -> list[int]:
         if len(self._arcs) > MAX_ARCS:
             self._reset()
-        out, state, arcs = [], 0, self._arcs
-        for byte in piece:
-            arc = arcs.get(state << 8 | byte) or self._arc(state, byte)
+        out, state, arcs, short = [], 0, self._arcs, len(piece) <= SHORT
+        for at, byte in enumerate(piece):
+            arc = arcs.get(state << 8 | byte)
+            if arc is None:
+                if short and at >= REMEMBERED_BYTES:
+                    return out + self._rest(state, piece[at:])
+                arc = self._arc(state, byte)
             state = arc[0]
             if arc[1]:
                 out += arc[1]
         out += self._states[state][-1][1][1:]
         return out
 
+    def _rest(self, state: int, piece: bytes) -> list[int]:
+        """The tokens from a state to the end of a short piece, without making states or arcs."""
+        child, ends, inner, legal_pairs = self._child, self._ends, self._inner, self._legal_pairs
+        places = self._states[state]
+        for byte in piece:
+            after, here = [], None
+            for node, path in places:
+                node = child.get(node << 8 | byte)
+                if node is None:
+                    continue
+                if here is None and (token := ends[node]) >= 0:
+                    legal = legal_pairs.get(path[-1] << 32 | token)
+                    if self._legal(path[-1], token) if legal is None else legal:
+                        here = (*path, token)
+                if inner[node]:
+                    after.append((node, path))
+            after.append((0, here))
+            places = after
+        return list(here[1:])
+
     def _arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         child, ends, inner = self._child, self._ends, self._inner
         places, here = [], None
