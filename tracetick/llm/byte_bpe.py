@@ -38,7 +38,7 @@ _SPLIT_LATIN = re.compile(
     .replace("{N}", "0-9\xb2\xb3\xb9\xbc-\xbe")
     .replace("{W}", "\t-\r \x85\xa0")
 ).findall
-#: Remembered pieces and arcs; beyond these numbers the memory starts anew.
+#: Remembered pieces, and arcs with pairs of tokens; beyond these numbers the memory starts anew.
 MAX_PIECES = 200_000
 MAX_ARCS = 250_000
 #: Most words that come once differ from others after their first bytes. From there on, pieces
@@ -89,7 +89,7 @@ class MergeTransducer:
         self._legal_pairs: dict[int, bool] = {}
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self._arcs) > MAX_ARCS:
+        if len(self._arcs) + len(self._legal_pairs) > MAX_ARCS:
             self._reset()
         out, state, arcs, short = [], 0, self._arcs, len(piece) <= SHORT
         for at, byte in enumerate(piece):
