@@ -196,6 +196,29 @@ def test_large_group_with_a_repeated_phrase(spark, monkeypatch):
     assert sum(compared) < 5 * len(rows)
 
 
+def test_copies_of_a_run_take_one_row(spark, monkeypatch):
+    # Made-up texts: 100 words that two texts share but for one, then one phrase 150 times in all texts.
+    # Texts of one pair are over 0.9 alike, texts of different pairs under 0.6.
+    rng = random.Random(19)
+    rows = []
+    for i in range(0, 80, 2):
+        own = [f"own{rng.randrange(10**9)}" for _ in range(100)]
+        rows += [(i, " ".join(own + ["again", "and"] * 150)), (i + 1, " ".join(own[:50] + ["edited"] + own[51:] + ["again", "and"] * 150))]
+    per_text, stored = [], near_dedup.stored
+
+    def counted(table, name):
+        found = stored(table, name)
+        if name == "unsettled-runs":
+            per_text.extend(r["count"] for r in found.groupBy("text_id").count().collect())
+        return found
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 2 * 2 for i in range(80)}
+    # Each text has 396 runs, of which 102 differ.
+    assert set(per_text) == {102}
+
+
 def test_fingerprints(spark, odd_docs, no_docs):
     rows = [(i, f"The cat {w} sat on the mat of a house and the dog {w} was in the garden with a ball") for i, w in enumerate("xxyz")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").union(odd_docs.select("doc_id", "text"))

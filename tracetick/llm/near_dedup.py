@@ -178,15 +178,16 @@ def _links(pairs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of ``text_id, class_id, words``, each text's runs and their number."""
+    """Of ``text_id, class_id, words``, each text's number of runs, and its different runs with their copies."""
     for batch in batches:
         for i in range(0, batch.num_rows, ROWS_AT_A_TIME):
             part = batch.slice(i, ROWS_AT_A_TIME)
-            runs = [labelled_runs(np.frombuffer(words, np.uint16)).view(np.int64) for words in part.column(2).to_pylist()]
-            sizes = np.array([len(r) for r in runs])
-            row = pa.array(np.repeat(np.arange(len(runs)), sizes))
-            columns = [part.column(0).take(row), part.column(1).take(row), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(runs))]
-            yield pa.RecordBatch.from_arrays(columns, ["text_id", "class_id", "size", "run"])
+            texts = [np.unique(plain_runs(np.frombuffer(words, np.uint16)), return_counts=True) for words in part.column(2).to_pylist()]
+            row = np.repeat(np.arange(len(texts)), [len(runs) for runs, _ in texts])
+            sizes = np.array([copies.sum() for _, copies in texts])
+            runs, copies = (np.concatenate(c) for c in zip(*texts))
+            columns = [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), *map(pa.array, (sizes[row], runs.view(np.int64), copies))]
+            yield pa.RecordBatch.from_arrays(columns, ["text_id", "class_id", "size", "run", "copies"])
 
 
 def _first_runs(shared: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
@@ -195,7 +196,8 @@ def _first_runs(shared: DataFrame, classes: DataFrame, words: DataFrame) -> Data
     All texts put their runs in one order, the rarest first. From the first run
     that two similar texts have in common, both must have enough runs left for
     the similarity. So only a text's first runs can lead to a similar one, and
-    few others have those.
+    few others have those. Copies of a run stay in one row while they are put in
+    order, the last copy first; only those among the first runs get their own.
     """
     placed = shared.select("key", "text_id").join(classes.toDF("text_id", "class_id"), "text_id", "left").select(
         "key", "text_id", F.coalesce("class_id", "text_id").alias("class_id")
@@ -204,15 +206,20 @@ def _first_runs(shared: DataFrame, classes: DataFrame, words: DataFrame) -> Data
     unsettled = placed.join(divided, "key").select("text_id", "class_id").distinct()
     runs = stored(
         unsettled.join(words.toDF("text_id", "words"), "text_id").select("text_id", "class_id", "words")
-        .mapInArrow(_all_runs, "text_id long, class_id long, size long, run long"),
+        .mapInArrow(_all_runs, "text_id long, class_id long, size long, run long, copies long"),
         "unsettled-runs",
     )
     # Runs within one class can't link it to another; they come before all others.
     holders = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
     common = holders.where("least < most").select("run", "n")
-    from_last = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("n"), F.desc("run")))
+    # ``left`` counts a run's copies and all common runs that come after it.
+    from_last = Window.partitionBy("text_id").orderBy(F.desc("n"), F.desc("run")).rowsBetween(Window.unboundedPreceding, 0)
+    counted = runs.join(common, "run").withColumn("left", F.sum("copies").over(from_last)).withColumn("after", F.col("left") - F.col("copies"))
+    least = F.ceil(SIMILARITY * F.col("size") - 1e-9)
+    each_copy = F.explode(F.sequence(F.greatest(least, F.col("after") + 1), "left")).alias("left")
     return stored(
-        runs.join(common, "run").withColumn("left", from_last).where(F.col("left") >= SIMILARITY * F.col("size") - 1e-9).drop("n"),
+        counted.where(F.col("left") >= least).select("run", "after", "text_id", "class_id", "size", each_copy)
+        .withColumn("run", F.xxhash64("run", F.col("left") - F.col("after"))).drop("after"),
         "first-runs",
     )
 
